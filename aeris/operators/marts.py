@@ -26,6 +26,9 @@ HOURLY_RISK_COLUMNS = (
     + ["latest_ingested_at", "aqi_category", "environmental_risk_score", "apparent_temperature_c",
        "apparent_temperature_f", "risk_label"]
 )
+# Columns that order rows of one location and hour when several share the
+# newest time (a second source, or several weather rows).
+LATEST_TIE_BREAK = [*AIR_QUALITY_MEASURES, *WEATHER_MEASURES, "latest_ingested_at"]
 SERIES_BASE = LOC + ["observation_time", "us_aqi", "pm2_5", "pm10", "ozone", "environmental_risk_score", "risk_label"]
 
 
@@ -90,7 +93,8 @@ def hourly_risk(air_quality: DataFrame, weather: DataFrame, cities: DataFrame, m
 def latest_risk(risk: DataFrame) -> DataFrame:
     """Newest hour with an AQI per location, all hourly-risk columns plus ``rn`` = 1."""
     valid = risk.filter(F.col("us_aqi").isNotNull())
-    return latest_per_key(valid, "city_id", "observation_time").withColumn("rn", F.col("rn").cast("int"))
+    latest = latest_per_key(valid, "city_id", "observation_time", tie_break=LATEST_TIE_BREAK)
+    return latest.withColumn("rn", F.col("rn").cast("int"))
 
 
 # --------------------------------------------------------------------------- series

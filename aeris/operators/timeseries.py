@@ -82,12 +82,16 @@ def trailing_window(df: DataFrame, key: str, index_col: str, lookback: int,
     return out.filter(~F.col("_halo")).drop("_home", "_block", "_halo")
 
 
-def latest_per_key(df: DataFrame, key: str, time_col: str, rn_col: str = "rn") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, time_col: str, rn_col: str = "rn",
+                   tie_break: Sequence[str] = ()) -> DataFrame:
     """Newest row per ``key`` by ``time_col``, kept whole, with ``rn`` = 1.
 
-    Spark plans ``row_number() == 1`` as a group limit, applied once before
-    the shuffle and once after, so a large location contributes one row per
-    input partition to the exchange, not its whole history.
+    Rows sharing the newest time are ordered by ``tie_break`` columns,
+    greatest first, so the pick is repeatable. Spark plans
+    ``row_number() == 1`` as a group limit, applied once before the shuffle
+    and once after, so a large location contributes one row per input
+    partition to the exchange, not its whole history.
     """
-    w = Window.partitionBy(key).orderBy(F.col(time_col).desc_nulls_last())
+    keys = [F.col(time_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tie_break]
+    w = Window.partitionBy(key).orderBy(*keys)
     return df.withColumn(rn_col, F.row_number().over(w)).filter(F.col(rn_col) == 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeris.operators import marts as mart_ops
 from aeris.operators import reports
 from aeris.plans import marts
 from aeris.plans.marts import ALERTS_AS_OF
@@ -49,9 +50,9 @@ def flagged_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly and forecast rows as long (chart, metric, value) series."""
-    stats = marts.aqi_series_stats(spark, tables_dir)
-    history = reports.hourly_history(marts.hourly_risk(spark, tables_dir), ordered=False)
-    forecasts = reports.forecast_history(marts.marts.aqi_forecast(stats), ordered=False)
+    risk = marts.hourly_risk(spark, tables_dir)
+    history = reports.hourly_history(risk, ordered=False)
+    forecasts = reports.forecast_history(mart_ops.aqi_forecast(mart_ops.aqi_series_stats(risk)), ordered=False)
     return reports.metric_series(history, forecasts)
 
 
