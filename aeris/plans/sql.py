@@ -229,3 +229,191 @@ data_quality_summary AS (
     UNION ALL {_profile('current_air_quality', 'raw.open_meteo_air_quality_hourly', 'ingested_at')}
     UNION ALL {_profile('hourly_risk', 'analytics.mart_city_hourly_risk', 'latest_ingested_at')})"""
 DATA_QUALITY_SUMMARY_SQL = f"WITH {HOURLY_RISK_CTE}, {DATA_QUALITY_CTE} SELECT * FROM data_quality_summary"
+
+_HR = f"WITH {HOURLY_RISK_CTE}"
+_HR_LATEST = f"WITH {HOURLY_RISK_CTE}, {LATEST_RISK_CTE}"
+_HR_SERIES = f"WITH {HOURLY_RISK_CTE}, {SERIES_STATS_CTE}"
+_HISTORY = ("city_name, state_region, country, observation_time, us_aqi, pm2_5, pm10, ozone, apparent_temperature_c, "
+            "apparent_temperature_f, wind_speed_10m, uv_index, environmental_risk_score, risk_label, aqi_category")
+_FORECAST = ("city_name, state_region, country, observation_time, us_aqi, forecast_aqi_baseline, "
+             "forecast_absolute_error, forecast_aqi_category, pm2_5, pm10, ozone, environmental_risk_score, risk_label")
+
+
+def _mountain(x: str) -> str:
+    return f"strftime(timezone('America/Denver', timezone('UTC', {x})), '%Y-%m-%d %H:%M') || ' MT'"
+
+
+RISK_RANKING_SQL = f"""{_HR_LATEST}
+SELECT city_id, city_name, state_region, country, observation_time, us_aqi, pm2_5, pm10, ozone,
+       apparent_temperature_c, apparent_temperature_f, wind_speed_10m, uv_index, environmental_risk_score,
+       risk_label, aqi_category, latest_ingested_at,
+       CAST(row_number() OVER (ORDER BY environmental_risk_score DESC NULLS LAST, city_id) AS INTEGER) AS position
+FROM latest_risk"""
+
+RISK_ORDER_SQL = f"""{_HR_LATEST}
+SELECT city_id, city_name, environmental_risk_score, risk_label,
+       CAST(CASE risk_label WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'High' THEN 3 WHEN 'Severe' THEN 4 END
+            AS INTEGER) AS label_rank,
+       CAST(row_number() OVER (ORDER BY environmental_risk_score DESC NULLS LAST, city_id) AS INTEGER) AS position
+FROM latest_risk"""
+
+HOURLY_HISTORY_SQL = f"{_HR} SELECT {_HISTORY} FROM hourly_risk WHERE observation_time IS NOT NULL"
+LOCATION_HISTORY_SQL = (f"{_HR} SELECT {_HISTORY} FROM hourly_risk "
+                        "WHERE observation_time IS NOT NULL AND city_name = 'Harrowmere'")
+FORECAST_HISTORY_SQL = (f"{_HR_SERIES}, {AQI_FORECAST_CTE} SELECT {_FORECAST} FROM aqi_forecast "
+                        "WHERE forecast_aqi_baseline IS NOT NULL")
+SCORED_HISTORY_SQL = f"""{_HR_SERIES}, {AQI_ANOMALIES_CTE}
+SELECT city_name, state_region, country, observation_time, us_aqi, pm2_5, pm10, ozone, environmental_risk_score,
+       risk_label, rolling_avg_aqi_24h, rolling_std_aqi_24h, aqi_z_score, is_aqi_anomaly
+FROM aqi_anomalies WHERE aqi_z_score IS NOT NULL"""
+FLAGGED_ANOMALIES_SQL = f"""{_HR_SERIES}, {AQI_ANOMALIES_CTE}
+SELECT city_name, state_region, country, observation_time, us_aqi, rolling_avg_aqi_24h, aqi_z_score,
+       environmental_risk_score, risk_label, pm2_5, pm10, ozone
+FROM aqi_anomalies WHERE is_aqi_anomaly"""
+
+METRIC_SERIES_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE},
+h AS (SELECT * FROM hourly_risk WHERE observation_time IS NOT NULL),
+f AS (SELECT * FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL)
+SELECT 'aqi' AS chart, city_name, observation_time, 'us_aqi' AS metric, CAST(us_aqi AS DOUBLE) AS value FROM h
+UNION ALL SELECT 'pollutants', city_name, observation_time, 'pm2_5', CAST(pm2_5 AS DOUBLE) FROM h
+UNION ALL SELECT 'pollutants', city_name, observation_time, 'pm10', CAST(pm10 AS DOUBLE) FROM h
+UNION ALL SELECT 'pollutants', city_name, observation_time, 'ozone', CAST(ozone AS DOUBLE) FROM h
+UNION ALL SELECT 'weather', city_name, observation_time, 'apparent_temperature_f', apparent_temperature_f FROM h
+UNION ALL SELECT 'weather', city_name, observation_time, 'wind_speed_10m', CAST(wind_speed_10m AS DOUBLE) FROM h
+UNION ALL SELECT 'weather', city_name, observation_time, 'uv_index', CAST(uv_index AS DOUBLE) FROM h
+UNION ALL SELECT 'forecast', city_name, observation_time, 'us_aqi', CAST(us_aqi AS DOUBLE) FROM f
+UNION ALL SELECT 'forecast', city_name, observation_time, 'forecast_aqi_baseline', forecast_aqi_baseline FROM f"""
+
+LOCATION_OPTIONS_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE},
+names AS (
+    SELECT DISTINCT 'explorer' AS view, city_name FROM hourly_risk
+    WHERE observation_time IS NOT NULL AND city_name IS NOT NULL
+    UNION
+    SELECT DISTINCT 'forecast', city_name FROM aqi_forecast
+    WHERE forecast_aqi_baseline IS NOT NULL AND city_name IS NOT NULL)
+SELECT view, city_name, CAST(row_number() OVER (PARTITION BY view ORDER BY city_name) AS INTEGER) AS position
+FROM names"""
+
+_TITLE = ("array_to_string(list_transform(string_split(replace(replace({x}, '_', ' '), '.', ' / '), ' '), "
+          "lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
+QUALITY_REPORT_SQL = f"""WITH {HOURLY_RISK_CTE}, {DATA_QUALITY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY table_name) AS INTEGER) AS position,
+       {_TITLE.format(x='table_name')} AS table_name,
+       row_count,
+       {_mountain('earliest_observation_time')} AS earliest_observation_time,
+       {_mountain('latest_observation_time')} AS latest_observation_time,
+       {_mountain('latest_ingested_at')} AS latest_ingested_at,
+       missing_observation_time_count
+FROM data_quality_summary"""
+
+_SEV_RANK = ("CASE {x} WHEN 'Extreme' THEN 5 WHEN 'Severe' THEN 4 WHEN 'Moderate' THEN 3 WHEN 'Minor' THEN 2 "
+             "WHEN 'Unknown' THEN 1 ELSE 0 END")
+_ALERT_ORDER = (f"active_alert_count DESC, {_SEV_RANK.format(x='highest_alert_severity')} DESC, "
+                "city_name, city_id")
+ALERT_RANKING_SQL = f"""WITH {ALERT_SUMMARY_CTE}
+SELECT city_id, city_name, state_region, country, active_alert_count, highest_alert_severity, latest_alert_event,
+       latest_alert_headline, latest_alert_urgency, latest_alert_certainty, latest_alert_expires_at, has_active_alert,
+       CAST(row_number() OVER (ORDER BY {_ALERT_ORDER}) AS INTEGER) AS position
+FROM alert_summary"""
+ALERTED_LOCATIONS_SQL = f"""WITH {ALERT_SUMMARY_CTE}
+SELECT city_id, city_name, state_region, active_alert_count, highest_alert_severity, latest_alert_event,
+       latest_alert_headline, latest_alert_expires_at,
+       CAST(row_number() OVER (ORDER BY {_ALERT_ORDER}) AS INTEGER) AS position
+FROM alert_summary WHERE has_active_alert"""
+LOCATION_ALERT_CONTEXT_SQL = f"""WITH {ALERT_SUMMARY_CTE},
+ranked AS (SELECT *, row_number() OVER (ORDER BY {_ALERT_ORDER}) AS position FROM alert_summary)
+SELECT city_id, city_name, active_alert_count, highest_alert_severity, has_active_alert,
+       CASE WHEN has_active_alert THEN coalesce(latest_alert_event, 'None') || ': '
+            || coalesce(latest_alert_headline, 'None') || ' (expires '
+            || coalesce({_mountain('latest_alert_expires_at')}, 'Not provided') || ')' END AS banner
+FROM ranked WHERE city_name = 'Harrowmere' ORDER BY position LIMIT 1"""
+
+OVERVIEW_KPIS_SQL = f"""{_HR_LATEST}
+SELECT CAST(count(DISTINCT city_name) AS BIGINT) AS cities_tracked, CAST(trunc(max(us_aqi)) AS INTEGER) AS highest_aqi,
+       round_even(max(environmental_risk_score), 1) AS highest_risk_score,
+       {_mountain('max(latest_ingested_at)')} AS latest_refresh
+FROM latest_risk HAVING count(*) > 0"""
+ALERT_KPIS_SQL = f"""WITH {ALERT_SUMMARY_CTE}
+SELECT CAST(sum(active_alert_count) AS BIGINT) AS active_alerts,
+       CAST(count(*) FILTER (WHERE has_active_alert) AS BIGINT) AS cities_with_alerts
+FROM alert_summary HAVING count(*) > 0"""
+ANOMALY_KPIS_SQL = f"""{_HR_SERIES}, {AQI_ANOMALIES_CTE}
+SELECT CAST(count(aqi_z_score) AS BIGINT) AS scored_rows,
+       CAST(count(*) FILTER (WHERE aqi_z_score IS NOT NULL AND is_aqi_anomaly) AS BIGINT) AS anomaly_rows
+FROM aqi_anomalies"""
+FORECAST_KPIS_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE}
+SELECT CAST(count(*) AS BIGINT) AS forecasted_rows, round_even(avg(forecast_absolute_error), 2) AS avg_absolute_error
+FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL HAVING count(*) > 0"""
+
+DAILY_CITY_RISK_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
+SELECT city_id, observation_date, max(city_name) AS city_name, CAST(count(*) AS BIGINT) AS hours,
+       CAST(count(us_aqi) AS BIGINT) AS aqi_hours, max(us_aqi) AS max_aqi,
+       avg(environmental_risk_score) AS mean_risk_score, max(environmental_risk_score) AS max_risk_score,
+       CAST(count(*) FILTER (WHERE risk_label = 'Severe') AS BIGINT) AS severe_hours
+FROM bi_hourly_trends GROUP BY city_id, observation_date"""
+FORECAST_ERROR_BY_CITY_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE}
+SELECT city_id, max(city_name) AS city_name, CAST(count(*) AS BIGINT) AS forecasted_rows,
+       avg(forecast_absolute_error) AS mean_absolute_error, max(forecast_absolute_error) AS max_absolute_error
+FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL GROUP BY city_id"""
+ANOMALY_COUNTS_BY_CITY_SQL = f"""{_HR_SERIES}, {AQI_ANOMALIES_CTE}
+SELECT city_id, max(city_name) AS city_name, CAST(count(aqi_z_score) AS BIGINT) AS scored_rows,
+       CAST(count(*) FILTER (WHERE is_aqi_anomaly) AS BIGINT) AS anomaly_rows, max(aqi_z_score) AS max_z_score,
+       max(observation_time) FILTER (WHERE is_aqi_anomaly) AS last_anomaly_time
+FROM aqi_anomalies GROUP BY city_id"""
+
+_FRESH_AS_OF = "TIMESTAMP '2026-06-30 12:00:00'"
+CITY_FRESHNESS_SQL = f"""WITH {CURRENT_WEATHER_CTE}, {CURRENT_AIR_QUALITY_CTE},
+w AS (SELECT city_id, max(ingested_at) AS t FROM current_weather GROUP BY city_id),
+a AS (SELECT city_id, max(ingested_at) AS t FROM current_air_quality GROUP BY city_id),
+j AS (SELECT c.city_id, c.city_name, c.is_active, w.t AS last_weather_ingest, a.t AS last_air_quality_ingest,
+             (epoch_us({_FRESH_AS_OF}) - epoch_us(w.t)) / 3600000000.0 AS weather_age_hours,
+             (epoch_us({_FRESH_AS_OF}) - epoch_us(a.t)) / 3600000000.0 AS air_quality_age_hours
+      FROM cities c LEFT JOIN w ON w.city_id = c.city_id LEFT JOIN a ON a.city_id = c.city_id)
+SELECT city_id, city_name, is_active, last_weather_ingest, last_air_quality_ingest,
+       CAST(weather_age_hours AS DOUBLE) AS weather_age_hours, CAST(air_quality_age_hours AS DOUBLE) AS air_quality_age_hours,
+       (weather_age_hours IS NULL OR air_quality_age_hours IS NULL OR weather_age_hours > 6
+        OR air_quality_age_hours > 6) AS is_stale
+FROM j"""
+
+
+def _revisions(table: str, value: str) -> str:
+    return (f"SELECT '{table}' AS table_name, city_id, observation_time, source, CAST(count(*) AS BIGINT) AS writes, "
+            f"min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at, "
+            f"CAST(count(DISTINCT {value}) AS BIGINT) AS distinct_values "
+            f"FROM (SELECT DISTINCT * FROM {table}) GROUP BY city_id, observation_time, source")
+
+
+REVISION_COUNTS_SQL = (f"{_revisions('air_quality_hourly', 'us_aqi')} UNION ALL "
+                       f"{_revisions('weather_hourly', 'temperature_2m')}")
+
+
+def _late(table: str) -> str:
+    return (f"SELECT DISTINCT '{table}' AS table_name, city_id, observation_time, source, ingested_at, "
+            f"(epoch_us(ingested_at) - epoch_us(observation_time)) / 3600000000.0 AS delay_hours, "
+            f"ingested_at = max(ingested_at) OVER (PARTITION BY city_id, observation_time, source) AS is_current "
+            f"FROM (SELECT DISTINCT * FROM {table}) QUALIFY ingested_at IS NOT NULL "
+            f"AND epoch_us(ingested_at) - epoch_us(observation_time) > 48 * 3600000000")
+
+
+LATE_ROWS_SQL = f"{_late('air_quality_hourly')} UNION ALL {_late('weather_hourly')}"
+
+NAMESAKE_LOCATIONS_SQL = """
+SELECT city_name, CAST(count(*) AS BIGINT) AS locations, list_sort(list(city_id)) AS city_ids,
+       list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) AS countries
+FROM cities GROUP BY city_name HAVING count(*) >= 2"""
+
+ALERT_CITY_REASSIGNMENTS_SQL = f"""WITH {CURRENT_ALERTS_CTE},
+spread AS (SELECT alert_id, count(DISTINCT city_id) AS locations, list_sort(list(DISTINCT city_id)) AS city_ids
+           FROM weather_alerts GROUP BY alert_id HAVING count(DISTINCT city_id) >= 2)
+SELECT s.alert_id, CAST(s.locations AS BIGINT) AS locations, s.city_ids, a.city_id AS final_city_id
+FROM spread s JOIN current_alerts a ON a.alert_id = s.alert_id"""
+
+SOURCE_CONFLICTS_SQL = f"""{_HR},
+r AS (SELECT city_id, observation_time, count(*) AS risk_rows FROM hourly_risk
+      GROUP BY city_id, observation_time HAVING count(*) >= 2),
+a AS (SELECT city_id, observation_time, count(*) AS n FROM current_air_quality GROUP BY city_id, observation_time),
+w AS (SELECT city_id, observation_time, count(*) AS n FROM current_weather GROUP BY city_id, observation_time)
+SELECT r.city_id, r.observation_time, CAST(a.n AS BIGINT) AS air_quality_rows,
+       CAST(coalesce(w.n, 0) AS BIGINT) AS weather_rows, CAST(r.risk_rows AS BIGINT) AS risk_rows
+FROM r JOIN a ON a.city_id = r.city_id AND a.observation_time = r.observation_time
+LEFT JOIN w ON w.city_id = r.city_id AND w.observation_time = r.observation_time"""
