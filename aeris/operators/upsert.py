@@ -46,13 +46,15 @@ def hourly_upsert(log: DataFrame) -> DataFrame:
 
 
 def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = None,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keep_position: bool = False) -> DataFrame:
     """Current alert table: one row per ``alert_id``, the last write winning.
 
     Ties on ``ingested_at`` (one poll writing the alert for several locations)
     go to the location with the greater ``city_name`` in byte order (a
     ``city_id`` without a location lowest), then the greater ``city_id``, then
     the later feature ``position`` when given. The winner's ``city_id`` is kept.
+    With ``keep_position`` a ``_position`` column of ``log`` is carried along,
+    so results can be merged again with the same tie-breaks.
     """
     columns = list(log.columns)
     names = maybe_broadcast(cities.select("city_id", F.col("city_name").alias("_loc_name")), max_broadcast_rows)
@@ -66,5 +68,5 @@ def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = N
     ]
     if position is not None:
         order.append(position)
-    cols = [c for c in columns if c != "_position"]
+    cols = [c for c in columns if keep_position or c != "_position"]
     return latest_write(named, ["alert_id"], order, cols)
