@@ -28,7 +28,7 @@ def seed_locations(cities: DataFrame, seed: DataFrame, as_of) -> DataFrame:
     fresh = first_lines.join(cities.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
     candidates = fresh.unionByName(seed.filter(F.col("state_region").isNull()))
     top = cities.agg(F.max("city_id").alias("m")).first()["m"] or 0
-    placed = with_position(candidates, [F.col("line_no").asc()], "_rank")
+    placed = with_position(candidates, [F.col("line_no").asc()], "_rank", ordered=False)
     inserted = placed.select(
         (F.lit(top) + F.col("_rank")).cast("bigint").alias("city_id"),
         "city_name", "state_region", "country", "latitude", "longitude", "timezone",

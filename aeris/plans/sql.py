@@ -417,3 +417,68 @@ SELECT r.city_id, r.observation_time, CAST(a.n AS BIGINT) AS air_quality_rows,
        CAST(coalesce(w.n, 0) AS BIGINT) AS weather_rows, CAST(r.risk_rows AS BIGINT) AS risk_rows
 FROM r JOIN a ON a.city_id = r.city_id AND a.observation_time = r.observation_time
 LEFT JOIN w ON w.city_id = r.city_id AND w.observation_time = r.observation_time"""
+
+_LOCATIONS = ("city_id, city_name, state_region, country, CAST(latitude AS DOUBLE) AS latitude, "
+              "CAST(longitude AS DOUBLE) AS longitude, timezone")
+ACTIVE_LOCATIONS_SQL = f"SELECT {_LOCATIONS} FROM cities WHERE is_active"
+US_LOCATIONS_SQL = f"SELECT {_LOCATIONS} FROM cities WHERE is_active AND country = 'United States'"
+
+_WEATHER_LIST = _W.replace(", ", "%2C")
+_AQ_LIST = _A.replace(", ", "%2C")
+_LAT = "CAST(CAST(latitude AS DOUBLE) AS VARCHAR)"
+_LON = "CAST(CAST(longitude AS DOUBLE) AS VARCHAR)"
+HOURLY_REQUESTS_SQL = f"""
+SELECT city_id, 'open_meteo_weather' AS source, 'forecast' AS endpoint,
+       'https://api.open-meteo.com/v1/forecast?latitude=' || {_LAT} || '&longitude=' || {_LON}
+       || '&hourly={_WEATHER_LIST}&forecast_days=2&timezone=auto' AS request_url
+FROM cities WHERE is_active
+UNION ALL
+SELECT city_id, 'open_meteo_air_quality', 'air-quality',
+       'https://air-quality-api.open-meteo.com/v1/air-quality?latitude=' || {_LAT} || '&longitude=' || {_LON}
+       || '&hourly={_AQ_LIST}&forecast_days=2&timezone=auto'
+FROM cities WHERE is_active"""
+ALERT_REQUESTS_SQL = f"""
+SELECT city_id, 'noaa_nws_alerts' AS source, 'alerts/active' AS endpoint,
+       'https://api.weather.gov/alerts/active?point=' || {_LAT} || '%2C' || {_LON} AS request_url,
+       'aeris/0.1 (ops@example.com)' AS user_agent, 'application/geo+json' AS accept
+FROM cities WHERE is_active AND country = 'United States'"""
+
+
+def _nulls(table: str, cols: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c.strip()}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {c.strip()} IS NULL) AS BIGINT) AS null_count FROM {table}"
+        for c in cols.split(","))
+
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join([
+    _nulls("cities", "city_id, city_name, country, latitude, longitude, timezone"),
+    _nulls("weather_hourly", "city_id, observation_time, source"),
+    _nulls("air_quality_hourly", "city_id, observation_time, source"),
+    _nulls("weather_alerts", "alert_id"),
+    _nulls("api_requests", "request_id, source, endpoint"),
+])
+
+CHECK_UNIQUE_SQL = f"""WITH {CURRENT_WEATHER_CTE}, {CURRENT_AIR_QUALITY_CTE}
+SELECT 'cities_city_id' AS check_name, CAST(city_id AS VARCHAR) AS key_text, CAST(count(*) AS BIGINT) AS occurrences
+FROM cities WHERE city_id IS NOT NULL GROUP BY city_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'cities_natural_key', city_name || '|' || state_region || '|' || country, count(*)
+FROM cities WHERE city_name IS NOT NULL AND state_region IS NOT NULL AND country IS NOT NULL
+GROUP BY city_name, state_region, country HAVING count(*) >= 2
+UNION ALL
+SELECT 'weather_location_hour', CAST(city_id AS VARCHAR) || '|' || strftime(observation_time, '%Y-%m-%d %H:%M:%S'),
+       count(*)
+FROM current_weather WHERE city_id IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY city_id, observation_time HAVING count(*) >= 2
+UNION ALL
+SELECT 'air_quality_location_hour', CAST(city_id AS VARCHAR) || '|' || strftime(observation_time, '%Y-%m-%d %H:%M:%S'),
+       count(*)
+FROM current_air_quality WHERE city_id IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY city_id, observation_time HAVING count(*) >= 2"""
+
+CHECK_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, city_id, CAST(count(*) AS BIGINT) AS rows FROM {t} "
+    f"WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL) "
+    f"GROUP BY city_id"
+    for t in ("weather_hourly", "air_quality_hourly", "weather_alerts", "api_requests"))
