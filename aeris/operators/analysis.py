@@ -57,7 +57,7 @@ def anomaly_counts_by_city(anomalies: DataFrame) -> DataFrame:
 
 
 def city_freshness(cities: DataFrame, weather: DataFrame, air_quality: DataFrame, as_of,
-                   max_age_hours: float = 6.0, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_age_hours: float = 6.0) -> DataFrame:
     """Per location: last ingest of each hourly feed, its age at ``as_of`` and a stale flag."""
     from aeris.operators.marts import ntz
 
@@ -65,8 +65,8 @@ def city_freshness(cities: DataFrame, weather: DataFrame, air_quality: DataFrame
     w = weather.groupBy("city_id").agg(F.max("ingested_at").alias("last_weather_ingest"))
     a = air_quality.groupBy("city_id").agg(F.max("ingested_at").alias("last_air_quality_ingest"))
     joined = (cities.select("city_id", "city_name", "is_active")
-              .join(maybe_broadcast(w, max_broadcast_rows), "city_id", "left")
-              .join(maybe_broadcast(a, max_broadcast_rows), "city_id", "left"))
+              .join(w, "city_id", "left")
+              .join(a, "city_id", "left"))
     w_age = _hours_between(t, F.col("last_weather_ingest"))
     a_age = _hours_between(t, F.col("last_air_quality_ingest"))
     limit = F.lit(float(max_age_hours))

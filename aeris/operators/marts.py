@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aeris.config import ALERTS, FEEDS, RISK, AlertModel, RiskModel
 from aeris.functions import bands, scoring
-from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather, maybe_broadcast
+from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather
 from aeris.operators.timeseries import DEFAULT_BLOCK_ROWS, latest_per_key, series_order, trailing_window, with_series_index
 from aeris.sources.schemas import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
@@ -105,18 +105,24 @@ def _threshold_fraction(text: str) -> tuple[int, int]:
     return int(whole or "0") * den + int(frac or "0"), den
 
 
-def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int = DEFAULT_BLOCK_ROWS,
+                     materialize: bool = False) -> DataFrame:
     """Trailing statistics of each location's AQI series, shared by anomalies and forecast.
 
     Rows without AQI are removed before any window. Frames count rows, not
     hours. The spike flag compares z with the threshold exactly, on integer
     sums of the readings in millionths, so a z of exactly 2.5 is flagged
     whatever the floating-point rounding of the displayed statistics.
+    The series index reads its input twice (rows and per-day counts); with
+    ``materialize`` the filtered series is checkpointed first so an unwritten
+    ``risk`` plan is computed once. Pass False when ``risk`` is a stored table.
     """
     n_long = model.anomaly_window
     n_short, n_mid = model.forecast_windows
     lookback = max(n_long, n_mid, n_short, 1)
     base = risk.filter(F.col("us_aqi").isNotNull()).select(*SERIES_BASE)
+    if materialize:
+        base = base.checkpoint()
     indexed = with_series_index(base, "city_id", "observation_time", series_order(base))
     units = (F.col("us_aqi") * F.lit(1_000_000)).cast("decimal(38,0)")
     indexed = indexed.withColumn("_u", units).withColumn("_u2", (F.col("_u") * F.col("_u")).cast("decimal(38,0)"))
@@ -201,8 +207,7 @@ def active_alerts(alerts: DataFrame, as_of, model: AlertModel = ALERTS) -> DataF
     return alerts.filter(keep).withColumn("severity_rank", bands.severity_rank(F.col("severity"), model).cast("int"))
 
 
-def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel = ALERTS,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel = ALERTS) -> DataFrame:
     """One row per location: active count, highest severity and the newest active alert.
 
     Count, highest rank and newest alert come from one aggregate per location
@@ -230,7 +235,8 @@ def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel
     )
     count = F.coalesce(F.col("_count"), F.lit(0)).cast("bigint")
     locs = cities.select(*LOC)
-    joined = locs.join(maybe_broadcast(per_city, max_broadcast_rows), "city_id", "left")
+    # One row per location on both sides; adaptive execution picks the join.
+    joined = locs.join(per_city, "city_id", "left")
     return joined.select(
         *LOC,
         count.alias("active_alert_count"),

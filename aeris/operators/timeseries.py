@@ -25,7 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeris.operators.joins import maybe_broadcast
 
 DEFAULT_BLOCK_ROWS = 8192
 
@@ -43,7 +42,7 @@ def series_order(df: DataFrame) -> list[Column]:
 
 
 def with_series_index(df: DataFrame, key: str, time_col: str, order: Sequence[Column],
-                      index_col: str = "_idx", max_broadcast_rows: int = 200_000) -> DataFrame:
+                      index_col: str = "_idx") -> DataFrame:
     """Add the 0-based position of each row in its ``key`` series, ordered by ``order``.
 
     ``order`` must start with ``time_col`` ascending so that the day of a row
@@ -52,10 +51,14 @@ def with_series_index(df: DataFrame, key: str, time_col: str, order: Sequence[Co
     day = F.to_date(F.col(time_col))
     local = Window.partitionBy(key, "_day").orderBy(*order)
     ranked = df.withColumn("_day", day).withColumn("_local", F.row_number().over(local) - F.lit(1))
-    days = ranked.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting from the ranked rows (not from the input) keeps both branches
+    # on the same (key, day) exchange, which Spark then runs once.
+    days = ranked.groupBy(key, "_day").agg((F.max("_local") + F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(key, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    indexed = ranked.join(maybe_broadcast(offsets, max_broadcast_rows), [key, "_day"], "inner")
+    # One row per location-day: adaptive execution broadcasts it when its
+    # measured size is small and otherwise joins on the existing partitioning.
+    indexed = ranked.join(offsets, [key, "_day"], "inner")
     return indexed.withColumn(index_col, F.col("_offset") + F.col("_local")).drop("_day", "_local", "_offset")
 
 

@@ -18,19 +18,26 @@ from pyspark.sql import functions as F
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 
 HOURLY_KEY = ("city_id", "observation_time", "source")
+LOCATION_HOUR = ("city_id", "observation_time")
 
 
-def latest_write(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str] | None = None) -> DataFrame:
+def latest_write(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str] | None = None,
+                 cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
     ``order`` expressions are compared left to right; NULL compares lowest.
     Ties on the whole tuple are broken by the remaining columns, so the pick
     is deterministic. ``columns`` (default all of ``df``) are returned in order.
+    With ``cluster_by`` (a prefix of ``keys``) rows are hash-partitioned on it
+    first: the aggregate then needs no shuffle of its own, and a later join or
+    aggregate on ``cluster_by`` reuses the same partitioning.
     """
     columns = list(columns or df.columns)
     payload = [c for c in columns if c not in keys]
     ordering = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     winner = F.max(F.struct(*ordering, *[F.col(c) for c in payload])).alias("_w")
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     out = df.groupBy(*keys).agg(winner)
     return out.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in columns])
 
@@ -39,10 +46,14 @@ def hourly_upsert(log: DataFrame) -> DataFrame:
     """Current hourly table: latest ``ingested_at`` per location, hour and source.
 
     A NULL ``ingested_at`` counts earliest. The winner supplies every column,
-    so a later NULL measure replaces an earlier value.
+    so a later NULL measure replaces an earlier value. The result is
+    partitioned by (location, hour), the key the hourly-risk join uses.
+    Writes of one key come from different polls and so rarely share an input
+    split; a map-side partial aggregate would save little, while clustering
+    first saves the join two shuffles.
     """
     order = [F.col("ingested_at").isNotNull(), F.col("ingested_at")]
-    return latest_write(log, HOURLY_KEY, order)
+    return latest_write(log, HOURLY_KEY, order, cluster_by=LOCATION_HOUR)
 
 
 def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = None,

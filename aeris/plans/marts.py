@@ -32,7 +32,8 @@ def latest_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aqi_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.aqi_series_stats(hourly_risk(spark, tables_dir))
+    """Trailing AQI statistics; the filtered series is checkpointed once and read by both passes."""
+    return marts.aqi_series_stats(hourly_risk(spark, tables_dir), materialize=True)
 
 
 def aqi_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

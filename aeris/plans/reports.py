@@ -52,7 +52,8 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly and forecast rows as long (chart, metric, value) series."""
     risk = marts.hourly_risk(spark, tables_dir)
     history = reports.hourly_history(risk, ordered=False)
-    forecasts = reports.forecast_history(mart_ops.aqi_forecast(mart_ops.aqi_series_stats(risk)), ordered=False)
+    stats = mart_ops.aqi_series_stats(risk, materialize=True)
+    forecasts = reports.forecast_history(mart_ops.aqi_forecast(stats), ordered=False)
     return reports.metric_series(history, forecasts)
 
 

@@ -34,27 +34,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _hourly_fields(body: Column, measures) -> list[Column]:
-    hourly = F.get_json_object(body, "$.hourly")
-    return [F.get_json_object(hourly, f"$.{name}") for name in ("time", *measures)]
-
-
 def _is_array_text(text: Column) -> Column:
     return F.ltrim(text).startswith("[")
 
 
-def _hourly_problem(body: Column, measures) -> Column:
-    """``bad_time`` / ``bad_value`` for an hourly body, or NULL when it is fine."""
-    fields = _hourly_fields(body, measures)
-    time_text, measure_texts = fields[0], fields[1:]
-    times = F.from_json(time_text, T.ArrayType(T.StringType()))
-    bad_time = time_text.isNotNull() & (
-        ~_is_array_text(time_text) | F.exists(times, lambda t: ~wall_clock_shape(t)))
-    bad_value = F.lit(False)
-    for text in measure_texts:
-        bad_value = bad_value | (text.isNotNull() & ~text.rlike(NUMERIC_ARRAY_PATTERN))
-    return F.when(F.coalesce(bad_time, F.lit(False)), F.lit("bad_time")).when(
-        F.coalesce(bad_value, F.lit(False)), F.lit("bad_value"))
+ALL_MEASURES = tuple(dict.fromkeys(m for ms in MEASURES_BY_SOURCE.values() for m in ms))
 
 
 def _alert_problem(body: Column) -> Column:
@@ -79,20 +63,52 @@ def with_reason(requests: DataFrame) -> DataFrame:
     200-299), ``no_body`` (NULL or empty), ``bad_json`` (not a JSON object),
     then ``bad_time`` / ``bad_value`` for hourly bodies and ``bad_time`` for
     alert bodies. Unknown keys, ``{}`` and missing arrays are accepted.
+
+    The body is parsed a few times only: ``hourly`` once out of the body,
+    then every hourly field at once with ``json_tuple``; each step is a small
+    projection so Spark's generated code stays compact.
     """
     body = F.col("response_json")
     source = F.col("source")
-    hourly = F.lit(None).cast("string")
+    is_alert = source == F.lit(FEEDS.alerts_source)
+    columns = requests.columns
+    fields = ["time", *ALL_MEASURES]
+    staged = requests.select(
+        *columns,
+        F.when(~is_alert, F.get_json_object(body, "$.hourly")).alias("_hourly"),
+    ).select(
+        *columns,
+        F.json_tuple(F.col("_hourly"), *fields).alias(*[f"_f_{f}" for f in fields]),
+    )
+    time_text = F.col("_f_time")
+    times = F.from_json(time_text, T.ArrayType(T.StringType()))
+    bad_time = time_text.isNotNull() & (
+        ~_is_array_text(time_text) | F.exists(times, lambda t: ~wall_clock_shape(t)))
+
+    def bad_values(measures):
+        flag = F.lit(False)
+        for m in measures:
+            text = F.col(f"_f_{m}")
+            flag = flag | (text.isNotNull() & ~text.rlike(NUMERIC_ARRAY_PATTERN))
+        return flag
+
+    bad_value = F.lit(False)
     for name, measures in MEASURES_BY_SOURCE.items():
-        hourly = F.when(source == F.lit(name), _hourly_problem(body, measures)).otherwise(hourly)
-    content = F.when(source == F.lit(FEEDS.alerts_source), _alert_problem(body)).otherwise(hourly)
+        bad_value = F.when(source == F.lit(name), bad_values(measures)).otherwise(bad_value)
+    checked = staged.select(
+        *columns,
+        F.coalesce(bad_time, F.lit(False)).alias("_bad_time"),
+        F.coalesce(bad_value, F.lit(False)).alias("_bad_value"),
+    )
+    hourly = F.when(F.col("_bad_time"), F.lit("bad_time")).when(F.col("_bad_value"), F.lit("bad_value"))
+    content = F.when(is_alert, _alert_problem(body)).when(source.isin(*MEASURES_BY_SOURCE), hourly)
     reason = (
         F.when(~F.col("status_code").between(200, 299), F.lit("http_status"))
         .when(body.isNull() | (body == F.lit("")), F.lit("no_body"))
         .when(F.json_object_keys(body).isNull(), F.lit("bad_json"))
         .otherwise(content)
     )
-    return requests.withColumn("reason", reason)
+    return checked.select(*columns, reason.alias("reason"))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
@@ -114,11 +130,15 @@ def hourly_flatten(responses: DataFrame, source: str, measures) -> DataFrame:
     decimal value.
     """
     rows = responses.filter(F.col("source") == F.lit(source))
-    fields = _hourly_fields(F.col("response_json"), measures)
-    arrays = rows.select(
+    names = ["time", *measures]
+    texts = rows.select(
+        "request_id", "city_id", "requested_at",
+        F.json_tuple(F.get_json_object("response_json", "$.hourly"), *names).alias(*[f"_t_{n}" for n in names]),
+    )
+    arrays = texts.select(
         "request_id", "city_id", "requested_at",
-        F.from_json(fields[0], T.ArrayType(T.StringType())).alias("_time"),
-        *[F.from_json(text, T.ArrayType(schemas.MEASURE)).alias(f"_m_{m}") for text, m in zip(fields[1:], measures)],
+        F.from_json("_t_time", T.ArrayType(T.StringType())).alias("_time"),
+        *[F.from_json(f"_t_{m}", T.ArrayType(schemas.MEASURE)).alias(f"_m_{m}") for m in measures],
     )
     exploded = arrays.select("*", F.posexplode("_time").alias("position", "_t"))
     values = []
