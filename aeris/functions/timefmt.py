@@ -38,3 +38,17 @@ def display_time(ts: Column, zone: str = DISPLAY.zone, suffix: str = DISPLAY.suf
     """Read ``ts`` as UTC, convert to ``zone`` and write ``YYYY-MM-DD HH:MM <suffix>``; NULL stays NULL."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
     return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm"), F.lit(f" {suffix}"))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds of a wall-clock time since 1970-01-01, with no time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+
+
+def hours_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in hours as a double, on wall-clock values (no zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", earlier.cast("timestamp_ntz"), later.cast("timestamp_ntz")).cast(
+        "double") / F.lit(3_600_000_000.0)

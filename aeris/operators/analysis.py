@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from aeris.config import RISK, RiskModel
 from aeris.functions import bands
+from aeris.functions.timefmt import hours_between
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from aeris.operators.upsert import HOURLY_KEY
 
 
 def _hours_between(later: Column, earlier: Column) -> Column:
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    return hours_between(later, earlier)
 
 
 def daily_city_risk(trends: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeris.config import ALERTS, FEEDS, RISK, AlertModel, RiskModel
 from aeris.functions import bands, scoring
+from aeris.functions.timefmt import wall_clock_micros
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather
 from aeris.operators.timeseries import DEFAULT_BLOCK_ROWS, latest_per_key, series_order, trailing_window, with_series_index
 from aeris.sources.schemas import AIR_QUALITY_MEASURES, WEATHER_MEASURES
@@ -218,7 +219,7 @@ def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel
     with NULLs first, then the smallest id.
     """
     def neg_micros(c):
-        return -F.unix_micros(F.col(c).cast("timestamp"))
+        return -wall_clock_micros(F.col(c))
 
     newest = F.min(F.struct(
         F.col("effective_at").isNull().alias("k1"),

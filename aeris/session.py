@@ -38,8 +38,11 @@ def build_session(master: str | None = None, app_name: str = "aeris", conf: dict
 
 
 def ensure_session_settings(spark: SparkSession) -> None:
-    """Pin the runtime settings the results depend on (UTC wall clock, ANSI)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the runtime setting the results depend on: ANSI arithmetic (errors, not silent NULLs).
+
+    Times are wall-clock ``timestamp_ntz`` values handled without zone
+    conversions, so the session time zone does not change any result.
+    """
     spark.conf.set("spark.sql.ansi.enabled", "true")
 
 

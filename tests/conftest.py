@@ -20,6 +20,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
+        # Results must not depend on the session time zone; test with one that has DST.
+        "spark.sql.session.timeZone": "America/Denver",
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
