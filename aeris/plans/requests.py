@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeris.session import ensure_session_settings
 from aeris.sources import fetch, requests
+from aeris.sources.sinks import Warehouse
 from aeris.sources.tables import Tables
 
 _OUT = ["city_id", "city_name", "state_region", "country", "latitude", "longitude", "timezone"]
@@ -47,6 +48,20 @@ def planned_requests(spark: SparkSession, tables_dir: str, **urls) -> DataFrame:
     return hourly.unionByName(alerts, allowMissingColumns=True)
 
 
-def fetch_payloads(spark: SparkSession, tables_dir: str, transport=fetch.http_transport, **options) -> DataFrame:
-    """Call every planned request against the feeds, with retries; one row per request."""
-    return fetch.fetch_payloads(planned_requests(spark, tables_dir), transport=transport, **options)
+def fetch_payloads(spark: SparkSession, tables_dir: str, transport=fetch.http_transport, out_dir: str | None = None,
+                   **options) -> DataFrame:
+    """Call every planned request against the feeds with retries, and land the responses.
+
+    The fetched rows are written once (appended to the run's ``landed``
+    folder) and read back, so a task that Spark re-runs cannot make later
+    steps see a second, different response. The landed rows carry the fetch
+    attempts and last error next to status and body.
+    """
+    wh = Warehouse.for_job(spark, "fetch_payloads", out_dir)
+    fetched = fetch.fetch_payloads(planned_requests(spark, tables_dir), transport=transport, **options)
+    return wh.append(fetched, "landed")
+
+
+def landed_requests(fetched: DataFrame) -> DataFrame:
+    """Landed responses in the ``api_requests`` layout, ready for validation and ingestion."""
+    return fetch.to_landed(fetched)
