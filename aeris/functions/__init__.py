@@ -1,5 +1,6 @@
 """Scalar ``Column`` expressions: all run inside Spark's generated code."""
 
+from aeris.functions.alerts import alert_presence, array_value, audit_columns, wall_clock
 from aeris.functions.bands import (
     aqi_category,
     label_rank,
@@ -21,6 +22,10 @@ from aeris.functions.text import alert_banner, display_table_name, shortest_doub
 
 __all__ = [
     "absolute_error",
+    "alert_presence",
+    "array_value",
+    "audit_columns",
+    "wall_clock",
     "alert_banner",
     "aqi_category",
     "date_parts",

@@ -7,13 +7,12 @@ it once and read the written table back (see ``aeris.plans.refresh``).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeris.config import ALERTS, FEEDS, RISK, AlertModel, RiskModel
 from aeris.functions import bands, scoring
+from aeris.functions.alerts import alert_presence, wall_clock
 from aeris.functions.timefmt import wall_clock_micros
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather
 from aeris.operators.timeseries import DEFAULT_BLOCK_ROWS, latest_per_key, series_order, trailing_window, with_series_index
@@ -35,11 +34,7 @@ SERIES_BASE = LOC + ["observation_time", "us_aqi", "pm2_5", "pm10", "ozone", "en
 
 def ntz(value) -> Column:
     """A wall-clock timestamp literal."""
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 # --------------------------------------------------------------------------- staging
@@ -234,7 +229,7 @@ def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel
         F.max("severity_rank").alias("_rank"),
         newest.alias("_n"),
     )
-    count = F.coalesce(F.col("_count"), F.lit(0)).cast("bigint")
+    count, present = alert_presence(F.col("_count"))
     locs = cities.select(*LOC)
     # One row per location on both sides; adaptive execution picks the join.
     joined = locs.join(per_city, "city_id", "left")
@@ -248,7 +243,7 @@ def alert_summary(cities: DataFrame, active: DataFrame, as_of, model: AlertModel
         F.col("_n.urgency").alias("latest_alert_urgency"),
         F.col("_n.certainty").alias("latest_alert_certainty"),
         F.col("_n.expires_at").alias("latest_alert_expires_at"),
-        (count > 0).alias("has_active_alert"),
+        present.alias("has_active_alert"),
         ntz(as_of).alias("modeled_at"),
     )
 

@@ -81,11 +81,25 @@ FEED_TABLES = {
 }
 
 
-def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, checked: DataFrame) -> DataFrame:
-    """Quarantine, log, flatten, count and merge one feed; returns the written current table."""
+class RejectedResponses(RuntimeError):
+    """Raised by a feed run with ``on_error="fail"`` when any response is rejected."""
+
+
+def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, checked: DataFrame,
+             on_error: str = "quarantine") -> DataFrame:
+    """Quarantine, log, flatten, count and merge one feed; returns the written current table.
+
+    ``on_error="quarantine"`` sets rejected responses aside and goes on;
+    ``on_error="fail"`` records the rejected responses, then stops the feed
+    before it logs or merges anything, leaving other feeds' writes in place.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     tables = Tables(spark, tables_dir)
     mine = checked.filter(F.col("source") == F.lit(source))
-    wh.append(payloads.quarantine(mine), QUARANTINE)
+    rejected = wh.append(payloads.quarantine(mine), QUARANTINE).filter(F.col("source") == F.lit(source))
+    if on_error == "fail" and rejected.limit(1).count() > 0:
+        raise RejectedResponses(f"{source}: rejected responses are listed in {wh.path(QUARANTINE)}")
     good = payloads.accepted(mine)
     wh.append(submitted_counts(mine), INGEST_COUNTS)
     if source == FEEDS.alerts_source:
@@ -98,11 +112,12 @@ def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, c
     return wh.replace(merged, name)
 
 
-def _feed_job(spark: SparkSession, tables_dir: str, source: str, out_dir: str | None, job: str) -> DataFrame:
+def _feed_job(spark: SparkSession, tables_dir: str, source: str, out_dir: str | None, job: str,
+              on_error: str = "quarantine") -> DataFrame:
     wh = Warehouse.for_job(spark, job, out_dir)
     checked = checked_requests(spark, tables_dir, [source]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return run_feed(spark, tables_dir, source, wh, checked)
+        return run_feed(spark, tables_dir, source, wh, checked, on_error)
     finally:
         checked.unpersist()
 
@@ -143,19 +158,22 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submitted_counts(checked_requests(spark, tables_dir))
 
 
-def ingest_weather_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_weather_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        on_error: str = "quarantine") -> DataFrame:
     """Validate, log, flatten and merge the weather feed; returns the current weather table."""
-    return _feed_job(spark, tables_dir, FEEDS.weather_source, out_dir, "ingest_weather_feed")
+    return _feed_job(spark, tables_dir, FEEDS.weather_source, out_dir, "ingest_weather_feed", on_error)
 
 
-def ingest_air_quality_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_air_quality_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            on_error: str = "quarantine") -> DataFrame:
     """Validate, log, flatten and merge the air-quality feed; returns the current air-quality table."""
-    return _feed_job(spark, tables_dir, FEEDS.air_quality_source, out_dir, "ingest_air_quality_feed")
+    return _feed_job(spark, tables_dir, FEEDS.air_quality_source, out_dir, "ingest_air_quality_feed", on_error)
 
 
-def ingest_alert_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_alert_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      on_error: str = "quarantine") -> DataFrame:
     """Validate, flatten and merge the alert feed; returns the current alert table."""
-    return _feed_job(spark, tables_dir, FEEDS.alerts_source, out_dir, "ingest_alert_feed")
+    return _feed_job(spark, tables_dir, FEEDS.alerts_source, out_dir, "ingest_alert_feed", on_error)
 
 
 def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:

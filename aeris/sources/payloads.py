@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeris.config import FEEDS
+from aeris.functions.alerts import array_value
 from aeris.functions.timefmt import parse_wall_clock, wall_clock_shape
 from aeris.sources import schemas
 
@@ -143,7 +144,7 @@ def hourly_flatten(responses: DataFrame, source: str, measures) -> DataFrame:
     exploded = arrays.select("*", F.posexplode("_time").alias("position", "_t"))
     values = []
     for m in measures:
-        v = F.get(F.col(f"_m_{m}"), F.col("position"))
+        v = array_value(F.col(f"_m_{m}"), F.col("position"))
         values.append((v.cast("int") if m in schemas.INTEGER_MEASURES else v).alias(m))
     return exploded.select(
         "request_id",

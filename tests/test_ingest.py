@@ -204,3 +204,16 @@ def test_seed_law(spark, small_dir):
     added = second.count() - first.count()
     assert added == candidates.filter(F.col("state_region").isNull()).count()
     first.unpersist()
+
+
+def test_fail_mode_stops_the_feed_and_quarantine_mode_goes_on(spark, small_dir, tmp_path):
+    with pytest.raises(ingest.RejectedResponses):
+        ingest.ingest_air_quality_feed(spark, small_dir, out_dir=str(tmp_path / "f"), on_error="fail")
+    assert ingest.ingest_air_quality_feed(spark, small_dir, out_dir=str(tmp_path / "q")).count() > 0
+
+
+def test_display_labels_rename_known_columns_only(spark):
+    from aeris.operators.labels import display_labels
+
+    df = spark.createDataFrame([(1, "Town", 2.5)], "city_id long, city_name string, pm2_5 double")
+    assert display_labels(df).columns == ["city_id", "City", "PM2.5"]
