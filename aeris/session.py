@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     # measured shuffle output is under this size; otherwise they sort-merge.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

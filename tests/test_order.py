@@ -54,3 +54,11 @@ def test_risk_order_ascending(spark, small_dir):
     rows = reports.risk_order(spark, small_dir, ascending=True).collect()
     scores = [r.environmental_risk_score for r in rows]
     assert scores == sorted(scores)
+
+
+def test_location_options_sorted_within_view(spark, small_dir):
+    rows = reports.location_options(spark, small_dir).collect()
+    assert [(r.view, r.position) for r in rows] == sorted((r.view, r.position) for r in rows)
+    for view in {r.view for r in rows}:
+        names = [r.city_name for r in rows if r.view == view]
+        assert names == sorted(names, key=lambda n: n.encode())
