@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the batch queries return.
 
 Each constant is one self-contained query over the base tables registered as
 views under their own names (``cities``, ``weather_hourly``,

@@ -31,7 +31,7 @@ REASONS = ("http_status", "no_body", "bad_json", "bad_time", "bad_value")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id`` (re-landed copies are equal by contract)."""
+    """One row per ``request_id``; a response landed twice is the same row twice."""
     return requests.dropDuplicates(["request_id"])
 
 

@@ -1,4 +1,4 @@
-"""Every batch job with reference SQL returns the same rows as DuckDB."""
+"""Every batch job with expected-result SQL returns the same rows as DuckDB."""
 
 import pytest
 
