@@ -16,6 +16,7 @@ from aeris.functions.alerts import alert_presence, wall_clock
 from aeris.functions.timefmt import wall_clock_micros
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather
 from aeris.operators.timeseries import DEFAULT_BLOCK_ROWS, latest_per_key, series_order, trailing_window, with_series_index
+from aeris.session import materialize as materialize_once
 from aeris.sources.schemas import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
 LOC = ["city_id", "city_name", "state_region", "country"]
@@ -110,7 +111,7 @@ def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int =
     sums of the readings in millionths, so a z of exactly 2.5 is flagged
     whatever the floating-point rounding of the displayed statistics.
     The series index reads its input twice (rows and per-day counts); with
-    ``materialize`` the filtered series is checkpointed first so an unwritten
+    ``materialize`` the filtered series is materialised first so an unwritten
     ``risk`` plan is computed once. Pass False when ``risk`` is a stored table.
     """
     n_long = model.anomaly_window
@@ -118,7 +119,7 @@ def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int =
     lookback = max(n_long, n_mid, n_short, 1)
     base = risk.filter(F.col("us_aqi").isNotNull()).select(*SERIES_BASE)
     if materialize:
-        base = base.checkpoint()
+        base = materialize_once(base)
     indexed = with_series_index(base, "city_id", "observation_time", series_order(base))
     units = (F.col("us_aqi") * F.lit(1_000_000)).cast("decimal(38,0)")
     indexed = indexed.withColumn("_u", units).withColumn("_u2", (F.col("_u") * F.col("_u")).cast("decimal(38,0)"))

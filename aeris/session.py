@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,23 +48,42 @@ def ensure_session_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the cluster names none: falling back to a machine-local folder
-    would lose data when an executor goes away.
-    """
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir``, or None when the cluster names none."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers.
+
+    With a shared checkpoint folder the rows are checkpointed there, which
+    also cuts the lineage. Without one they are persisted; ``df`` must then be
+    deterministic, so a partition lost with an executor is recomputed to the
+    same rows.
+    """
+    if shared_folder(df.sparkSession):
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Raises when the cluster names none: falling back to a machine-local folder
+    would lose data when an executor goes away.
+    """
+    root = shared_folder(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
         )
-    return root.rstrip("/")
+    return root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
