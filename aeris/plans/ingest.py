@@ -26,6 +26,14 @@ HOURLY_SOURCES = (FEEDS.weather_source, FEEDS.air_quality_source)
 QUARANTINE = "quarantine"
 REQUEST_LOG = "api_requests"
 INGEST_COUNTS = "ingest_counts"
+APPENDED = {QUARANTINE, REQUEST_LOG, INGEST_COUNTS}
+# Warehouse table written for each published table name.
+WAREHOUSE_NAMES = {
+    FEEDS.weather_table: "weather_hourly",
+    FEEDS.air_quality_table: "air_quality_hourly",
+    FEEDS.alerts_table: "weather_alerts",
+    FEEDS.request_log_table: REQUEST_LOG,
+}
 
 
 # --------------------------------------------------------------------------- building blocks
@@ -195,16 +203,30 @@ def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse) -
     return written
 
 
-def table_counts(spark: SparkSession, tables: dict[str, DataFrame], name_col: str = "table_name") -> DataFrame:
-    """One row per written table with its row count (counts come from the written files)."""
-    rows = [(name, df.count()) for name, df in tables.items()]
+def written_counts(spark: SparkSession, wh: Warehouse, names: dict[str, str], name_col: str = "table_name") -> DataFrame:
+    """One row per published name with the rows written to its warehouse table (counted during the write)."""
+    rows = [(published, wh.rows_written[table]) for published, table in names.items()]
     return spark.createDataFrame(rows, f"{name_col} string, row_count bigint")
 
 
+def table_counts(spark: SparkSession, tables: dict[str, DataFrame], name_col: str = "table_name",
+                 wh: Warehouse | None = None) -> DataFrame:
+    """One row per table with its row count: from the write when ``wh`` replaced it whole, else counted."""
+    def rows(name, df):
+        known = wh.rows_written if wh is not None else {}
+        for table in (name, WAREHOUSE_NAMES.get(name)):
+            if table in known and table not in APPENDED:
+                return known[table]
+        return df.count()
+
+    data = [(name, rows(name, df)) for name, df in tables.items()]
+    return spark.createDataFrame(data, f"{name_col} string, row_count bigint")
+
+
 def ingest_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One ingestion run over all feeds; one row per table written with its row count."""
     wh = Warehouse.for_job(spark, "ingest_all_feeds", out_dir)
-    return table_counts(spark, ingest_all_feeds_into(spark, tables_dir, wh))
+    return table_counts(spark, ingest_all_feeds_into(spark, tables_dir, wh), wh=wh)
 
 
 def seed_locations(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ forecast marts. Each mart is replaced whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeris.config import FEEDS
 from aeris.operators import marts, quality, upsert
-from aeris.plans.ingest import ingest_all_feeds_into, table_counts
+from aeris.plans.ingest import ingest_all_feeds_into, table_counts, written_counts
 from aeris.plans.marts import ALERTS_AS_OF
 from aeris.session import ensure_session_settings
 from aeris.sources.sinks import Warehouse
@@ -57,8 +58,13 @@ class Models:
 
 
 def build_models(cities: DataFrame, weather: DataFrame, air_quality: DataFrame, alerts: DataFrame, as_of,
-                 wh: Warehouse) -> Models:
-    """Stage the current tables and write the eight marts into ``wh``."""
+                 wh: Warehouse, parallelism: int = 4) -> Models:
+    """Stage the current tables and write the eight marts into ``wh``.
+
+    The hub is written first; marts that depend only on it (and on each
+    other's written output) are then submitted as concurrent Spark jobs, so
+    small marts do not wait for large ones.
+    """
     staging = {
         "stg_cities": marts.stage_cities(cities),
         "stg_weather_hourly": marts.stage_weather(weather),
@@ -68,22 +74,31 @@ def build_models(cities: DataFrame, weather: DataFrame, air_quality: DataFrame,
         df.createOrReplaceTempView(name)
     risk = wh.replace(marts.hourly_risk(staging["stg_air_quality_hourly"], staging["stg_weather_hourly"],
                                         staging["stg_cities"]), "mart_city_hourly_risk")
-    latest = wh.replace(marts.latest_risk(risk), "mart_latest_city_risk")
-    stats = wh.replace(marts.aqi_series_stats(risk), "series_stats")
-    built = {
-        "mart_city_hourly_risk": risk,
-        "mart_latest_city_risk": latest,
-        "mart_aqi_anomalies": wh.replace(marts.aqi_anomalies(stats), "mart_aqi_anomalies"),
-        "mart_aqi_forecast_baseline": wh.replace(marts.aqi_forecast(stats), "mart_aqi_forecast_baseline"),
-        "mart_city_weather_alerts": wh.replace(
-            marts.alert_summary(staging["stg_cities"], marts.active_alerts(alerts, as_of), as_of),
-            "mart_city_weather_alerts"),
-        "mart_bi_city_risk_summary": wh.replace(marts.bi_risk_summary(latest), "mart_bi_city_risk_summary"),
-        "mart_bi_hourly_city_trends": wh.replace(marts.bi_hourly_trends(risk), "mart_bi_hourly_city_trends"),
-        "mart_data_quality_summary": wh.replace(marts.data_quality_summary(weather, air_quality, risk),
-                                                "mart_data_quality_summary"),
-    }
-    return Models(staging, built)
+    built = {"mart_city_hourly_risk": risk}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        second = {
+            "mart_latest_city_risk": pool.submit(wh.replace, marts.latest_risk(risk), "mart_latest_city_risk"),
+            "series_stats": pool.submit(wh.replace, marts.aqi_series_stats(risk), "series_stats"),
+            "mart_city_weather_alerts": pool.submit(
+                wh.replace, marts.alert_summary(staging["stg_cities"], marts.active_alerts(alerts, as_of), as_of),
+                "mart_city_weather_alerts"),
+            "mart_bi_hourly_city_trends": pool.submit(wh.replace, marts.bi_hourly_trends(risk),
+                                                      "mart_bi_hourly_city_trends"),
+            "mart_data_quality_summary": pool.submit(
+                wh.replace, marts.data_quality_summary(weather, air_quality, risk), "mart_data_quality_summary"),
+        }
+        done = {name: future.result() for name, future in second.items()}
+        stats, latest = done.pop("series_stats"), done["mart_latest_city_risk"]
+        third = {
+            "mart_aqi_anomalies": pool.submit(wh.replace, marts.aqi_anomalies(stats), "mart_aqi_anomalies"),
+            "mart_aqi_forecast_baseline": pool.submit(wh.replace, marts.aqi_forecast(stats),
+                                                      "mart_aqi_forecast_baseline"),
+            "mart_bi_city_risk_summary": pool.submit(wh.replace, marts.bi_risk_summary(latest),
+                                                     "mart_bi_city_risk_summary"),
+        }
+        done.update({name: future.result() for name, future in third.items()})
+    built.update(done)
+    return Models(staging, {name: built[name] for name in MART_TABLES})
 
 
 def run_checks(models: Models) -> DataFrame:
@@ -112,9 +127,9 @@ def refresh_marts(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_
     ensure_session_settings(spark)
     wh = Warehouse.for_job(spark, "refresh_marts", out_dir)
     cur = current_tables(spark, tables_dir, wh)
-    models = build_models(Tables(spark, tables_dir).cities, cur[FEEDS.weather_table], cur[FEEDS.air_quality_table],
-                          cur[FEEDS.alerts_table], as_of, wh)
-    return table_counts(spark, {m: models.marts[m] for m in MART_TABLES}, "model_name")
+    build_models(Tables(spark, tables_dir).cities, cur[FEEDS.weather_table], cur[FEEDS.air_quality_table],
+                 cur[FEEDS.alerts_table], as_of, wh)
+    return written_counts(spark, wh, {m: m for m in MART_TABLES}, "model_name")
 
 
 def check_suite(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -139,4 +154,4 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF,
     models = build_models(Tables(spark, tables_dir).cities, ingested[FEEDS.weather_table],
                           ingested[FEEDS.air_quality_table], ingested[FEEDS.alerts_table], as_of, wh)
     wh.replace(run_checks(models), "check_results")
-    return table_counts(spark, {**ingested, **{m: models.marts[m] for m in MART_TABLES}})
+    return table_counts(spark, {**ingested, **{m: models.marts[m] for m in MART_TABLES}}, wh=wh)

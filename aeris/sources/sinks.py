@@ -7,17 +7,26 @@ files back, which cuts the lineage and lets several readers share one copy.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeris.session import run_folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_written: dict[str, int] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, root: str | None = None) -> "Warehouse":
@@ -27,23 +36,28 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing it whole, and return the written table."""
+    def _write(self, df: DataFrame, name: str, mode: str) -> DataFrame:
+        """Write ``df``, counting its rows during the write itself (no second pass)."""
         schema = df.schema
-        df.write.mode("overwrite").parquet(self.path(name))
+        seen = Observation(f"rows_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(self.path(name))
+        written = seen.get.get("rows", 0)
+        self.rows_written[name] = written if mode == "overwrite" else self.rows_written.get(name, 0) + written
         return self.read(name, schema)
 
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name``, replacing it whole, and return the written table."""
+        return self._write(df, name, "overwrite")
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        schema = df.schema
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name, schema)
+        """Append ``df`` to table ``name`` and return the whole table."""
+        return self._write(df, name, "append")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """The table, or an empty one with ``schema`` when nothing was written yet."""
-        try:
+        if path_exists(self.spark, self.path(name)):
             return self.read(name, schema)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)

@@ -23,6 +23,7 @@ from aeris.plans.ingest import request_log_rows
 from aeris.session import ensure_session_settings, run_folder
 from aeris.sources import payloads, schemas
 from aeris.sources.tables import Tables
+from aeris.sources.sinks import path_exists
 from aeris.streaming.store import DeltaStore, run_available, table_glob
 
 ALERT_STATE = T.StructType(schemas.WEATHER_ALERTS.fields + [T.StructField("_position", T.IntegerType())])
@@ -53,11 +54,11 @@ class IngestStream:
 
     def _logged_before(self, epoch: int) -> DataFrame:
         schema = T.StructType(schemas.API_REQUESTS.fields + [T.StructField("epoch", T.LongType())])
-        try:
-            log = self.spark.read.schema(schema).parquet(f"{self.root}/request_log")
-            return log.filter(F.col("epoch") < epoch).select("request_id")
-        except Exception:
+        path = f"{self.root}/request_log"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "request_id long")
+        log = self.spark.read.schema(schema).parquet(path)
+        return log.filter(F.col("epoch") < epoch).select("request_id")
 
     def on_batch(self, batch: DataFrame, epoch: int) -> None:
         checked = payloads.with_reason(payloads.distinct_requests(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -92,17 +93,16 @@ class IngestStream:
         return self.alerts.current(base=log).drop("_position")
 
     def request_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(schemas.API_REQUESTS).parquet(f"{self.root}/request_log")
-        except Exception:
+        path = f"{self.root}/request_log"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schemas.API_REQUESTS)
+        return self.spark.read.schema(schemas.API_REQUESTS).parquet(path)
 
     def quarantine(self) -> DataFrame:
-        try:
-            q = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.root}/quarantine")
-            return q.dropDuplicates(["request_id"])
-        except Exception:
+        path = f"{self.root}/quarantine"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(path).dropDuplicates(["request_id"])
 
     def summary(self) -> DataFrame:
         """Per table and location: rows of the current table and the newest ingest time."""

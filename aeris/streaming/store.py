@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeris.sources.sinks import path_exists
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -49,16 +50,14 @@ class DeltaStore:
 
     # ------------------------------------------------------------------ reading
     def _read(self, folder: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/{folder}"
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else None
 
     def _latest_snapshot(self, upto: int | None) -> int | None:
-        try:
-            manifest = self.spark.read.schema("epoch long").json(f"{self.root}/manifest")
-        except AnalysisException:
+        path = f"{self.root}/manifest"
+        if not path_exists(self.spark, path):
             return None
+        manifest = self.spark.read.schema("epoch long").json(path)
         if upto is not None:
             manifest = manifest.filter(F.col("epoch") <= upto)
         return manifest.agg(F.max("epoch")).first()[0]
