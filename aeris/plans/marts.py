@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeris.operators import marts
 from aeris.plans import current
+from aeris.session import materialize
 
 # Default reporting clocks of the alert and freshness jobs; callers pass the
 # run's clock.
@@ -68,9 +69,13 @@ def bi_hourly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three monitoring rows: current weather, current air quality, hourly risk."""
-    return marts.data_quality_summary(
-        current.weather_upsert(spark, tables_dir),
-        current.air_quality_upsert(spark, tables_dir),
-        hourly_risk(spark, tables_dir),
-    )
+    """Three monitoring rows: current weather, current air quality, hourly risk.
+
+    The current tables feed both their own profile and the hub, so they are
+    materialised once instead of being rebuilt from the logs twice.
+    """
+    weather = materialize(current.weather_upsert(spark, tables_dir))
+    air_quality = materialize(current.air_quality_upsert(spark, tables_dir))
+    risk = marts.hourly_risk(marts.stage_air_quality(air_quality), marts.stage_weather(weather),
+                             current.stage_cities(spark, tables_dir))
+    return marts.data_quality_summary(weather, air_quality, risk)
