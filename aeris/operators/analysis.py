@@ -218,3 +218,48 @@ def aqi_forecast_horizon(risk: DataFrame, horizon: int = 24, model: RiskModel =
         "forecast_aqi",
         bands.aqi_category(F.col("forecast_aqi"), model).alias("forecast_aqi_category"),
     )
+
+
+def risk_by_hour_of_day(trends: DataFrame) -> DataFrame:
+    """Per location and wall-clock hour 0-23: rows, AQI rows, mean AQI, mean and peak score, Severe rows.
+
+    The daily cycle behind the trend charts; a partial aggregate, so a large
+    location adds one row per input partition and hour to the shuffle.
+    """
+    return trends.groupBy("city_id", "observation_hour").agg(
+        F.max("city_name").alias("city_name"),
+        F.count(F.lit(1)).alias("hours"),
+        F.count("us_aqi").alias("aqi_hours"),
+        F.avg(F.col("us_aqi").cast("double")).alias("mean_aqi"),
+        F.avg("environmental_risk_score").alias("mean_risk_score"),
+        F.max("environmental_risk_score").alias("max_risk_score"),
+        F.count_if(F.col("risk_label") == F.lit("Severe")).cast("bigint").alias("severe_hours"),
+    ).select("city_id", "city_name", "observation_hour", "hours", "aqi_hours", "mean_aqi", "mean_risk_score",
+             "max_risk_score", "severe_hours")
+
+
+def alert_revisions(log: DataFrame) -> DataFrame:
+    """Each alert's history of severity and expiry: its first write and every write that changed either.
+
+    Writes of one alert are ordered by ingest time (NULL first) and location;
+    exact repeated rows count once. ``change`` is ``first``, ``severity``,
+    ``expiry`` or ``severity+expiry``; ``revision`` numbers the kept writes
+    from 1. A window per alert holds only that alert's writes.
+    """
+    rows = log.select("alert_id", "city_id", "ingested_at", "severity", "expires_at").dropDuplicates()
+    order = Window.partitionBy("alert_id").orderBy(
+        F.col("ingested_at").asc_nulls_first(), F.col("city_id").asc(), F.col("severity").asc_nulls_first(),
+        F.col("expires_at").asc_nulls_first())
+    with_prev = rows.withColumns({
+        "_n": F.row_number().over(order),
+        "_sev": F.lag("severity").over(order),
+        "_exp": F.lag("expires_at").over(order),
+    })
+    sev = ~F.col("severity").eqNullSafe(F.col("_sev"))
+    exp = ~F.col("expires_at").eqNullSafe(F.col("_exp"))
+    change = (F.when(F.col("_n") == 1, F.lit("first")).when(sev & exp, F.lit("severity+expiry"))
+              .when(sev, F.lit("severity")).when(exp, F.lit("expiry")))
+    kept = with_prev.withColumn("change", change).filter(F.col("change").isNotNull())
+    numbered = kept.withColumn("revision", F.row_number().over(
+        Window.partitionBy("alert_id").orderBy("_n")).cast("int"))
+    return numbered.select("alert_id", "revision", "city_id", "ingested_at", "severity", "expires_at", "change")

@@ -88,3 +88,14 @@ def aqi_forecast_horizon(spark: SparkSession, tables_dir: str, horizon: int = 24
     """Each location's AQI series extended ``horizon`` hours by the recursive 6-reading mean."""
     return analysis.aqi_forecast_horizon(marts.hourly_risk(spark, tables_dir), horizon)
 
+
+
+def risk_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and peak risk per location and wall-clock hour of the day."""
+    return analysis.risk_by_hour_of_day(marts.bi_hourly_trends(spark, tables_dir))
+
+
+def alert_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each alert's first write and every write that changed its severity or expiry."""
+    ensure_session_settings(spark)
+    return analysis.alert_revisions(Tables(spark, tables_dir).weather_alerts)

@@ -48,6 +48,12 @@ NOT_NULL_CHECKS = (
 UNIQUE_CHECKS = ("stg_cities", "mart_latest_city_risk", "mart_bi_city_risk_summary", "mart_city_weather_alerts")
 
 
+def by_location(df: DataFrame) -> DataFrame:
+    """Sort each output file by location and hour, so readers filtering one
+    location skip most row groups by their min/max statistics."""
+    return df.sortWithinPartitions("city_id", "observation_time")
+
+
 @dataclass
 class Models:
     staging: dict[str, DataFrame]
@@ -72,8 +78,8 @@ def build_models(cities: DataFrame, weather: DataFrame, air_quality: DataFrame,
     }
     for name, df in staging.items():
         df.createOrReplaceTempView(name)
-    risk = wh.replace(marts.hourly_risk(staging["stg_air_quality_hourly"], staging["stg_weather_hourly"],
-                                        staging["stg_cities"]), "mart_city_hourly_risk")
+    risk = wh.replace(by_location(marts.hourly_risk(staging["stg_air_quality_hourly"], staging["stg_weather_hourly"],
+                                                    staging["stg_cities"])), "mart_city_hourly_risk")
     built = {"mart_city_hourly_risk": risk}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         second = {
@@ -82,7 +88,7 @@ def build_models(cities: DataFrame, weather: DataFrame, air_quality: DataFrame,
             "mart_city_weather_alerts": pool.submit(
                 wh.replace, marts.alert_summary(staging["stg_cities"], marts.active_alerts(alerts, as_of), as_of),
                 "mart_city_weather_alerts"),
-            "mart_bi_hourly_city_trends": pool.submit(wh.replace, marts.bi_hourly_trends(risk),
+            "mart_bi_hourly_city_trends": pool.submit(wh.replace, by_location(marts.bi_hourly_trends(risk)),
                                                       "mart_bi_hourly_city_trends"),
             "mart_data_quality_summary": pool.submit(
                 wh.replace, marts.data_quality_summary(weather, air_quality, risk), "mart_data_quality_summary"),
@@ -90,8 +96,9 @@ def build_models(cities: DataFrame, weather: DataFrame, air_quality: DataFrame,
         done = {name: future.result() for name, future in second.items()}
         stats, latest = done.pop("series_stats"), done["mart_latest_city_risk"]
         third = {
-            "mart_aqi_anomalies": pool.submit(wh.replace, marts.aqi_anomalies(stats), "mart_aqi_anomalies"),
-            "mart_aqi_forecast_baseline": pool.submit(wh.replace, marts.aqi_forecast(stats),
+            "mart_aqi_anomalies": pool.submit(wh.replace, by_location(marts.aqi_anomalies(stats)),
+                                              "mart_aqi_anomalies"),
+            "mart_aqi_forecast_baseline": pool.submit(wh.replace, by_location(marts.aqi_forecast(stats)),
                                                       "mart_aqi_forecast_baseline"),
             "mart_bi_city_risk_summary": pool.submit(wh.replace, marts.bi_risk_summary(latest),
                                                      "mart_bi_city_risk_summary"),

@@ -482,3 +482,27 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
     f"WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL) "
     f"GROUP BY city_id"
     for t in ("weather_hourly", "air_quality_hourly", "weather_alerts", "api_requests"))
+
+RISK_BY_HOUR_OF_DAY_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
+SELECT city_id, max(city_name) AS city_name, observation_hour, CAST(count(*) AS BIGINT) AS hours,
+       CAST(count(us_aqi) AS BIGINT) AS aqi_hours, avg(CAST(us_aqi AS DOUBLE)) AS mean_aqi,
+       avg(environmental_risk_score) AS mean_risk_score, max(environmental_risk_score) AS max_risk_score,
+       CAST(count(*) FILTER (WHERE risk_label = 'Severe') AS BIGINT) AS severe_hours
+FROM bi_hourly_trends GROUP BY city_id, observation_hour"""
+
+ALERT_REVISIONS_SQL = """
+WITH w AS (SELECT DISTINCT alert_id, city_id, ingested_at, severity, expires_at FROM weather_alerts),
+o AS (
+    SELECT *, row_number() OVER p AS n, lag(severity) OVER p AS prev_severity, lag(expires_at) OVER p AS prev_expires
+    FROM w WINDOW p AS (PARTITION BY alert_id ORDER BY ingested_at NULLS FIRST, city_id, severity NULLS FIRST,
+                                                     expires_at NULLS FIRST)),
+c AS (
+    SELECT *, CASE WHEN n = 1 THEN 'first'
+                   WHEN severity IS DISTINCT FROM prev_severity AND expires_at IS DISTINCT FROM prev_expires
+                        THEN 'severity+expiry'
+                   WHEN severity IS DISTINCT FROM prev_severity THEN 'severity'
+                   WHEN expires_at IS DISTINCT FROM prev_expires THEN 'expiry' END AS change
+    FROM o)
+SELECT alert_id, CAST(row_number() OVER (PARTITION BY alert_id ORDER BY n) AS INTEGER) AS revision, city_id,
+       ingested_at, severity, expires_at, change
+FROM c WHERE change IS NOT NULL"""

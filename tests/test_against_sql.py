@@ -47,6 +47,8 @@ JOBS = {
     "namesake_locations": analysis.namesake_locations,
     "alert_city_reassignments": analysis.alert_city_reassignments,
     "source_conflicts": analysis.source_conflicts,
+    "risk_by_hour_of_day": analysis.risk_by_hour_of_day,
+    "alert_revisions": analysis.alert_revisions,
     "active_locations": requests.active_locations,
     "us_locations": requests.us_locations,
     "hourly_requests": requests.hourly_requests,
