@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aeris.config import RISK, RiskModel
 from aeris.functions import bands
+from aeris.functions.alerts import wall_clock
 from aeris.functions.timefmt import hours_between
 from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from aeris.operators.upsert import HOURLY_KEY
@@ -59,9 +60,7 @@ def anomaly_counts_by_city(anomalies: DataFrame) -> DataFrame:
 def city_freshness(cities: DataFrame, weather: DataFrame, air_quality: DataFrame, as_of,
                    max_age_hours: float = 6.0) -> DataFrame:
     """Per location: last ingest of each hourly feed, its age at ``as_of`` and a stale flag."""
-    from aeris.operators.marts import ntz
-
-    t = ntz(as_of)
+    t = wall_clock(as_of)
     w = weather.groupBy("city_id").agg(F.max("ingested_at").alias("last_weather_ingest"))
     a = air_quality.groupBy("city_id").agg(F.max("ingested_at").alias("last_air_quality_ingest"))
     joined = (cities.select("city_id", "city_name", "is_active")

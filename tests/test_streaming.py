@@ -1,6 +1,5 @@
 """Streams equal the batch jobs whatever the split, after restarts and replays."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
