@@ -24,22 +24,23 @@ def _hours_between(later: Column, earlier: Column) -> Column:
 
 def daily_city_risk(trends: DataFrame) -> DataFrame:
     """Per location and wall-clock date: hours, AQI hours, peak AQI, mean and peak score, Severe hours."""
-    return trends.groupBy("city_id", "observation_date").agg(
-        F.max("city_name").alias("city_name"),
+    # city_name depends on city_id; keeping it a grouping key (not an aggregate
+    # over strings) lets Spark use hash aggregation.
+    return trends.groupBy("city_id", "observation_date", "city_name").agg(
         F.count(F.lit(1)).alias("hours"),
         F.count("us_aqi").alias("aqi_hours"),
         F.max("us_aqi").alias("max_aqi"),
         F.avg("environmental_risk_score").alias("mean_risk_score"),
         F.max("environmental_risk_score").alias("max_risk_score"),
         F.count_if(F.col("risk_label") == F.lit("Severe")).cast("bigint").alias("severe_hours"),
-    )
+    ).select("city_id", "observation_date", "city_name", "hours", "aqi_hours", "max_aqi", "mean_risk_score",
+             "max_risk_score", "severe_hours")
 
 
 def forecast_error_by_city(forecast: DataFrame) -> DataFrame:
     """Per location id: forecast rows, mean and largest absolute error."""
     rows = forecast.filter(F.col("forecast_aqi_baseline").isNotNull())
-    return rows.groupBy("city_id").agg(
-        F.max("city_name").alias("city_name"),
+    return rows.groupBy("city_id", "city_name").agg(
         F.count(F.lit(1)).alias("forecasted_rows"),
         F.avg("forecast_absolute_error").alias("mean_absolute_error"),
         F.max("forecast_absolute_error").alias("max_absolute_error"),
@@ -48,8 +49,7 @@ def forecast_error_by_city(forecast: DataFrame) -> DataFrame:
 
 def anomaly_counts_by_city(anomalies: DataFrame) -> DataFrame:
     """Per location id: scored hours, flagged hours, largest z-score, most recent flagged hour."""
-    return anomalies.groupBy("city_id").agg(
-        F.max("city_name").alias("city_name"),
+    return anomalies.groupBy("city_id", "city_name").agg(
         F.count("aqi_z_score").alias("scored_rows"),
         F.count_if(F.col("is_aqi_anomaly")).cast("bigint").alias("anomaly_rows"),
         F.max("aqi_z_score").alias("max_z_score"),
@@ -225,8 +225,7 @@ def risk_by_hour_of_day(trends: DataFrame) -> DataFrame:
     The daily cycle behind the trend charts; a partial aggregate, so a large
     location adds one row per input partition and hour to the shuffle.
     """
-    return trends.groupBy("city_id", "observation_hour").agg(
-        F.max("city_name").alias("city_name"),
+    return trends.groupBy("city_id", "observation_hour", "city_name").agg(
         F.count(F.lit(1)).alias("hours"),
         F.count("us_aqi").alias("aqi_hours"),
         F.avg(F.col("us_aqi").cast("double")).alias("mean_aqi"),
