@@ -85,12 +85,16 @@ def _distinct_writes(log: DataFrame) -> DataFrame:
 
 
 def revision_counts(log: DataFrame, table_name: str, value_col: str) -> DataFrame:
-    """Per location-hour-source: distinct writes, ingest span, distinct values of ``value_col``."""
+    """Per location-hour-source: distinct writes, ingest span, distinct values of ``value_col``.
+
+    A key has at most one write per poll, so the set of its values is small;
+    ``size(collect_set)`` counts them in the same pass as the other aggregates.
+    """
     return _distinct_writes(log).groupBy(*HOURLY_KEY).agg(
         F.count(F.lit(1)).alias("writes"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-        F.count_distinct(value_col).alias("distinct_values"),
+        F.size(F.collect_set(value_col)).cast("bigint").alias("distinct_values"),
     ).select(F.lit(table_name).alias("table_name"), "city_id", "observation_time", "source", "writes",
              "first_ingested_at", "last_ingested_at", "distinct_values")
 
