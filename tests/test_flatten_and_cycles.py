@@ -74,6 +74,7 @@ def test_alert_flatten_matches_python(spark, small_dir):
 
 
 def test_declared_checks_count_planted_failures(spark):
+    # Small made-up models with planted NULLs and repeated ids.
     cities = spark.createDataFrame(
         [(1, "A", None, "X", None, None, "UTC", True, None), (1, None, None, None, None, None, "UTC", True, None),
          (2, "B", None, "X", None, None, "UTC", True, None)], schemas.CITIES)

@@ -13,6 +13,7 @@ BASE_SCHEMA = ("city_id long, city_name string, state_region string, country str
 
 
 def series(spark, values, city=1, start=dt.datetime(2026, 3, 1)):
+    """A made-up hourly series for one location with the given AQI readings."""
     rows = []
     for i, v in enumerate(values):
         aqi = None if v is None else str(v)

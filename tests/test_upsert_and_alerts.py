@@ -39,6 +39,7 @@ def test_later_null_replaces_and_null_ingest_counts_earliest(spark):
     assert float(got[2].us_aqi) == 8.0
 
 
+# Alert rows below are made up for the tests.
 def alert(alert_id, city_id, severity="Moderate", status="Actual", effective=T0, expires=T0 + dt.timedelta(days=2),
           ingested=T0, event="Wind Advisory"):
     return (alert_id, city_id, event, f"{event} headline", severity, "Expected", "Likely", status, effective, expires,
