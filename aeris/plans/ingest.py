@@ -62,10 +62,12 @@ def submitted_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def append_request_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append responses whose ``request_id`` is not logged yet; a re-run adds nothing."""
-    existing = wh.read_or_empty(REQUEST_LOG, schemas.API_REQUESTS)
-    fresh = rows.join(existing.select("request_id"), "request_id", "left_anti")
+def append_request_log(wh: Warehouse, rows: DataFrame, previous: Warehouse | None = None) -> DataFrame:
+    """Append responses whose ``request_id`` is not logged yet (here or by ``previous``); a re-run adds nothing."""
+    existing = wh.read_or_empty(REQUEST_LOG, schemas.API_REQUESTS).select("request_id")
+    if previous is not None:
+        existing = existing.unionByName(previous.read_or_empty(REQUEST_LOG, schemas.API_REQUESTS).select("request_id"))
+    fresh = rows.join(existing, "request_id", "left_anti")
     return wh.append(fresh.select(*schemas.API_REQUESTS.fieldNames()), REQUEST_LOG)
 
 
@@ -94,12 +96,17 @@ class RejectedResponses(RuntimeError):
 
 
 def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, checked: DataFrame,
-             on_error: str = "quarantine") -> DataFrame:
+             on_error: str = "quarantine", previous: Warehouse | None = None) -> DataFrame:
     """Quarantine, log, flatten, count and merge one feed; returns the written current table.
 
     ``on_error="quarantine"`` sets rejected responses aside and goes on;
     ``on_error="fail"`` records the rejected responses, then stops the feed
     before it logs or merges anything, leaving other feeds' writes in place.
+
+    The flattened rows are merged into the write log of ``tables_dir``, or,
+    with ``previous``, into the current table an earlier run wrote there.
+    The merge is associative, so both give the same table, but the second
+    reads the current state instead of the whole, ever-growing history.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -112,11 +119,13 @@ def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, c
     wh.append(submitted_counts(mine), INGEST_COUNTS)
     if source == FEEDS.alerts_source:
         flat = payloads.alerts_flatten(good)
-        merged = merge_alerts(tables.weather_alerts, flat, tables.cities)
+        base = previous.read("weather_alerts", schemas.WEATHER_ALERTS) if previous else tables.weather_alerts
+        merged = merge_alerts(base, flat, tables.cities)
         return wh.replace(merged, "weather_alerts")
-    append_request_log(wh, request_log_rows(good))
+    append_request_log(wh, request_log_rows(good), previous)
     name, schema, flatten = FEED_TABLES[source]
-    merged = merge_hourly(getattr(tables, name), flatten(good), schema)
+    base = previous.read(name, schema) if previous else getattr(tables, name)
+    merged = merge_hourly(base, flatten(good), schema)
     return wh.replace(merged, name)
 
 
@@ -184,18 +193,21 @@ def ingest_alert_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _feed_job(spark, tables_dir, FEEDS.alerts_source, out_dir, "ingest_alert_feed", on_error)
 
 
-def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
+def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse,
+                          previous: Warehouse | None = None) -> dict[str, DataFrame]:
     """Weather, then air quality, then alerts over the same landed responses.
 
     Each feed's failures stay in the quarantine; no feed undoes another's
-    writes. Returns the written tables by published name.
+    writes. With ``previous`` (an earlier run's warehouse) new rows are merged
+    into its current tables. Returns the written tables by published name.
     """
     checked = checked_requests(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {
-            FEEDS.weather_table: run_feed(spark, tables_dir, FEEDS.weather_source, wh, checked),
-            FEEDS.air_quality_table: run_feed(spark, tables_dir, FEEDS.air_quality_source, wh, checked),
-            FEEDS.alerts_table: run_feed(spark, tables_dir, FEEDS.alerts_source, wh, checked),
+            FEEDS.weather_table: run_feed(spark, tables_dir, FEEDS.weather_source, wh, checked, previous=previous),
+            FEEDS.air_quality_table: run_feed(spark, tables_dir, FEEDS.air_quality_source, wh, checked,
+                                              previous=previous),
+            FEEDS.alerts_table: run_feed(spark, tables_dir, FEEDS.alerts_source, wh, checked, previous=previous),
         }
     finally:
         checked.unpersist()
@@ -223,10 +235,19 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame], name_col: st
     return spark.createDataFrame(data, f"{name_col} string, row_count bigint")
 
 
-def ingest_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One ingestion run over all feeds; one row per table written with its row count."""
+def ingest_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     previous_dir: str | None = None) -> DataFrame:
+    """One ingestion run over all feeds; one row per table written with its row count.
+
+    ``previous_dir`` is the warehouse folder of the previous run: new rows are
+    then merged into its current tables instead of the full write logs, and
+    requests it logged are not logged again. It must differ from ``out_dir``.
+    """
+    if previous_dir is not None and out_dir is not None and previous_dir.rstrip("/") == out_dir.rstrip("/"):
+        raise ValueError("previous_dir must differ from out_dir: a run never overwrites what it reads")
     wh = Warehouse.for_job(spark, "ingest_all_feeds", out_dir)
-    return table_counts(spark, ingest_all_feeds_into(spark, tables_dir, wh), wh=wh)
+    previous = Warehouse(spark, previous_dir) if previous_dir else None
+    return table_counts(spark, ingest_all_feeds_into(spark, tables_dir, wh, previous), wh=wh)
 
 
 def seed_locations(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None) -> DataFrame:

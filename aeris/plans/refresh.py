@@ -149,15 +149,21 @@ def check_suite(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_di
     return wh.replace(run_checks(models), "check_results")
 
 
-def scheduled_refresh(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None) -> DataFrame:
+def scheduled_refresh(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None,
+                      previous_dir: str | None = None) -> DataFrame:
     """One cycle: ingest all feeds, rebuild the marts from the merged tables, run the checks.
 
     Returns one row per table written: the four ingestion tables and the
     eight marts. Check results are kept in the run's ``check_results`` table.
+    With ``previous_dir`` (the previous cycle's folder) new responses are
+    merged into that cycle's current tables rather than the full write logs.
     """
     ensure_session_settings(spark)
+    if previous_dir is not None and out_dir is not None and previous_dir.rstrip("/") == out_dir.rstrip("/"):
+        raise ValueError("previous_dir must differ from out_dir: a cycle never overwrites what it reads")
     wh = Warehouse.for_job(spark, "scheduled_refresh", out_dir)
-    ingested = ingest_all_feeds_into(spark, tables_dir, wh)
+    previous = Warehouse(spark, previous_dir) if previous_dir else None
+    ingested = ingest_all_feeds_into(spark, tables_dir, wh, previous)
     models = build_models(Tables(spark, tables_dir).cities, ingested[FEEDS.weather_table],
                           ingested[FEEDS.air_quality_table], ingested[FEEDS.alerts_table], as_of, wh)
     wh.replace(run_checks(models), "check_results")

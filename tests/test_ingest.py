@@ -217,3 +217,33 @@ def test_display_labels_rename_known_columns_only(spark):
 
     df = spark.createDataFrame([(1, "Town", 2.5)], "city_id long, city_name string, pm2_5 double")
     assert display_labels(df).columns == ["city_id", "City", "PM2.5"]
+
+
+def test_runs_chained_on_previous_current_tables_equal_one_run(spark, small_dir, tmp_path):
+    """Landing the responses in two runs, the second merging into the first's tables, equals one run."""
+    t = Tables(spark, small_dir)
+    first_half = str(tmp_path / "first")
+    second_half = str(tmp_path / "second")
+    landed = t.api_requests
+    early = landed.filter(F.col("requested_at") < "2026-06-27")
+    late = landed.filter(F.col("requested_at") >= "2026-06-27")
+    for folder, responses in ((first_half, early), (second_half, late)):
+        for name in ("cities", "weather_hourly", "air_quality_hourly", "weather_alerts"):
+            getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+        responses.write.parquet(f"{folder}/api_requests.parquet")
+    ingest.ingest_all_feeds(spark, first_half, out_dir=str(tmp_path / "run1"))
+    chained = ingest.ingest_all_feeds(spark, second_half, out_dir=str(tmp_path / "run2"),
+                                      previous_dir=str(tmp_path / "run1"))
+    single = ingest.ingest_all_feeds(spark, small_dir, out_dir=str(tmp_path / "one"))
+    for name, schema in (("weather_hourly", schemas.WEATHER_HOURLY), ("air_quality_hourly", schemas.AIR_QUALITY_HOURLY),
+                         ("weather_alerts", schemas.WEATHER_ALERTS)):
+        two = spark.read.schema(schema).parquet(str(tmp_path / "run2" / name))
+        one = spark.read.schema(schema).parquet(str(tmp_path / "one" / name))
+        assert sorted(map(tuple, two.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
+    logged = {r.request_id for r in spark.read.parquet(str(tmp_path / "run1" / "api_requests")).collect()}
+    logged_again = {r.request_id for r in spark.read.parquet(str(tmp_path / "run2" / "api_requests")).collect()}
+    assert not logged & logged_again
+    assert len(logged | logged_again) == ingest.request_log(spark, small_dir, str(tmp_path / "log")).count()
+    counts = {r.table_name: r.row_count for r in chained.collect()}
+    assert counts == {r.table_name: r.row_count for r in single.collect()} | {
+        "raw.api_requests": len(logged_again)}
