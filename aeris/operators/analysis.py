@@ -22,6 +22,22 @@ def _hours_between(later: Column, earlier: Column) -> Column:
     return hours_between(later, earlier)
 
 
+def exact_mean(values: Column, scale: int) -> Column:
+    """Mean of values with at most ``scale`` decimals, summed exactly as decimals.
+
+    The sum does not depend on the order rows arrive in, so the mean is the
+    same on any partitioning; NULL when there are no values.
+    """
+    total = F.sum(values.cast(f"decimal(30,{scale})"))
+    return total.cast("double") / F.count(values)
+
+
+# Scores are 0.70 * AQI + 0.20 * PM2.5 on six-decimal measures: eight decimals.
+SCORE_SCALE = 8
+# Forecast errors are doubles; each is taken to 12 decimals before the exact sum.
+ERROR_SCALE = 12
+
+
 def daily_city_risk(trends: DataFrame) -> DataFrame:
     """Per location and wall-clock date: hours, AQI hours, peak AQI, mean and peak score, Severe hours."""
     # city_name depends on city_id; keeping it a grouping key (not an aggregate
@@ -30,7 +46,7 @@ def daily_city_risk(trends: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         F.count("us_aqi").alias("aqi_hours"),
         F.max("us_aqi").alias("max_aqi"),
-        F.avg("environmental_risk_score").alias("mean_risk_score"),
+        exact_mean(F.col("environmental_risk_score"), SCORE_SCALE).alias("mean_risk_score"),
         F.max("environmental_risk_score").alias("max_risk_score"),
         F.count_if(F.col("risk_label") == F.lit("Severe")).cast("bigint").alias("severe_hours"),
     ).select("city_id", "observation_date", "city_name", "hours", "aqi_hours", "max_aqi", "mean_risk_score",
@@ -42,7 +58,7 @@ def forecast_error_by_city(forecast: DataFrame) -> DataFrame:
     rows = forecast.filter(F.col("forecast_aqi_baseline").isNotNull())
     return rows.groupBy("city_id", "city_name").agg(
         F.count(F.lit(1)).alias("forecasted_rows"),
-        F.avg("forecast_absolute_error").alias("mean_absolute_error"),
+        exact_mean(F.col("forecast_absolute_error"), ERROR_SCALE).alias("mean_absolute_error"),
         F.max("forecast_absolute_error").alias("max_absolute_error"),
     )
 
@@ -232,8 +248,8 @@ def risk_by_hour_of_day(trends: DataFrame) -> DataFrame:
     return trends.groupBy("city_id", "observation_hour", "city_name").agg(
         F.count(F.lit(1)).alias("hours"),
         F.count("us_aqi").alias("aqi_hours"),
-        F.avg(F.col("us_aqi").cast("double")).alias("mean_aqi"),
-        F.avg("environmental_risk_score").alias("mean_risk_score"),
+        exact_mean(F.col("us_aqi"), 6).alias("mean_aqi"),
+        exact_mean(F.col("environmental_risk_score"), SCORE_SCALE).alias("mean_risk_score"),
         F.max("environmental_risk_score").alias("max_risk_score"),
         F.count_if(F.col("risk_label") == F.lit("Severe")).cast("bigint").alias("severe_hours"),
     ).select("city_id", "city_name", "observation_hour", "hours", "aqi_hours", "mean_aqi", "mean_risk_score",

@@ -132,7 +132,6 @@ def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int =
         "_s24": lambda w: F.sum("us_aqi").over(frame(n_long)(w)),
         "_su24": lambda w: F.sum("_u").over(frame(n_long)(w)),
         "_sq24": lambda w: F.sum("_u2").over(frame(n_long)(w)),
-        "rolling_std_aqi_24h": lambda w: F.stddev_samp("us_aqi").over(frame(n_long)(w)),
         "_n6": lambda w: F.count("us_aqi").over(frame(n_short)(w)),
         "_s6": lambda w: F.sum("us_aqi").over(frame(n_short)(w)),
         "_n12": lambda w: F.count("us_aqi").over(frame(n_mid)(w)),
@@ -154,7 +153,11 @@ def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int =
         & (dev > 0)
         & (dev * dev * (n - F.lit(1)) * F.lit(q * q) >= F.lit(p * p) * n * spread)
     )
-    std = F.col("rolling_std_aqi_24h")
+    # Sample standard deviation from the exact sums: sqrt((n*Q - S^2) / (n*(n-1)))
+    # in millionths squared, converted to double once; no rounding depends on
+    # the order the frame's rows are visited.
+    pairs = F.col("_n24").cast("double") * (F.col("_n24") - F.lit(1)).cast("double")
+    std = F.when(F.col("_n24") >= 2, F.sqrt(spread.cast("double") / pairs / F.lit(1e12)))
     return stats.select(
         *SERIES_BASE,
         "_idx",
@@ -165,7 +168,7 @@ def aqi_series_stats(risk: DataFrame, model: RiskModel = RISK, block_rows: int =
         mean("_s12", "_n12").alias("rolling_avg_aqi_12h"),
         "previous_aqi",
     ).withColumn(
-        "aqi_z_score", scoring.z_score(F.col("us_aqi"), F.col("rolling_avg_aqi_24h"), std)
+        "aqi_z_score", scoring.z_score(F.col("us_aqi"), F.col("rolling_avg_aqi_24h"), F.col("rolling_std_aqi_24h"))
     ).withColumn(
         "is_aqi_anomaly", F.col("is_aqi_anomaly") & F.col("aqi_z_score").isNotNull()
     )

@@ -14,6 +14,7 @@ from aeris.config import ALERTS, RISK
 from aeris.functions import bands
 from aeris.functions.text import alert_banner, display_table_name
 from aeris.functions.timefmt import display_time
+from aeris.operators.analysis import ERROR_SCALE, exact_mean
 from aeris.operators.ordering import with_position
 
 HISTORY_COLUMNS = [
@@ -239,6 +240,6 @@ def forecast_kpis(forecast: DataFrame) -> DataFrame:
     rows = forecast.filter(F.col("forecast_aqi_baseline").isNotNull())
     return rows.agg(
         F.count(F.lit(1)).alias("forecasted_rows"),
-        F.avg("forecast_absolute_error").alias("_mae"),
+        exact_mean(F.col("forecast_absolute_error"), ERROR_SCALE).alias("_mae"),
     ).filter(F.col("forecasted_rows") > 0).select(
         F.col("forecasted_rows").cast("bigint"), F.bround(F.col("_mae"), 2).alias("avg_absolute_error"))

@@ -121,7 +121,7 @@ series_base AS (
     SELECT {_BASE}, CAST(us_aqi * 1000000 AS HUGEINT) AS u FROM hourly_risk WHERE us_aqi IS NOT NULL),
 series_frames AS (
     SELECT *,
-        count(us_aqi) OVER w24 AS n24, sum(us_aqi) OVER w24 AS s24, stddev_samp(us_aqi) OVER w24 AS sd24,
+        count(us_aqi) OVER w24 AS n24, sum(us_aqi) OVER w24 AS s24,
         sum(u) OVER w24 AS su24, sum(u * u) OVER w24 AS sq24,
         count(us_aqi) OVER w6 AS n6, sum(us_aqi) OVER w6 AS s6,
         count(us_aqi) OVER w12 AS n12, sum(us_aqi) OVER w12 AS s12,
@@ -130,6 +130,10 @@ series_frames AS (
     WINDOW w24 AS ({_SERIES} ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
            w6 AS ({_SERIES} ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
            w12 AS ({_SERIES} ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)),
+series_spread AS (
+    SELECT *, CASE WHEN n24 >= 2 THEN sqrt(CAST(CAST(n24 * sq24 - su24 * su24 AS VARCHAR) AS DOUBLE)
+                                        / (CAST(n24 AS DOUBLE) * CAST(n24 - 1 AS DOUBLE)) / 1e12) END AS sd24
+    FROM series_frames),
 series_stats AS (
     SELECT {_BASE},
         CASE WHEN n24 > 0 THEN CAST(s24 AS DOUBLE) / n24 END AS rolling_avg_aqi_24h,
@@ -143,7 +147,7 @@ series_stats AS (
         CASE WHEN n6 > 0 THEN CAST(s6 AS DOUBLE) / n6 END AS rolling_avg_aqi_6h,
         CASE WHEN n12 > 0 THEN CAST(s12 AS DOUBLE) / n12 END AS rolling_avg_aqi_12h,
         previous_aqi
-    FROM series_frames)"""
+    FROM series_spread)"""
 
 _BANDS = """CASE WHEN {x} IS NULL THEN NULL WHEN {x} <= 50 THEN 'Good' WHEN {x} <= 100 THEN 'Moderate'
              WHEN {x} <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN {x} <= 200 THEN 'Unhealthy'
@@ -342,18 +346,24 @@ SELECT CAST(count(aqi_z_score) AS BIGINT) AS scored_rows,
        CAST(count(*) FILTER (WHERE aqi_z_score IS NOT NULL AND is_aqi_anomaly) AS BIGINT) AS anomaly_rows
 FROM aqi_anomalies"""
 FORECAST_KPIS_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE}
-SELECT CAST(count(*) AS BIGINT) AS forecasted_rows, round_even(avg(forecast_absolute_error), 2) AS avg_absolute_error
+SELECT CAST(count(*) AS BIGINT) AS forecasted_rows,
+       round_even(CAST(sum(CAST(forecast_absolute_error AS DECIMAL(30,12))) AS DOUBLE) / count(forecast_absolute_error), 2)
+           AS avg_absolute_error
 FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL HAVING count(*) > 0"""
 
 DAILY_CITY_RISK_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
 SELECT city_id, observation_date, max(city_name) AS city_name, CAST(count(*) AS BIGINT) AS hours,
        CAST(count(us_aqi) AS BIGINT) AS aqi_hours, max(us_aqi) AS max_aqi,
-       avg(environmental_risk_score) AS mean_risk_score, max(environmental_risk_score) AS max_risk_score,
+       CAST(sum(CAST(environmental_risk_score AS DECIMAL(30,8))) AS DOUBLE) / count(environmental_risk_score)
+           AS mean_risk_score,
+       max(environmental_risk_score) AS max_risk_score,
        CAST(count(*) FILTER (WHERE risk_label = 'Severe') AS BIGINT) AS severe_hours
 FROM bi_hourly_trends GROUP BY city_id, observation_date"""
 FORECAST_ERROR_BY_CITY_SQL = f"""{_HR_SERIES}, {AQI_FORECAST_CTE}
 SELECT city_id, max(city_name) AS city_name, CAST(count(*) AS BIGINT) AS forecasted_rows,
-       avg(forecast_absolute_error) AS mean_absolute_error, max(forecast_absolute_error) AS max_absolute_error
+       CAST(sum(CAST(forecast_absolute_error AS DECIMAL(30,12))) AS DOUBLE) / count(forecast_absolute_error)
+           AS mean_absolute_error,
+       max(forecast_absolute_error) AS max_absolute_error
 FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL GROUP BY city_id"""
 ANOMALY_COUNTS_BY_CITY_SQL = f"""{_HR_SERIES}, {AQI_ANOMALIES_CTE}
 SELECT city_id, max(city_name) AS city_name, CAST(count(aqi_z_score) AS BIGINT) AS scored_rows,
@@ -485,8 +495,11 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
 
 RISK_BY_HOUR_OF_DAY_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
 SELECT city_id, max(city_name) AS city_name, observation_hour, CAST(count(*) AS BIGINT) AS hours,
-       CAST(count(us_aqi) AS BIGINT) AS aqi_hours, avg(CAST(us_aqi AS DOUBLE)) AS mean_aqi,
-       avg(environmental_risk_score) AS mean_risk_score, max(environmental_risk_score) AS max_risk_score,
+       CAST(count(us_aqi) AS BIGINT) AS aqi_hours,
+       CAST(sum(CAST(us_aqi AS DECIMAL(30,6))) AS DOUBLE) / count(us_aqi) AS mean_aqi,
+       CAST(sum(CAST(environmental_risk_score AS DECIMAL(30,8))) AS DOUBLE) / count(environmental_risk_score)
+           AS mean_risk_score,
+       max(environmental_risk_score) AS max_risk_score,
        CAST(count(*) FILTER (WHERE risk_label = 'Severe') AS BIGINT) AS severe_hours
 FROM bi_hourly_trends GROUP BY city_id, observation_hour"""
 

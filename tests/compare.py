@@ -25,9 +25,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0 if digits is None else round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return v if digits is None else round(float(v), digits) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
@@ -35,16 +35,14 @@ def _norm(v, digits):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
 
-
-def normalised(rows, digits=6):
+def normalised(rows, digits=None):
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_df, tables_dir, sql, digits=6, check_columns=True):
+def assert_same(spark_df, tables_dir, sql, digits=None, check_columns=True):
+    """Same columns and the same multiset of rows; exact unless ``digits`` rounds floats."""
     cols, expected = duckdb_rows(tables_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
     if check_columns:
