@@ -281,3 +281,20 @@ def alert_revisions(log: DataFrame) -> DataFrame:
     numbered = kept.withColumn("revision", F.row_number().over(
         Window.partitionBy("alert_id").orderBy("_n")).cast("int"))
     return numbered.select("alert_id", "revision", "city_id", "ingested_at", "severity", "expires_at", "change")
+
+
+def stale_forecast_hours(air_quality: DataFrame, as_of) -> DataFrame:
+    """Per location: past hours at ``as_of`` whose current value is still one written before the hour.
+
+    The feeds write each hour ahead of time and revise it as it nears; a
+    current row whose ``ingested_at`` precedes its ``observation_time`` was
+    never replaced after the hour began. Rows with no ingest time are not
+    counted as stale. A partial aggregate per location.
+    """
+    t = wall_clock(as_of)
+    past = air_quality.filter(F.col("observation_time") <= t)
+    stale = F.col("ingested_at") < F.col("observation_time")
+    return past.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("past_hours"),
+        F.count_if(stale).cast("bigint").alias("stale_hours"),
+    ).withColumn("stale_share", F.col("stale_hours").cast("double") / F.col("past_hours").cast("double"))

@@ -99,3 +99,8 @@ def alert_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each alert's first write and every write that changed its severity or expiry."""
     ensure_session_settings(spark)
     return analysis.alert_revisions(Tables(spark, tables_dir).weather_alerts)
+
+
+def stale_forecast_hours(spark: SparkSession, tables_dir: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Past hours per location whose current air-quality value is still a pre-hour forecast."""
+    return analysis.stale_forecast_hours(current.air_quality_upsert(spark, tables_dir), as_of)

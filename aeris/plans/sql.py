@@ -519,3 +519,9 @@ c AS (
 SELECT alert_id, CAST(row_number() OVER (PARTITION BY alert_id ORDER BY n) AS INTEGER) AS revision, city_id,
        ingested_at, severity, expires_at, change
 FROM c WHERE change IS NOT NULL"""
+
+STALE_FORECAST_HOURS_SQL = f"""WITH {CURRENT_AIR_QUALITY_CTE}
+SELECT city_id, CAST(count(*) AS BIGINT) AS past_hours,
+       CAST(count(*) FILTER (WHERE ingested_at < observation_time) AS BIGINT) AS stale_hours,
+       CAST(count(*) FILTER (WHERE ingested_at < observation_time) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS stale_share
+FROM current_air_quality WHERE observation_time <= {_FRESH_AS_OF} GROUP BY city_id"""

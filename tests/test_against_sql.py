@@ -49,6 +49,7 @@ JOBS = {
     "source_conflicts": analysis.source_conflicts,
     "risk_by_hour_of_day": analysis.risk_by_hour_of_day,
     "alert_revisions": analysis.alert_revisions,
+    "stale_forecast_hours": analysis.stale_forecast_hours,
     "active_locations": requests.active_locations,
     "us_locations": requests.us_locations,
     "hourly_requests": requests.hourly_requests,
