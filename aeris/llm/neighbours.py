@@ -26,7 +26,7 @@ from aeris.llm.shards import probe
 
 SHARD_NODES = 8_192
 DEGREE = 32
-BEAM = 64
+BEAM = 48
 SEARCH_BEAM = 96
 RELAXATION = 1.2
 """A neighbour is dropped if a kept one is closer to it than the node is, by this factor."""
@@ -72,7 +72,7 @@ def beam_search(points: np.ndarray, near: np.ndarray, queries: np.ndarray, beam:
         next_ = near[nodes[rows, best]]
         new = (next_ >= 0) & ~seen[rows[:, None], next_]
         seen[rows[:, None], next_] |= next_ >= 0
-        found = np.einsum("nkd,nd->nk", points[next_], queries[rows])
+        found = (points[next_] @ queries[rows][:, :, None])[:, :, 0]
         found[~new] = -np.inf
         all_scores = np.concatenate([scores[rows], found], axis=1)
         order = np.argsort(-all_scores, axis=1, kind="stable")[:, :beam]

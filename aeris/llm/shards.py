@@ -20,6 +20,7 @@ def probe(shards: DataFrame, probes: DataFrame, answer: Callable[[Any, pa.Record
     them all. A task holds one shard at a time and reads probes batch by batch.
     """
     names = [c for c in probes.columns if c != "shard"]
+    shards = shards.checkpoint()  # it is read twice, and costly to build
     copies = shards.select("shard", "copies")
     spread = probes.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64(*names), F.col("copies")).cast("int"))
     empty = [F.lit(None).cast(probes.schema[n].dataType).alias(n) for n in names]
