@@ -17,7 +17,7 @@ from aeris.functions.scoring import (
     to_fahrenheit,
     z_score,
 )
-from aeris.functions.timefmt import date_parts, display_time, parse_wall_clock, wall_clock_shape
+from aeris.functions.timefmt import display_time, parse_wall_clock, wall_clock_shape
 from aeris.functions.text import alert_banner, display_table_name, shortest_double_text
 
 __all__ = [
@@ -28,7 +28,6 @@ __all__ = [
     "wall_clock",
     "alert_banner",
     "aqi_category",
-    "date_parts",
     "display_table_name",
     "display_time",
     "forecast_baseline",

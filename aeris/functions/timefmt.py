@@ -29,26 +29,22 @@ def wall_clock_shape(text: Column) -> Column:
     return F.coalesce(text.rlike(WALL_CLOCK_PATTERN) & parse_wall_clock(text).isNotNull(), F.lit(False))
 
 
-def date_parts(ts: Column) -> tuple[Column, Column]:
-    """Calendar date and hour 0..23 of a stored wall clock, with no zone shift."""
-    return F.to_date(ts), F.hour(ts).cast("int")
-
-
 def display_time(ts: Column, zone: str = DISPLAY.zone, suffix: str = DISPLAY.suffix) -> Column:
     """Read ``ts`` as UTC, convert to ``zone`` and write ``YYYY-MM-DD HH:MM <suffix>``; NULL stays NULL."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
-    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm"), F.lit(f" {suffix}"))
+    return F.concat(F.substring(local.cast("string"), 1, 16), F.lit(f" {suffix}"))
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def _micros_between(later: Column, earlier: Column) -> Column:
+    seconds = (later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def wall_clock_micros(ts: Column) -> Column:
     """Microseconds of a wall-clock time since 1970-01-01, with no time-zone conversion."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    return _micros_between(ts, F.lit("1970-01-01 00:00:00"))
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in hours as a double, on wall-clock values (no zone shifts)."""
-    return F.timestamp_diff("MICROSECOND", earlier.cast("timestamp_ntz"), later.cast("timestamp_ntz")).cast(
-        "double") / F.lit(3_600_000_000.0)
+    return _micros_between(later, earlier).cast("double") / F.lit(3_600_000_000.0)

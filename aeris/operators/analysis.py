@@ -14,7 +14,6 @@ from aeris.config import RISK, RiskModel
 from aeris.functions import bands
 from aeris.functions.alerts import wall_clock
 from aeris.functions.timefmt import hours_between
-from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from aeris.operators.upsert import HOURLY_KEY
 
 
@@ -140,15 +139,14 @@ def namesake_locations(cities: DataFrame) -> DataFrame:
     ).filter(F.col("locations") >= 2)
 
 
-def alert_city_reassignments(alerts: DataFrame, cities: DataFrame,
-                             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def alert_city_reassignments(alerts: DataFrame, cities: DataFrame) -> DataFrame:
     """Alerts written for several locations and the one the current alert table keeps.
 
     The kept location follows the alert upsert's rule (latest write, then the
     greater location name, then the greater id) and comes from the same
     aggregate that lists the ids.
     """
-    names = maybe_broadcast(cities.select("city_id", F.col("city_name").alias("_name")), max_broadcast_rows)
+    names = cities.select("city_id", F.col("city_name").alias("_name"))
     named = alerts.join(names, "city_id", "left")
     winner = F.max(F.struct(
         F.col("ingested_at").isNotNull(), F.col("ingested_at"), F.col("_name").isNotNull(), F.col("_name"),
@@ -162,8 +160,7 @@ def alert_city_reassignments(alerts: DataFrame, cities: DataFrame,
         "alert_id", "locations", "city_ids", F.col("_w.final_city_id").alias("final_city_id"))
 
 
-def source_conflicts(air_quality: DataFrame, weather: DataFrame, cities: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def source_conflicts(air_quality: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
     """Location-hours where several sources multiply hourly-risk rows.
 
     Hourly risk has, per known location and hour, (air-quality rows) x
@@ -173,7 +170,7 @@ def source_conflicts(air_quality: DataFrame, weather: DataFrame, cities: DataFra
     hour = ["city_id", "observation_time"]
     aq = air_quality.filter(F.col("observation_time").isNotNull()).groupBy(*hour).agg(
         F.count(F.lit(1)).alias("air_quality_rows"))
-    known = maybe_broadcast(cities.select("city_id").distinct(), max_broadcast_rows)
+    known = cities.select("city_id").distinct()
     aq = aq.join(known, "city_id", "left_semi")
     wx = weather.filter(F.col("observation_time").isNotNull()).groupBy(*hour).agg(
         F.count(F.lit(1)).alias("weather_rows"))

@@ -1,35 +1,17 @@
 """Joins of the hourly tables with the location dimension.
 
-The location table grows with the data, so it is broadcast only after a
-bounded count shows it is small; beyond the bound the join is left to a
-shuffle (sort-merge, re-planned by adaptive execution at run time).
+The location table grows with the data, so no join forces a broadcast: Spark
+broadcasts it while its measured size is small, and shuffles it beyond that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    ``limit(max_rows + 1).count()`` stops reading once the bound is passed, so
-    the check costs at most ``max_rows + 1`` rows whatever the table size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its row count is proven under ``max_rows``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def attach_location(hourly: DataFrame, cities: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_location(hourly: DataFrame, cities: DataFrame) -> DataFrame:
     """Inner join on ``city_id``; hourly rows without a location are dropped."""
-    return hourly.join(maybe_broadcast(cities, max_broadcast_rows), "city_id", "inner")
+    return hourly.join(cities, "city_id", "inner")
 
 
 def attach_weather(air_quality: DataFrame, weather: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from aeris.config import ALERTS, FEEDS, RISK, AlertModel, RiskModel
 from aeris.functions import bands, scoring
 from aeris.functions.alerts import alert_presence, wall_clock
 from aeris.functions.timefmt import wall_clock_micros
-from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, attach_location, attach_weather
+from aeris.operators.joins import attach_location, attach_weather
 from aeris.operators.timeseries import DEFAULT_BLOCK_ROWS, latest_per_key, series_order, trailing_window, with_series_index
 from aeris.session import materialize as materialize_once
 from aeris.sources.schemas import AIR_QUALITY_MEASURES, WEATHER_MEASURES
@@ -59,8 +59,7 @@ def stage_air_quality(air_quality: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- hub
 
-def hourly_risk(air_quality: DataFrame, weather: DataFrame, cities: DataFrame, model: RiskModel = RISK,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hourly_risk(air_quality: DataFrame, weather: DataFrame, cities: DataFrame, model: RiskModel = RISK) -> DataFrame:
     """One row per air-quality hour with location, weather, category, score and label.
 
     Inputs are the staged tables. Air quality drives the result: rows whose
@@ -70,7 +69,7 @@ def hourly_risk(air_quality: DataFrame, weather: DataFrame, cities: DataFrame, m
     a = air_quality.select("city_id", "observation_time", *AIR_QUALITY_MEASURES, F.col("ingested_at").alias("_a_ing"))
     w = weather.select("city_id", "observation_time", *WEATHER_MEASURES, F.col("ingested_at").alias("_w_ing"))
     c = cities.select(*CITY_COLUMNS)
-    joined = attach_weather(attach_location(a, c, max_broadcast_rows), w)
+    joined = attach_weather(attach_location(a, c), w)
     score = scoring.risk_score(F.col("us_aqi"), F.col("pm2_5"), F.col("apparent_temperature"),
                                F.col("wind_speed_10m"), F.col("uv_index"), model)
     return joined.select(

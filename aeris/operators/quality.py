@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 
 
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -34,19 +33,17 @@ def repeated_keys(df: DataFrame, check_name: str, keys: Sequence[str]) -> DataFr
     def text(k):
         dtype = dict(df.dtypes)[k]
         if dtype.startswith("timestamp"):
-            return F.date_format(F.col(k), "yyyy-MM-dd HH:mm:ss")
+            return F.substring(F.col(k).cast("string"), 1, 19)
         return F.col(k).cast("string")
 
     return grouped.select(F.lit(check_name).alias("check_name"),
                           F.concat_ws("|", *[text(k) for k in keys]).alias("key_text"), "occurrences")
 
 
-def orphan_references(df: DataFrame, table_name: str, cities: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def orphan_references(df: DataFrame, table_name: str, cities: DataFrame) -> DataFrame:
     """Non-NULL ``city_id`` values with no location, and how many rows carry each."""
-    ids = maybe_broadcast(cities.select("city_id").distinct(), max_broadcast_rows)
-    orphans = df.filter(F.col("city_id").isNotNull()).join(ids, "city_id", "left_anti")
-    return orphans.groupBy("city_id").agg(F.count(F.lit(1)).alias("rows")).select(
+    rows = df.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(cities.select("city_id"), "city_id", "left_anti").select(
         F.lit(table_name).alias("table_name"), "city_id", "rows")
 
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeris.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 
 HOURLY_KEY = ("city_id", "observation_time", "source")
 LOCATION_HOUR = ("city_id", "observation_time")
@@ -46,18 +45,20 @@ def hourly_upsert(log: DataFrame) -> DataFrame:
     """Current hourly table: latest ``ingested_at`` per location, hour and source.
 
     A NULL ``ingested_at`` counts earliest. The winner supplies every column,
-    so a later NULL measure replaces an earlier value. The result is
+    so a later NULL measure replaces an earlier value. Writes of a key with equal
+    ``ingested_at`` are copies of each other. The result is
     partitioned by (location, hour), the key the hourly-risk join uses.
     Writes of one key come from different polls and so rarely share an input
     split; a map-side partial aggregate would save little, while clustering
     first saves the join two shuffles.
     """
-    order = [F.col("ingested_at").isNotNull(), F.col("ingested_at")]
-    return latest_write(log, HOURLY_KEY, order, cluster_by=LOCATION_HOUR)
+    # one aggregate per column, so that readers of a few columns scan only those
+    when = F.coalesce(F.col("ingested_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+    newest = [F.max_by(c, when).alias(c) for c in log.columns if c not in HOURLY_KEY]
+    return log.repartition(*LOCATION_HOUR).groupBy(*HOURLY_KEY).agg(*newest).select(*log.columns)
 
 
-def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = None,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keep_position: bool = False) -> DataFrame:
+def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = None, keep_position: bool = False) -> DataFrame:
     """Current alert table: one row per ``alert_id``, the last write winning.
 
     Ties on ``ingested_at`` (one poll writing the alert for several locations)
@@ -68,7 +69,7 @@ def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = N
     so results can be merged again with the same tie-breaks.
     """
     columns = list(log.columns)
-    names = maybe_broadcast(cities.select("city_id", F.col("city_name").alias("_loc_name")), max_broadcast_rows)
+    names = cities.select("city_id", F.col("city_name").alias("_loc_name"))
     named = log.join(names, "city_id", "left")
     order = [
         F.col("ingested_at").isNotNull(),

@@ -112,7 +112,8 @@ def run_feed(spark: SparkSession, tables_dir: str, source: str, wh: Warehouse, c
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     tables = Tables(spark, tables_dir)
     mine = checked.filter(F.col("source") == F.lit(source))
-    rejected = wh.append(payloads.quarantine(mine), QUARANTINE).filter(F.col("source") == F.lit(source))
+    rejected = payloads.quarantine(mine)
+    wh.append(rejected, QUARANTINE)
     if on_error == "fail" and rejected.limit(1).count() > 0:
         raise RejectedResponses(f"{source}: rejected responses are listed in {wh.path(QUARANTINE)}")
     good = payloads.accepted(mine)

@@ -17,10 +17,9 @@ from aeris.functions.alerts import array_value
 from aeris.functions.timefmt import parse_wall_clock, wall_clock_shape
 from aeris.sources import schemas
 
-# A JSON number and an array holding only numbers and nulls.
-_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_ITEM = rf"(null|{_NUMBER})"
-NUMERIC_ARRAY_PATTERN = rf"^\[\s*({_ITEM}(\s*,\s*{_ITEM})*)?\s*\]$"
+# Text of a JSON array without strings, objects, nested arrays and booleans: only numbers and nulls are left.
+# No group repeats, so arrays may be of any length.
+NUMERIC_ARRAY_PATTERN = r"^\[[^\[{\"tf]*\]$"
 
 MEASURES_BY_SOURCE = {
     FEEDS.weather_source: schemas.WEATHER_MEASURES,
@@ -39,6 +38,13 @@ def _is_array_text(text: Column) -> Column:
     return F.ltrim(text).startswith("[")
 
 
+def _is_json_object(body: Column) -> Column:
+    """True for one JSON object with nothing after it and no single-quoted texts."""
+    strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & strict.isNotNull() & alone, F.lit(False))
+
+
 ALL_MEASURES = tuple(dict.fromkeys(m for ms in MEASURES_BY_SOURCE.values() for m in ms))
 
 
@@ -106,7 +112,7 @@ def with_reason(requests: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("status_code").between(200, 299), F.lit("http_status"))
         .when(body.isNull() | (body == F.lit("")), F.lit("no_body"))
-        .when(F.json_object_keys(body).isNull(), F.lit("bad_json"))
+        .when(~_is_json_object(body), F.lit("bad_json"))
         .otherwise(content)
     )
     return checked.select(*columns, reason.alias("reason"))
@@ -131,16 +137,12 @@ def hourly_flatten(responses: DataFrame, source: str, measures) -> DataFrame:
     decimal value.
     """
     rows = responses.filter(F.col("source") == F.lit(source))
-    names = ["time", *measures]
-    texts = rows.select(
-        "request_id", "city_id", "requested_at",
-        F.json_tuple(F.get_json_object("response_json", "$.hourly"), *names).alias(*[f"_t_{n}" for n in names]),
-    )
-    arrays = texts.select(
-        "request_id", "city_id", "requested_at",
-        F.from_json("_t_time", T.ArrayType(T.StringType())).alias("_time"),
-        *[F.from_json(f"_t_{m}", T.ArrayType(schemas.MEASURE)).alias(f"_m_{m}") for m in measures],
-    )
+    hourly = T.StructType([T.StructField("time", T.ArrayType(T.StringType())),
+                           *[T.StructField(m, T.ArrayType(schemas.MEASURE)) for m in measures]])
+    parsed = rows.select("request_id", "city_id", "requested_at",
+                         F.from_json("response_json", T.StructType([T.StructField("hourly", hourly)]))["hourly"].alias("_h"))
+    arrays = parsed.select("request_id", "city_id", "requested_at", F.col("_h.time").alias("_time"),
+                           *[F.col(f"_h.{m}").alias(f"_m_{m}") for m in measures])
     exploded = arrays.select("*", F.posexplode("_time").alias("position", "_t"))
     values = []
     for m in measures:

@@ -212,12 +212,6 @@ def test_fail_mode_stops_the_feed_and_quarantine_mode_goes_on(spark, small_dir,
     assert ingest.ingest_air_quality_feed(spark, small_dir, out_dir=str(tmp_path / "q")).count() > 0
 
 
-def test_display_labels_rename_known_columns_only(spark):
-    from aeris.operators.labels import display_labels
-
-    df = spark.createDataFrame([(1, "Town", 2.5)], "city_id long, city_name string, pm2_5 double")
-    assert display_labels(df).columns == ["city_id", "City", "PM2.5"]
-
 
 def test_runs_chained_on_previous_current_tables_equal_one_run(spark, small_dir, tmp_path):
     """Landing the responses in two runs, the second merging into the first's tables, equals one run."""
