@@ -69,7 +69,8 @@ def hourly_risk(air_quality: DataFrame, weather: DataFrame, cities: DataFrame, m
     a = air_quality.select("city_id", "observation_time", *AIR_QUALITY_MEASURES, F.col("ingested_at").alias("_a_ing"))
     w = weather.select("city_id", "observation_time", *WEATHER_MEASURES, F.col("ingested_at").alias("_w_ing"))
     c = cities.select(*CITY_COLUMNS)
-    joined = attach_weather(attach_location(a, c), w)
+    # weather first: both tables are already partitioned by location and hour
+    joined = attach_location(attach_weather(a, w), c)
     score = scoring.risk_score(F.col("us_aqi"), F.col("pm2_5"), F.col("apparent_temperature"),
                                F.col("wind_speed_10m"), F.col("uv_index"), model)
     return joined.select(

@@ -36,13 +36,19 @@ def shuffles(text: str) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange \(", tree(text)))
 
 
-def test_hub_shuffles_each_log_once(spark, small_dir, no_auto_broadcast):
+@pytest.fixture()
+def small_locations(spark, no_auto_broadcast):
+    """Plan with locations small enough to broadcast, and logs that are not."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+
+
+def test_hub_shuffles_each_log_once(spark, small_dir, small_locations):
     text = plan_text(marts.hourly_risk(spark, small_dir))
     assert shuffles(text) == 2
     assert "IsNotNull(observation_time)" in text
 
 
-def test_latest_risk_limits_groups_before_the_shuffle(spark, small_dir, no_auto_broadcast):
+def test_latest_risk_limits_groups_before_the_shuffle(spark, small_dir, small_locations):
     text = tree(plan_text(marts.latest_risk(spark, small_dir)))
     assert text.count("WindowGroupLimit") == 2
 
@@ -60,3 +66,9 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan_text(analysis.namesake_locations(spark, small_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"city_id", "city_name", "country"}
+
+
+def test_upsert_reads_only_the_columns_its_reader_needs(spark, small_dir):
+    text = plan_text(current.air_quality_upsert(spark, small_dir).select("city_id", "us_aqi"))
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    assert set(re.findall(r"(\w+):", schema)) == {"city_id", "observation_time", "source", "ingested_at", "us_aqi"}
