@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeris.config import RISK, RiskModel
+from aeris.config import ALERTS, RISK, AlertModel, RiskModel
 from aeris.functions import bands
 from aeris.functions.alerts import wall_clock
 from aeris.functions.timefmt import hours_between
@@ -295,3 +295,29 @@ def stale_forecast_hours(air_quality: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("past_hours"),
         F.count_if(stale).cast("bigint").alias("stale_hours"),
     ).withColumn("stale_share", F.col("stale_hours").cast("double") / F.col("past_hours").cast("double"))
+
+
+def daily_alert_exposure(alerts: DataFrame, log: DataFrame, cities: DataFrame, as_of,
+                         model: AlertModel = ALERTS) -> DataFrame:
+    """Per location and day: clock hours touched by an active alert, and the highest severity in force.
+
+    An alert holds from ``effective_at`` (else its first write in ``log``)
+    until it expires, and at most until ``as_of``. Each alert gives one row
+    per day, whose hours are the bits of a number. Overlapping alerts are
+    joined by OR in a partial aggregate, so no row per hour is ever made.
+    """
+    actual = alerts.filter(F.col("status").isNull() | (F.col("status") == model.active_status))
+    first = log.groupBy("alert_id").agg(F.min("ingested_at").alias("_first"))
+    held = actual.join(cities.select("city_id"), "city_id", "left_semi").join(first, "alert_id", "left").select(
+        "city_id", bands.severity_rank(F.col("severity"), model).alias("_rank"),
+        F.coalesce("effective_at", "_first").alias("_start"),
+        F.least("expires_at", wall_clock(as_of)).alias("_end"),
+    ).filter("_start < _end").withColumn("_last", F.expr("_end - INTERVAL '0.000001' SECOND"))
+    days = held.withColumn("alert_date", F.explode(F.sequence(F.to_date("_start"), F.to_date("_last"))))
+    opens = F.when(F.col("alert_date") == F.to_date("_start"), F.hour("_start")).otherwise(0)
+    closes = F.when(F.col("alert_date") == F.to_date("_last"), F.hour("_last")).otherwise(23)
+    hours = days.select("city_id", "alert_date", "_rank", opens.alias("_opens"), closes.alias("_closes")).withColumn(
+        "_hours", F.expr("shiftleft(1, _closes + 1) - shiftleft(1, _opens)"))
+    return hours.groupBy("city_id", "alert_date").agg(
+        F.bit_count(F.bit_or("_hours")).cast("int").alias("hours_covered"),
+        bands.severity_label(F.max("_rank"), model).alias("highest_alert_severity"))

@@ -1,4 +1,7 @@
-"""Analysis jobs: per-location rollups, freshness and write-log diagnostics."""
+"""Analysis jobs: per-location rollups, freshness and write-log diagnostics.
+
+Rollups of marts take ``marts_dir``, the folder where a refresh wrote them.
+"""
 
 from __future__ import annotations
 
@@ -12,20 +15,23 @@ from aeris.sources.tables import Tables
 # Default reporting clock of the freshness job; callers pass the run's clock.
 FRESHNESS_AS_OF = "2026-06-30 12:00:00"
 
+# Default reporting clock of the exposure job: the end of the last whole month.
+EXPOSURE_AS_OF = "2026-07-01 00:00:00"
+
 
-def daily_city_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_city_risk(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Daily rollup of hourly risk per location."""
-    return analysis.daily_city_risk(marts.bi_hourly_trends(spark, tables_dir))
+    return analysis.daily_city_risk(marts.mart(marts.bi_hourly_trends, spark, tables_dir, marts_dir))
 
 
-def forecast_error_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_error_by_city(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Baseline-forecast accuracy per location."""
-    return analysis.forecast_error_by_city(marts.aqi_forecast(spark, tables_dir))
+    return analysis.forecast_error_by_city(marts.mart(marts.aqi_forecast, spark, tables_dir, marts_dir))
 
 
-def anomaly_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anomaly_counts_by_city(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Scored and flagged hours, largest z-score and last spike per location."""
-    return analysis.anomaly_counts_by_city(marts.aqi_anomalies(spark, tables_dir))
+    return analysis.anomaly_counts_by_city(marts.mart(marts.aqi_anomalies, spark, tables_dir, marts_dir))
 
 
 def city_freshness(spark: SparkSession, tables_dir: str, as_of=FRESHNESS_AS_OF, max_age_hours: float = 6.0) -> DataFrame:
@@ -89,10 +95,9 @@ def aqi_forecast_horizon(spark: SparkSession, tables_dir: str, horizon: int = 24
     return analysis.aqi_forecast_horizon(marts.hourly_risk(spark, tables_dir), horizon)
 
 
-
-def risk_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_by_hour_of_day(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Mean and peak risk per location and wall-clock hour of the day."""
-    return analysis.risk_by_hour_of_day(marts.bi_hourly_trends(spark, tables_dir))
+    return analysis.risk_by_hour_of_day(marts.mart(marts.bi_hourly_trends, spark, tables_dir, marts_dir))
 
 
 def alert_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +109,10 @@ def alert_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_forecast_hours(spark: SparkSession, tables_dir: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
     """Past hours per location whose current air-quality value is still a pre-hour forecast."""
     return analysis.stale_forecast_hours(current.air_quality_upsert(spark, tables_dir), as_of)
+
+
+def daily_alert_exposure(spark: SparkSession, tables_dir: str, as_of=EXPOSURE_AS_OF) -> DataFrame:
+    """Hours under an active alert and the highest severity, per location and day up to ``as_of``."""
+    ensure_session_settings(spark)
+    t = Tables(spark, tables_dir)
+    return analysis.daily_alert_exposure(current.alerts_upsert(spark, tables_dir), t.weather_alerts, t.cities, as_of)

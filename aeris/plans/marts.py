@@ -7,17 +7,27 @@ once for its readers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeris.operators import marts
 from aeris.plans import current
-from aeris.session import materialize
+from aeris.session import ensure_session_settings, materialize
 
 # Default reporting clocks of the alert and freshness jobs; callers pass the
 # run's clock.
 ALERTS_AS_OF = "2026-06-20 00:00:00"
 
 
+def mart(job: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, marts_dir: str | None, *args) -> DataFrame:
+    """The mart that ``job`` computes: as a refresh wrote it to ``marts_dir``, or computed now if that is None."""
+    if marts_dir is None:
+        return job(spark, tables_dir, *args)
+    ensure_session_settings(spark)
+    return spark.read.parquet(f"{marts_dir.rstrip('/')}/{STORED_AS[job]}")
+
+
 def hourly_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per air-quality location-hour with weather, category, score and label."""
     return marts.hourly_risk(
@@ -79,3 +89,16 @@ def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     risk = marts.hourly_risk(marts.stage_air_quality(air_quality), marts.stage_weather(weather),
                              current.stage_cities(spark, tables_dir))
     return marts.data_quality_summary(weather, air_quality, risk)
+
+
+STORED_AS = {
+    hourly_risk: "mart_city_hourly_risk",
+    latest_risk: "mart_latest_city_risk",
+    aqi_anomalies: "mart_aqi_anomalies",
+    aqi_forecast: "mart_aqi_forecast_baseline",
+    alert_summary: "mart_city_weather_alerts",
+    bi_risk_summary: "mart_bi_city_risk_summary",
+    bi_hourly_trends: "mart_bi_hourly_city_trends",
+    data_quality_summary: "mart_data_quality_summary",
+}
+"""The table that a refresh writes for each mart."""

@@ -15,21 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aeris.config import FEEDS
 from aeris.operators import marts, quality, upsert
 from aeris.plans.ingest import ingest_all_feeds_into, table_counts, written_counts
-from aeris.plans.marts import ALERTS_AS_OF
+from aeris.plans.marts import ALERTS_AS_OF, STORED_AS
 from aeris.session import ensure_session_settings
 from aeris.sources.sinks import Warehouse
 from aeris.sources.tables import Tables
 
-MART_TABLES = (
-    "mart_city_hourly_risk",
-    "mart_latest_city_risk",
-    "mart_aqi_anomalies",
-    "mart_aqi_forecast_baseline",
-    "mart_city_weather_alerts",
-    "mart_bi_city_risk_summary",
-    "mart_bi_hourly_city_trends",
-    "mart_data_quality_summary",
-)
+MART_TABLES = tuple(STORED_AS.values())
 
 # Declared checks: not-null columns per model, and models whose city_id is unique.
 NOT_NULL_CHECKS = (

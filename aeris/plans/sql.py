@@ -517,3 +517,20 @@ SELECT city_id, CAST(count(*) AS BIGINT) AS past_hours,
        CAST(count(*) FILTER (WHERE ingested_at < observation_time) AS BIGINT) AS stale_hours,
        CAST(count(*) FILTER (WHERE ingested_at < observation_time) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS stale_share
 FROM current_air_quality WHERE observation_time <= {_FRESH_AS_OF} GROUP BY city_id"""
+
+# One row per alert and clock hour it touches, then distinct hours per day.
+DAILY_ALERT_EXPOSURE_SQL = f"""WITH {CURRENT_ALERTS_CTE},
+first_write AS (SELECT alert_id, min(ingested_at) AS t FROM weather_alerts GROUP BY alert_id),
+held AS (
+    SELECT a.city_id, a.severity, coalesce(a.effective_at, f.t) AS begins,
+           least(coalesce(a.expires_at, TIMESTAMP '2026-07-01'), TIMESTAMP '2026-07-01') AS ends
+    FROM current_alerts a JOIN first_write f USING (alert_id)
+    WHERE coalesce(a.status, 'Actual') = 'Actual' AND a.city_id IN (SELECT city_id FROM cities)),
+touched AS (
+    SELECT city_id, severity, unnest(generate_series(date_trunc('hour', begins), ends - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+    FROM held WHERE begins < ends),
+ranked AS (
+    SELECT *, coalesce(list_position(['Unknown', 'Minor', 'Moderate', 'Severe', 'Extreme'], severity), 0) AS rank FROM touched)
+SELECT city_id, CAST(h AS DATE) AS alert_date, CAST(count(DISTINCT h) AS INTEGER) AS hours_covered,
+       coalesce(['Unknown', 'Minor', 'Moderate', 'Severe', 'Extreme'][max(rank)], 'None') AS highest_alert_severity
+FROM ranked GROUP BY ALL"""

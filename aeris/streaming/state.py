@@ -93,7 +93,7 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str, root: str | None
         store = DeltaStore(spark, f"{root}/{name}/table", COUNT_SCHEMA, _sum_counts)
 
         def on_batch(df, epoch, store=store):
-            _batch_counts(df).write.mode("overwrite").parquet(f"{store.root}/deltas/epoch={epoch}")
+            store.write_batch(_batch_counts(df), epoch)
 
         run_available(spark, table_glob(tables_dir, name), schema, on_batch, f"{root}/{name}/checkpoint",
                       max_files_per_trigger)

@@ -3,8 +3,9 @@
 Each micro-batch writes its own rows, already reduced by the table's merge
 rule, to ``deltas/epoch=<batch id>`` with ``overwrite``; a replayed batch
 rewrites the same folder with the same rows. Every ``compact_every`` batches
-the store writes a compacted snapshot and only then records it in a small
-manifest, so a half-written snapshot is never read. The current table is the
+the store writes a compacted snapshot to a new folder and only then records it
+in a small manifest, so a half-written snapshot is never read, and a replayed
+batch never writes over the snapshot it reads. The current table is the
 merge of the latest recorded snapshot and the later deltas.
 
 This requires the merge rule to be associative, commutative and idempotent
@@ -15,6 +16,7 @@ batch costs work proportional to the batch, not to the whole table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +45,9 @@ class DeltaStore:
             self.compact(epoch)
 
     def compact(self, epoch: int) -> None:
-        snapshot = self._merged(upto=epoch)
-        snapshot.write.mode("overwrite").parquet(f"{self.root}/snapshots/epoch={epoch}")
-        self.spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").json(
+        folder = uuid.uuid4().hex
+        self._merged(upto=epoch).write.parquet(f"{self.root}/snapshots/{folder}")
+        self.spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").json(
             f"{self.root}/manifest/epoch={epoch}")
 
     # ------------------------------------------------------------------ reading
@@ -53,14 +55,16 @@ class DeltaStore:
         path = f"{self.root}/{folder}"
         return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else None
 
-    def _latest_snapshot(self, upto: int | None) -> int | None:
+    def _latest_snapshot(self, upto: int | None) -> tuple[int, str] | None:
+        """Batch id and folder of the newest recorded snapshot."""
         path = f"{self.root}/manifest"
         if not path_exists(self.spark, path):
             return None
-        manifest = self.spark.read.schema("epoch long").json(path)
+        manifest = self.spark.read.schema("folder string, epoch long").json(path)
         if upto is not None:
             manifest = manifest.filter(F.col("epoch") <= upto)
-        return manifest.agg(F.max("epoch")).first()[0]
+        newest = manifest.agg(F.max(F.struct("epoch", "folder"))).first()[0]
+        return tuple(newest) if newest else None
 
     def _merged(self, upto: int | None = None, base: DataFrame | None = None) -> DataFrame:
         with_epoch = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
@@ -68,11 +72,11 @@ class DeltaStore:
         parts = [] if base is None else [base.select(*names)]
         snap = self._latest_snapshot(upto)
         if snap is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/epoch={snap}"))
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{snap[1]}"))
         deltas = self._read("deltas", with_epoch)
         if deltas is not None:
             if snap is not None:
-                deltas = deltas.filter(F.col("epoch") > snap)
+                deltas = deltas.filter(F.col("epoch") > snap[0])
             if upto is not None:
                 deltas = deltas.filter(F.col("epoch") <= upto)
             parts.append(deltas.select(*names))

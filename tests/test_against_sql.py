@@ -50,6 +50,7 @@ JOBS = {
     "risk_by_hour_of_day": analysis.risk_by_hour_of_day,
     "alert_revisions": analysis.alert_revisions,
     "stale_forecast_hours": analysis.stale_forecast_hours,
+    "daily_alert_exposure": analysis.daily_alert_exposure,
     "active_locations": requests.active_locations,
     "us_locations": requests.us_locations,
     "hourly_requests": requests.hourly_requests,

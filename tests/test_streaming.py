@@ -65,6 +65,23 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     assert rows_of(store.current()) == rows_of(upsert.hourly_upsert(log))
 
 
+def test_failed_replay_of_a_compaction_keeps_the_old_snapshot(spark, small_dir, tmp_path):
+    log = Tables(spark, small_dir).weather_hourly.limit(500)
+    failing = []
+
+    def merge(df):
+        return upsert.hourly_upsert(df).withColumn("source", F.raise_error(F.lit("lost"))) if failing else upsert.hourly_upsert(df)
+
+    store = DeltaStore(spark, str(tmp_path / "store"), schemas.WEATHER_HOURLY, merge, compact_every=1)
+    store.write_batch(log, 0)
+    before = rows_of(store.current())
+    failing.append(True)
+    with pytest.raises(Exception, match="lost"):
+        store.compact(0)
+    failing.clear()
+    assert rows_of(store.current()) == before
+
+
 def test_ingest_counts_count_each_row_once(spark, staged, tmp_path):
     got = {(r.table_name, r.city_id): (r.rows_received, r.last_ingested_at)
            for r in state.stream_ingest_counts(spark, staged, root=str(tmp_path / "c"), max_files_per_trigger=2).collect()}
