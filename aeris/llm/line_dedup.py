@@ -61,9 +61,10 @@ def line_shards(repeated: DataFrame, count: int) -> DataFrame:
 
     def build(group: pa.Table) -> pa.Table:
         keys, checks, keepers, docs = (group[c].to_numpy() for c in ("key", "check", "keeper", "docs"))
-        perfect = PerfectHash.build(keys.view(np.uint64))
-        order = np.argsort(perfect.find(keys.view(np.uint64)))
-        content = pickle.dumps((perfect, checks.view(np.uint64)[order], keepers[order], docs[order]))
+        keys, checks = keys.view(np.uint64), checks.view(np.uint64)
+        perfect = PerfectHash.build(keys, checks)
+        order = np.argsort(perfect.find(keys, checks))
+        content = pickle.dumps((perfect, checks[order], keepers[order], docs[order]))
         copies = 1 + int(docs.sum()) // PROBES_PER_COPY
         return pa.table({"shard": group["shard"][:1], "copies": pa.array([copies], pa.int64()), "content": pa.array([content], pa.binary())})
 
@@ -94,7 +95,7 @@ def lines_to_drop(shard: tuple, probes: pa.RecordBatch) -> pa.RecordBatch:
     packed = probes["lines"].to_pylist()
     lines = np.frombuffer(b"".join(packed), LINE)
     owner = np.repeat(np.arange(len(packed)), [len(p) // LINE.itemsize for p in packed])
-    spots = perfect.find(lines["key"])
+    spots = perfect.find(lines["key"], lines["check"])
     known = (spots >= 0) & (checks[spots] == lines["check"])
     ids = probes["doc_id"]
     own = (keepers[spots] == ids.fill_null(0).to_numpy()[owner]) & ids.is_valid().to_numpy(zero_copy_only=False)[owner]

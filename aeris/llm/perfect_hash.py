@@ -20,29 +20,34 @@ def mixed(keys: np.ndarray, level: int) -> np.ndarray:
 
 @dataclass
 class PerfectHash:
-    """Levels of bit sets. A key has its place on the first level where no other key fell on the same bit."""
+    """Levels of bit sets. A key has its place on the first level where no other key fell on the same bit.
+
+    A key is one or more 64-bit numbers, given as one array each. Levels take
+    them in turn, so keys that share one of them still part.
+    """
 
     levels: list[np.ndarray]
     before: list[np.ndarray]
 
     @classmethod
-    def build(cls, keys: np.ndarray) -> PerfectHash:
+    def build(cls, *keys: np.ndarray) -> PerfectHash:
         """`keys` must be distinct."""
         levels, before, placed = [], [], 0
-        while len(keys):
-            spots = (mixed(keys, len(levels)) % np.uint64(max(8, int(len(keys) * SLACK)))).astype(np.int64)
-            alone = np.bincount(spots, minlength=max(8, int(len(keys) * SLACK))) == 1
+        while left := len(keys[0]):
+            size = max(8, int(left * SLACK))
+            spots = (mixed(keys[len(levels) % len(keys)], len(levels)) % np.uint64(size)).astype(np.int64)
+            alone = np.bincount(spots, minlength=size) == 1
             levels.append(alone)
             before.append(placed + np.cumsum(alone) - alone)
             placed += int(alone.sum())
-            keys = keys[~alone[spots]]
+            keys = tuple(k[~alone[spots]] for k in keys)
         return cls(levels, before)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
+    def find(self, *keys: np.ndarray) -> np.ndarray:
         """Each key's number. A key that was not built in gets another's number or -1."""
-        found, left = np.full(len(keys), -1), np.arange(len(keys))
+        found, left = np.full(len(keys[0]), -1), np.arange(len(keys[0]))
         for level, (bits, before) in enumerate(zip(self.levels, self.before, strict=True)):
-            spots = (mixed(keys[left], level) % np.uint64(len(bits))).astype(np.int64)
+            spots = (mixed(keys[level % len(keys)][left], level) % np.uint64(len(bits))).astype(np.int64)
             here = bits[spots]
             found[left[here]] = before[spots[here]]
             left = left[~here]

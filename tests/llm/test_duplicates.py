@@ -18,6 +18,12 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text)
 
 
+def test_perfect_hash_parts_keys_that_share_a_hash():
+    keys, checks = np.repeat(np.arange(50, dtype=np.uint64), 2), np.arange(100, dtype=np.uint64)
+    found = PerfectHash.build(keys, checks)
+    assert sorted(found.find(keys, checks)) == list(range(100))
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64))
     found = PerfectHash.build(keys)
