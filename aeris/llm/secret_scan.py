@@ -2,8 +2,9 @@
 
 The automaton looks for all rules at once and names the stretches of text
 that hold a secret; the rules' regular expressions then give the exact spans
-there. No secret reaches across a stretch's ends, because the byte before
-each end cannot be part of one.
+there. No match reaches across a stretch's ends, because the byte before
+each end cannot be part of one. Private keys are found by their header, and
+the key itself is then followed through the text, over the stretch's end.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
@@ -23,19 +25,40 @@ from aeris.llm.automaton import Automaton, Part, one_of, word
 UPPER_DIGITS = string.ascii_uppercase + string.digits
 WORD_CHARS = string.ascii_letters + string.digits
 
+KEY_MARK = re.compile(rb"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----")
+KEY_LINES = re.compile(
+    rb"""(?:(?:\s|\\[nr])+(?:Proc-Type|DEK-Info):[^\r\n\\]*)*
+    (?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{40,}
+    |[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*[A-Za-z0-9+/=]+(?=[ \t]*(?:[\r\n]|\\[nr]|\Z)))*""",
+    re.VERBOSE,
+)
+"""What follows the header of a key that has no end mark: its attributes, then lines of base64. Line breaks may be written as escapes."""
+
+
+def key_end(raw: np.ndarray, at: int, stop: int) -> int:
+    """Where the private key ends whose header ends at `at`, in a text that ends at `stop`.
+
+    That is after its end mark or, if the next header or the text's end comes
+    first, after its last line of base64.
+    """
+    mark = KEY_MARK.search(raw, at, stop)
+    return mark.end() if mark and mark[1] == b"END" else KEY_LINES.match(raw, at, stop).end()
+
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: what the automaton looks for, and the expression that gives its spans.
 
     A match counts if the expression's last group, or else the whole match,
-    has at least `least` bytes.
+    has at least `least` bytes. `until` tells where a secret ends that goes on
+    after its match, from the bytes, the match's end and the text's end.
     """
 
     kind: str
     parts: tuple[Part, ...]
     expression: re.Pattern[bytes]
     least: int = 0
+    until: Callable[[np.ndarray, int, int], int] | None = None
 
 
 RULES = (
@@ -55,10 +78,10 @@ RULES = (
     ),
     Rule("access", (word("AKIA"), one_of(UPPER_DIGITS, 16, 16)), re.compile(rb"AKIA[A-Z0-9]+"), 20),
     Rule("hex", (one_of("0123456789abcdef", 24, 24),), re.compile(rb"[0-9a-f]+"), 24),
-    Rule("private_key", (word("-----BEGIN "), one_of(string.ascii_uppercase + " ", 0, None), word("PRIVATE KEY-----")), re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----")),
+    Rule("private_key", (word("-----BEGIN "), one_of(string.ascii_uppercase + " ", 0, None), word("PRIVATE KEY-----")), re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"), until=key_end),
     Rule("web_token", (word("eyJ"), one_of(WORD_CHARS + "_-", 8, None), word(".eyJ")), re.compile(rb"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+)?")),
 )
-"""Assigned credentials, cloud access keys, long hexadecimal keys, private key headers and signed web tokens."""
+"""Assigned credentials, cloud access keys, long hexadecimal keys, private keys and signed web tokens."""
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +91,7 @@ def automaton(rules: tuple[Rule, ...] = RULES) -> Automaton:
 
 
 def spans_in(stretch: bytes, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, int]]:
-    """(start, place of its rule, end) of every secret, in bytes: leftmost first, without overlap within a rule."""
+    """(start, place of its rule, end) of every match, in bytes: leftmost first, without overlap within a rule."""
     return [
         (m.start(), i, m.end())
         for i, rule in enumerate(rules)
@@ -89,7 +112,9 @@ def find_secrets(texts: pa.Array, machine: Automaton, rules: tuple[Rule, ...] =
         stretch = raw[low:high].tobytes()
         for start, i, end in sorted(spans_in(stretch, rules)):
             begin = chars + _characters(raw[at : low + start])
-            found[text].append((rules[i].kind, begin, begin + end - start))
+            if until := rules[i].until:
+                end = until(raw, low + end, int(offsets[text + 1])) - low
+            found[text].append((rules[i].kind, begin, begin + _characters(raw[low + start : low + end])))
         chars += _characters(raw[at:low])
         at = low
     return found
