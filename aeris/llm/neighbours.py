@@ -176,6 +176,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     small_batches(vectors.sparkSession)
     rows, queries = usable(vectors.select("id", "vector")), usable(queries.select("id", "vector"))
+    rows = rows.distinct()
     # of equal vectors no more than k + 1 ids can be in a result
     alike = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = rows.withColumn("n", alike).where(F.col("n") <= k + 1).groupBy("vector").agg(F.collect_set("id").alias("members")).checkpoint()

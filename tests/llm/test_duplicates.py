@@ -157,3 +157,11 @@ def test_nearest_with_copies_and_odd_vectors(spark):
     assert [r["id"] for r in found if r["query_id"] == 40] == list(range(20))
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     assert neighbours.nearest(table.where(F.col("id") < 3), table.where("id = 0")).count() == 2
+
+
+def test_nearest_counts_repeated_rows_once(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(30)] * 2 + [(50, [0.0, 1.0])] * 25 + [(i, [0.0, 1.0]) for i in range(51, 60)]
+    table = spark.createDataFrame(rows, "id long, vector array<float>")
+    found = neighbours.nearest(table, spark.createDataFrame([(100, [2.0, 1.0]), (101, [1.0, 2.0])], table.schema), 20).orderBy("query_id", "rank").collect()
+    assert [r["id"] for r in found if r["query_id"] == 100] == list(range(20))
+    assert [r["id"] for r in found if r["query_id"] == 101] == [*range(50, 60), *range(10)]
