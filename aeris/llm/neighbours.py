@@ -60,8 +60,8 @@ def beam_search(points: np.ndarray, near: np.ndarray, queries: np.ndarray, beam:
     scores = np.full((n, beam), -np.inf, np.float32)
     scores[:, 0] = queries @ points[0]
     done = np.zeros((n, beam), bool)
-    seen = np.zeros((n, len(points)), bool)
-    seen[:, 0] = True
+    seen = np.zeros((n, len(points) + 1), bool)
+    seen[:, [0, -1]] = True  # the last place is no node: empty places (-1) point there
     while len(rows):
         open_ = ~done[rows] & (nodes[rows] >= 0)
         rows = rows[open_.any(axis=1)]
@@ -70,8 +70,8 @@ def beam_search(points: np.ndarray, near: np.ndarray, queries: np.ndarray, beam:
         best = (~done[rows] & (nodes[rows] >= 0)).argmax(axis=1)  # scores are in falling order
         done[rows, best] = True
         next_ = near[nodes[rows, best]]
-        new = (next_ >= 0) & ~seen[rows[:, None], next_]
-        seen[rows[:, None], next_] |= next_ >= 0
+        new = ~seen[rows[:, None], next_]
+        seen[rows[:, None], next_] = True
         found = (points[next_] @ queries[rows][:, :, None])[:, :, 0]
         found[~new] = -np.inf
         all_scores = np.concatenate([scores[rows], found], axis=1)
@@ -144,7 +144,7 @@ def _link_back(points: np.ndarray, near: np.ndarray, of: np.ndarray) -> None:
 
 
 def search(graph: Graph, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the ids and exact inner products of the `k` best rows found, without its `own` id."""
+    """For each query the ids and exact inner products of the `k` best ids found, without its `own` id."""
     padded = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
     nodes, _ = beam_search(graph.points, graph.near, padded, max(SEARCH_BEAM, 2 * k))
     found = []
@@ -154,7 +154,8 @@ def search(graph: Graph, queries: np.ndarray, own: np.ndarray, k: int) -> list[t
         ids = np.concatenate([graph.members[i] for i in row])
         scores = np.repeat(scores, [len(graph.members[i]) for i in row])
         scores, ids = scores[ids != query_id], ids[ids != query_id]
-        best = np.lexsort((ids, -scores))[:k]
+        order = np.lexsort((ids, -scores))
+        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]  # each id once, where it scores best
         found.append((ids[best], scores[best]))
     return found
 

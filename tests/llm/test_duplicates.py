@@ -165,3 +165,11 @@ def test_nearest_counts_repeated_rows_once(spark):
     found = neighbours.nearest(table, spark.createDataFrame([(100, [2.0, 1.0]), (101, [1.0, 2.0])], table.schema), 20).orderBy("query_id", "rank").collect()
     assert [r["id"] for r in found if r["query_id"] == 100] == list(range(20))
     assert [r["id"] for r in found if r["query_id"] == 101] == [*range(50, 60), *range(10)]
+
+
+def test_one_shard_gives_every_query_distinct_neighbours():
+    vectors = np.random.default_rng(3).normal(size=(300, 16)).astype(np.float32)
+    for ids in (np.arange(300), np.arange(300) // 2):  # the second time each id has two vectors
+        graph = neighbours.build_graph(vectors, [np.array([i]) for i in ids])
+        found = neighbours.search(graph, vectors, ids, 20)
+        assert all(len(f) == len(set(f.tolist())) == 20 and i not in f for i, (f, _) in zip(ids, found, strict=True))
