@@ -26,7 +26,7 @@ from aeris.llm.shards import probe
 
 SHARD_NODES = 8_192
 DEGREE = 32
-BEAM = 48
+BEAM = 64
 SEARCH_BEAM = 96
 RELAXATION = 1.2
 """A neighbour is dropped if a kept one is closer to it than the node is, by this factor."""

@@ -173,3 +173,14 @@ def test_one_shard_gives_every_query_distinct_neighbours():
         graph = neighbours.build_graph(vectors, [np.array([i]) for i in ids])
         found = neighbours.search(graph, vectors, ids, 20)
         assert all(len(f) == len(set(f.tolist())) == 20 and i not in f for i, (f, _) in zip(ids, found, strict=True))
+
+
+def test_recall_in_a_full_shard():
+    random, n = np.random.default_rng(4), neighbours.SHARD_NODES
+    vectors = (random.normal(size=(100, 64))[random.integers(0, 100, n)] + random.normal(size=(n, 64))).astype(np.float32)
+    graph, asked = neighbours.build_graph(vectors, [np.array([i]) for i in range(n)]), np.arange(0, n, 20)
+    scores = vectors[asked].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(len(asked)), asked] = -np.inf
+    want = np.argsort(-scores, axis=1)[:, :20]
+    hits = [len({*w} & {*ids}) for w, (ids, _) in zip(want.tolist(), neighbours.search(graph, vectors[asked], asked, 20), strict=True)]
+    assert np.mean(hits) > 0.9 * 20
