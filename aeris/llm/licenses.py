@@ -79,8 +79,8 @@ def postfix(expression: str) -> list[str]:
             wants_name = False
         else:
             break
-    if wants_name and waiting and waiting[-1] in PRECEDENCE:
-        waiting.pop()  # an operator with nothing after it
+    while wants_name and waiting:
+        wants_name = waiting.pop() == "("  # brackets with nothing in them, and the operator before them
     return output + [t for t in reversed(waiting) if t != "("]
 
 
