@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aeris.llm.arrow import small_batches, with_row_key
 from aeris.llm.exact_dedup import exact_groups
 from aeris.llm.jobs import BYTE_VOCABULARY, PIECE_END, documents, vocabulary
-from aeris.llm.language import UNKNOWN, detect_language, fit_languages
+from aeris.llm.language import DIMENSIONS, UNKNOWN, detect_language, fit_languages
 from aeris.llm.packing import pack_documents
 from aeris.llm.secret_scan import mask_secrets
 from aeris.llm.simhash import near_groups
@@ -21,9 +21,12 @@ from aeris.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; those without any letter go."""
+    """Documents with a language; those without any letter go.
+
+    If no document is labelled, all with a letter count as one language.
+    """
     small_batches(spark)
-    detect = detect_language(fit_languages(docs))
+    detect = detect_language(fit_languages(docs) or {"any": [0.0] * DIMENSIONS})
     return docs.where(detect(F.col("text"))["lang_pred"] != UNKNOWN)
 
 
