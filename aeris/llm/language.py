@@ -29,7 +29,7 @@ SLICE_CHARS = 2_000_000
 RUNS_AT_ONCE = 8_192
 
 LABELLED_TEXTS = 8_000
-"""About so many labelled texts of each language are enough to fit its prototype."""
+"""About so many different labelled texts of each language are enough to fit its prototype."""
 
 UNKNOWN = "und"
 
@@ -104,16 +104,17 @@ def _places(names: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, per_language: int = LABELLED_TEXTS) -> dict[str, list[float]]:
     """Language prototypes from the columns `text` and `lang`; rows with a null in either are left out.
 
-    Each language is learned from about `per_language` of its texts, chosen by
-    a hash of the text. Profiles are summed on the executors; what comes back
+    Each language is learned from about `per_language` of its different texts,
+    chosen by a hash of the text; copies of a text count once. Profiles are summed on the executors; what comes back
     is one vector per language.
     """
     labelled = labelled.select("text", "lang").dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
