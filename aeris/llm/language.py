@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from aeris.llm.arrow import small_batches, text_function
 
-DIMENSIONS = 256
+DIMENSIONS = 2_048
 SEED = 7
 SPACE, LETTERS = 0, 255
 SLICE_CHARS = 2_000_000
 """Texts are profiled in slices of about so many characters in all; longer ones in several slices."""
 
-RUNS_AT_ONCE = 8_192
+RUNS_AT_ONCE = 2_048
 
 LABELLED_TEXTS = 8_000
 """About so many different labelled texts of each language are enough to fit its prototype."""
