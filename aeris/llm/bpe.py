@@ -34,6 +34,9 @@ PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 DOUBLE_SPACE = re.compile(r"\s\s")
 """Only before such a run does the pattern's look-ahead matter; without it, splitting is faster."""
 
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+"""Runs so long that the look-ahead is worked out here: the pattern's own would run out of stack."""
+
 KEPT_ENTRIES = 100_000
 """Words remembered with their ids; a full table is emptied, which bounds a worker's memory."""
 
@@ -170,9 +173,26 @@ class BytePairCodec:
                 del words[word]
         return found
 
-    def merge(self, text: str) -> list[int]:
-        """The ids of one text by merging all its words, for callers that need no speculation."""
-        return (self.exact if DOUBLE_SPACE.search(text) else self.exact_single).encode(text, allowed_special="all", disallowed_special=())
+    def merge(self, text: str, specials: bool = True) -> list[int]:
+        """The ids of one text by merging all its words, for callers that need no speculation.
+
+        Without `specials`, strings of special tokens are ordinary text.
+        """
+        if not specials or self.special is None or not any(s in text for s in self.specials):
+            return self._merge_plain(text)
+        parts = enumerate(self.special.split(text))  # every other part is a special token
+        return [i for n, part in parts for i in ([self.specials[part]] if n % 2 else self._merge_plain(part))]
+
+    def _merge_plain(self, text: str) -> list[int]:
+        if not DOUBLE_SPACE.search(text):
+            return self.exact_single.encode_ordinary(text)
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):  # each a word of its own, but for a last character that the next word may take
+            end = run.end() - (run.end() < len(text))
+            ids += self.exact.encode_ordinary(text[at : run.start()])
+            ids += self.exact_single.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.exact.encode_ordinary(text[at:])
 
     # -- decoding ---------------------------------------------------------
 

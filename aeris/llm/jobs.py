@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeris.llm.alignment import align_tokens
 from aeris.llm.arrow import small_batches
 from aeris.llm.bpe import round_trips
 from aeris.llm.exact_dedup import exact_groups
@@ -24,6 +25,7 @@ from aeris.llm.packing import pack_documents
 from aeris.llm.secret_scan import secret_spans
 from aeris.llm.simhash import near_groups
 from aeris.llm.token_counts import token_counts
+from aeris.llm.whitening import whiten
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -97,3 +99,14 @@ def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are at most 4 bits apart, directly or over others."""
     return near_groups(documents(spark, tables_dir)).select("doc_id", "fingerprint", "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the leading principal components, each with variance one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whiten(vectors, components).withColumnRenamed("id", "vec_id")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary lie on each document."""
+    return align_tokens(documents(spark, tables_dir), vocabulary(BYTE_VOCABULARY, vocabularies), vocabulary(PIECE_VOCABULARY, vocabularies))

@@ -1,9 +1,10 @@
 """Token counts of whole texts under a SentencePiece vocabulary, without keeping the tokens.
 
 Texts are encoded in groups of about equal bytes, and long texts in parts.
-Parts are cut at single spaces between visible characters, where no token
+Parts are cut at single spaces before a letter or digit, where no token
 reaches across; each part gets back the space it lost as the word-start mark
-that the encoder puts before every text.
+that the encoder puts before every text. A literal U+2581 in the text is the
+encoder's own sign for a space, so it counts as one.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from sentencepiece import SentencePieceProcessor
 
 from aeris.llm.arrow import text_function
 
-GROUP_CHARS = 1_000_000
+GROUP_BYTES = 1_000_000
 PART_CHARS = 65_536
-SPACE = re.compile(r"(?<=\S) (?=\S)")
+SPACE = re.compile(r"(?<=[^\s▁]) (?=\w)")
 
 
 @lru_cache(maxsize=2)
@@ -47,13 +48,14 @@ def count_tokens(texts: list[str], model: bytes) -> list[int]:
     pieces = [parts(t) if divisible else [t] for t in texts]
     counts: list[int] = []
     group: list[str] = []
-    chars = 0
+    filled = 0
     for part in (p for ps in pieces for p in ps):
-        if chars + len(part) > GROUP_CHARS and group:
+        size = len(part.encode())
+        if filled + size > GROUP_BYTES and group:
             counts += map(len, processor.encode(group, num_threads=1))
-            group, chars = [], 0
+            group, filled = [], 0
         group.append(part)
-        chars += len(part)
+        filled += size
     counts += map(len, processor.encode(group, num_threads=1))
     each = iter(counts)
     return [sum(next(each) for _ in ps) for ps in pieces]
