@@ -24,6 +24,7 @@ from aeris.llm.neighbours import nearest
 from aeris.llm.packing import pack_documents
 from aeris.llm.secret_scan import secret_spans
 from aeris.llm.simhash import near_groups
+from aeris.llm.substring_dedup import drop_repeated_passages
 from aeris.llm.token_counts import token_counts
 from aeris.llm.whitening import whiten
 
@@ -107,6 +108,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     return whiten(vectors, components).withColumnRenamed("id", "vec_id")
 
 
+def unique_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold: how many words went, and a digest of what stays."""
+    kept = drop_repeated_passages(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def aligned_documents(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
     """How the tokens of the byte-level and the SentencePiece vocabulary lie on each document."""
     return align_tokens(documents(spark, tables_dir), vocabulary(BYTE_VOCABULARY, vocabularies), vocabulary(PIECE_VOCABULARY, vocabularies))
