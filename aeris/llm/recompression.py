@@ -41,11 +41,11 @@ def name_pairs(names: np.ndarray, joins: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def anchors(names: np.ndarray, width: int) -> np.ndarray:
-    """For each window of `width` words the name of a symbol inside it, which depends on nothing but the window's words.
+    """For each window of `width` words a name of symbols inside it, which depends on nothing but the window's words.
 
-    It is the first symbol of the highest round that has one which the words
-    outside can't change. `left` and `right` bound these symbols for windows
-    that start or end at each word.
+    It names the first two symbols of the highest round that has two which the
+    words outside can't change, or else the first word. `left` and `right`
+    bound these symbols for windows that start or end at each word.
     """
     count = max(0, len(names) - width + 1)
     found = names[:count].copy()
@@ -61,7 +61,8 @@ def anchors(names: np.ndarray, width: int) -> np.ndarray:
             # a first symbol that joins to the left, or a last one that may be joined, can have a partner outside
             left, right = into[left + joins[left]], into[right - 1] + joins[right - 1]
         inside = left < right
-        found[inside] = names[left[inside]]
+        two = left + 1 < right
+        found[two] = mix(names[left[two]], names[left[two] + 1])
         right = np.maximum(right, 1)
         left = np.where(inside, left, np.maximum(left, right))  # an empty range stays empty
     return found

@@ -17,29 +17,54 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeris.llm.arrow import small_batches, with_row_key
-from aeris.llm.recompression import ODD, anchors
+from aeris.llm.arrow import small_batches, utf8_buffer, with_row_key
+from aeris.llm.recompression import ODD, anchors, mix
 
 SHARD_BYTES = 25_000_000
 """Text behind one shard; a task holds the entries of one shard at a time."""
 
-ENTRIES_AT_ONCE = 500_000
+ENTRIES_AT_ONCE, ENTRIES_PER_PIECE = 500_000, 2_000
 KEY, CHECK, DOC, ROW, PLACE = range(5)
 """The rows of an array of entries: what is compared, who has it, and where."""
 
+BYTES_AT_ONCE = 50_000
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+INVERSE = np.uint64(pow(int(ODD[0]), -1, 1 << 64))
+POWERS = tuple(np.full(BYTES_AT_ONCE + 1, k, np.uint64).cumprod() for k in (ODD[0], INVERSE))
+BYTE_NUMBERS = np.random.default_rng(0).integers(0, 1 << 64, (2, 256), np.uint64)
+
 NO_ID = np.iinfo(np.int64).max
 UPPER = np.int64(-1) << 32
+CHECK_BITS = np.uint64(0xFFFFFF0000000000)
+"""Bits of a window's second hash that are sent; the whole first one and the choice of shard tell windows apart too."""
+
 
+def word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of every word of all texts, and how many words each text has.
 
-def word_names(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of every word of all texts, and how many words each text has."""
-    words = [(t or "").encode().split() for t in texts]
-    names = np.frombuffer(b"".join(xxhash.xxh3_128_digest(w) for ws in words for w in ws), "<u8").reshape(-1, 2)
-    return names, np.array([len(w) for w in words], np.int64)
+    A hash adds up a random number for each byte times a power for its place;
+    running sums over all bytes give the sums of all words at once.
+    """
+    raw, offsets = utf8_buffer(texts.fill_null(""))
+    dark = np.concatenate([[False], ~WHITE[raw], [False]])
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[offsets] = True  # words end where texts do
+    starts, stops = np.flatnonzero(dark[1:] & (edge | ~dark[:-1])), np.flatnonzero(dark[:-1] & (edge | ~dark[1:]))
+    names = np.empty((2, len(starts)), np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(stops, starts[at] + BYTES_AT_ONCE)))
+        part, first, last = raw[starts[at] : stops[to - 1]], starts[at:to] - starts[at], stops[at:to] - starts[at]
+        powers, inverse = POWERS if len(part) <= BYTES_AT_ONCE else (np.full(len(part) + 1, k[0], np.uint64).cumprod() for k in POWERS)
+        for name, numbers in zip(names, BYTE_NUMBERS, strict=True):
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(numbers[part] * powers[: len(part)])])
+            name[at:to] = mix((sums[last] - sums[first]) * inverse[first], np.uint64(1))
+        at = to
+    return names, np.diff(np.searchsorted(starts, offsets))
 
 
 def window_names(names: np.ndarray, width: int) -> np.ndarray:
@@ -50,17 +75,22 @@ def window_names(names: np.ndarray, width: int) -> np.ndarray:
     return found
 
 
-def pack(entries: np.ndarray) -> bytes:
-    """Entries, in order of their rows, with equal bytes side by side, so that they compress well."""
-    gaps = entries.copy()
-    gaps[DOC:, 1:] -= entries[DOC:, :-1]
-    return gaps.view(np.uint8).reshape(5, -1, 8).transpose(0, 2, 1).tobytes()
+def pack(entries: np.ndarray, gaps: int) -> Iterator[bytes]:
+    """Entries in pieces, with equal bytes side by side, so that they compress well. Rows from `gaps` on hold their steps."""
+    for at in range(0, entries.shape[1], ENTRIES_PER_PIECE):
+        piece = entries[:, at : at + ENTRIES_PER_PIECE].copy()
+        piece[gaps:, 1:] -= piece[gaps:, :-1].copy()
+        yield piece.view(np.uint8).reshape(len(piece), -1, 8).transpose(0, 2, 1).tobytes()
 
 
-def unpack(content: bytes) -> np.ndarray:
-    gaps = np.frombuffer(content, np.uint8).reshape(5, 8, -1).transpose(0, 2, 1).copy(order="C").view(np.int64)[:, :, 0]
-    gaps[DOC:] = gaps[DOC:].cumsum(axis=1)
-    return gaps
+def unpack(pieces: list[bytes], size: int, gaps: int) -> np.ndarray:
+    """The entries, of `size` numbers each, that `pack` made the pieces of."""
+    found = [np.zeros((size, 0), np.int64)]
+    for piece in pieces:
+        entries = np.frombuffer(piece, np.uint8).reshape(size, 8, -1).transpose(0, 2, 1).copy(order="C").view(np.int64)[:, :, 0]
+        entries[gaps:] = entries[gaps:].cumsum(axis=1)
+        found.append(entries)
+    return np.concatenate(found, axis=1)
 
 
 def settle(entries: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,72 +109,82 @@ def settle(entries: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray,
     return entries, entries[DOC] > least[group] if smaller else (least < most)[group], new
 
 
-def by_row(entries: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each row of the given entries with its packed places."""
-    entries = entries[:, np.argsort(entries[ROW], kind="stable")]
-    rows, first = np.unique(entries[ROW], return_index=True)
-    for row, places in zip(rows.tolist(), np.split(entries[PLACE].astype(np.int32), first[1:]), strict=False):
-        yield row, places.tobytes()
+def grouped(rows: DataFrame, key: str, work: Callable[[int, list[bytes]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What `work` makes of each `key` of `rows` and all its pieces of `content`, one key at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
+        for batch in batches:
+            for at, content in zip(batch[key].to_pylist(), batch["content"].to_pylist(), strict=True):
+                if at != last and held:
+                    yield from work(last, held)
+                    held = []
+                last = at
+                held.append(content)
+        if held:
+            yield from work(last, held)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def dealt_pieces(entries: np.ndarray, to: np.ndarray, order: list[int], gaps: int, name: str) -> pa.RecordBatch:
+    """Packed entries for each number of `to`, sorted by the given rows, the last first."""
+    place = np.lexsort([*entries[order], to])
+    known, first = np.unique(to[place], return_index=True)
+    parts = [(k, piece) for k, part in zip(known.tolist(), np.split(entries[:, place], first[1:], axis=1), strict=False) for piece in pack(part, gaps)]
+    columns = zip(*parts, strict=True) if parts else [[], []]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary()), strict=True)], names=[name, "content"])
 
 
 def shared_places(entries: Callable[[pa.RecordBatch], np.ndarray], rows: DataFrame, shards: int, smaller: bool) -> DataFrame:
     """For each `row` the packed `places` of the entries that another document shares.
 
-    `entries` finds the entries in a batch of `rows`. A place below 0 needs no answer.
+    `entries` finds the entries in a batch of `rows`. A place below 0 needs no
+    answer. Answers travel packed too, to as many `buckets` of rows as there
+    are shards; those that a task can give itself have a negative shard.
     """
-    schema = "shard int, entries binary, row long, places binary"
 
-    def table(sent: list[tuple[int, bytes]], told: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        rows = [(s, e, None, None) for s, e in sent] + [(row % shards, None, row, p) for row, p in told]
-        kinds = (pa.int32(), pa.binary(), pa.int64(), pa.binary())
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["shard", "entries", "row", "places"])
+    def answers(found: np.ndarray) -> pa.RecordBatch:
+        return dealt_pieces(found[[ROW, PLACE]], found[ROW] % shards, [1, 0], 0, "bucket")
 
-    def settled_here(found: list[np.ndarray]) -> pa.RecordBatch:
+    def settled_here(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         all_, shared, new = settle(np.concatenate(found, axis=1), smaller)
-        sent = all_[:, ~shared | (new & (not smaller))]
-        if not smaller:
-            sent[PLACE, shared[~shared | new]] = -1
+        told = answers(all_[:, shared])
+        yield pa.RecordBatch.from_arrays([pc.subtract(-1, told["bucket"]), told["content"]], names=["shard", "content"])
+        asks = ~shared if smaller else ~shared | new
+        sent, known = all_[:, asks], shared[asks]
+        sent[PLACE, known] = -1
         shard = (sent[KEY].view(np.uint64) % np.uint64(shards)).astype(np.int64)
-        sent[KEY] &= UPPER if not smaller else -1  # to find shared symbols, half the name is enough
-        order = np.lexsort((sent[PLACE], sent[ROW], shard))
-        sent, (known, first) = sent[:, order], np.unique(shard[order], return_index=True)
-        parts = [pack(np.ascontiguousarray(p)) for p in np.split(sent, first[1:], axis=1)]
-        return table(list(zip(known.tolist(), parts, strict=False)), list(by_row(all_[:, shared])))
+        if not smaller:
+            sent[KEY] &= UPPER  # a rare mix-up here only makes more windows take part
+        yield dealt_pieces(sent, shard, [PLACE, ROW], DOC, "shard")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             held.append(entries(batch))
             if sum(e.shape[1] for e in held) > ENTRIES_AT_ONCE:
-                yield settled_here(held)
+                yield from settled_here(held)
                 held = []
         if held:
-            yield settled_here(held)
+            yield from settled_here(held)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held = None, []
+    def answer(shard: int, pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+        if shard < 0:
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - shard] * len(pieces), pa.int64()), pa.array(pieces)], names=["bucket", "content"])
+        else:
+            all_, shared, _ = settle(unpack(pieces, 5, DOC), smaller)
+            yield answers(all_[:, shared & (all_[PLACE] >= 0)])
 
-        def answers() -> pa.RecordBatch:
-            all_, shared, _ = settle(np.concatenate(held, axis=1), smaller)
-            return table([], list(by_row(all_[:, shared & (all_[PLACE] >= 0)]))).select(["row", "places"])
-
-        for batch in batches:
-            told = batch.filter(batch["places"].is_valid())
-            if len(told):
-                yield told.select(["row", "places"])
-            for at, content in zip(batch["shard"].to_pylist(), batch["entries"].to_pylist(), strict=True):
-                if content is not None:
-                    if at != shard and held:
-                        yield answers()
-                        held = []
-                    shard = at
-                    held.append(unpack(content))
-        if held:
-            yield answers()
+    def by_row(_: int, pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+        found = unpack(pieces, 2, 0)
+        found = found[:, np.argsort(found[0], kind="stable")]
+        rows, first = np.unique(found[0], return_index=True)
+        places = [part.tobytes() for part in np.split(found[1].astype(np.int32), first[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(places[: len(rows)], pa.binary())], names=["row", "places"])
 
-    sent = rows.mapInArrow(send, schema).repartition("shard").sortWithinPartitions("shard")
-    return sent.mapInArrow(answer, "row long, places binary").groupBy("row").agg(F.collect_list("places").alias("places"))
+    told = grouped(rows.mapInArrow(send, "shard long, content binary"), "shard", answer, "bucket long, content binary")
+    return grouped(told, "bucket", by_row, "row long, places binary")
 
 
 def entries_of(batch: pa.RecordBatch, counts: np.ndarray, at: np.ndarray, key: np.ndarray, check: np.ndarray) -> np.ndarray:
@@ -164,17 +204,17 @@ def whole(counts: np.ndarray, width: int) -> np.ndarray:
 def places_of(batch: pa.RecordBatch, counts: np.ndarray) -> np.ndarray:
     """The `places` of a batch, counted over the words of all its texts."""
     starts = np.cumsum(counts) - counts
-    found = [np.frombuffer(b"".join(p), np.int32) + start for p, start in zip(batch["places"].to_pylist(), starts, strict=True) if p]
+    found = [np.frombuffer(p, np.int32) + start for p, start in zip(batch["places"].to_pylist(), starts, strict=True) if p]
     return np.concatenate([np.zeros(0, np.int64), *found])
 
 
 def covered(names: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """Which words of one text lie in a window that is equal to one of those at `places`."""
-    first, second = (window_names(names[:, i], width) for i in range(2))
+    first, second = (window_names(names[i], width) for i in range(2))
     order = places[np.argsort(first[places])]
     at = order[np.minimum(np.searchsorted(first[order], first), len(order) - 1)]
     gone = np.flatnonzero((first == first[at]) & (second == second[at]))
-    edges = np.zeros(len(names) + 1, np.int64)
+    edges = np.zeros(names.shape[1] + 1, np.int64)
     edges[gone] += 1
     edges[gone + width] -= 1
     return np.cumsum(edges[:-1]) > 0
@@ -194,8 +234,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """
 
     def symbols(batch: pa.RecordBatch) -> np.ndarray:
-        names, counts = word_names(batch["text"].to_pylist())
-        found = anchors(names[:, 0].copy(), width)
+        names, counts = word_names(batch["text"])
+        found = anchors(names[0], width)
         first = whole(counts, width)
         first[1:] &= (found[1:] != found[:-1]) | ~first[:-1]  # neighbours mostly have the same
         at = np.flatnonzero(first)
@@ -203,11 +243,11 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
 
     def windows(batch: pa.RecordBatch) -> np.ndarray:
         batch = batch.filter(batch["places"].is_valid())
-        names, counts = word_names(batch["text"].to_pylist())
-        found = anchors(names[:, 0].copy(), width)
+        names, counts = word_names(batch["text"])
+        found = anchors(names[0], width)
         at = np.flatnonzero(whole(counts, width) & np.isin(found, found[places_of(batch, counts)]))
-        first, second = (window_names(names[:, i], width)[at] for i in range(2))
-        return entries_of(batch, counts, at, first, second & np.uint64(0xFFFFFFFF00000000))
+        first, second = (window_names(names[i], width)[at] for i in range(2))
+        return entries_of(batch, counts, at, first, second & CHECK_BITS)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +255,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
             for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
                 words = (text or "").encode().split()
                 if places:
-                    gone = covered(word_names([text])[0], np.frombuffer(b"".join(places), np.int32), width)
+                    gone = covered(word_names(pa.array([text]))[0], np.frombuffer(places, np.int32), width)
                     found.append((len(words), int(gone.sum()), b" ".join(compress(words, (~gone).tolist()))))
                 else:
                     found.append((len(words), 0, b" ".join(words)))

@@ -1,11 +1,12 @@
 """Repeated passages against a brute-force search over all windows, and the parser they rest on."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeris.llm import substring_dedup
 from aeris.llm.recompression import anchors
-from aeris.llm.substring_dedup import drop_repeated_passages, pack, unpack
+from aeris.llm.substring_dedup import drop_repeated_passages, pack, unpack, word_names
 
 
 @pytest.mark.parametrize("vocabulary", [1, 2, 3, 50])
@@ -21,9 +22,19 @@ def test_equal_windows_have_equal_symbols_wherever_they_stand(vocabulary, width)
             assert seen.setdefault(tuple(words[i : i + width].tolist()), symbol) == symbol
 
 
-def test_packed_entries_round_trip():
-    entries = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (5, 100))
-    assert (unpack(pack(entries)) == entries).all() and unpack(pack(entries[:, :0].copy())).shape == (5, 0)
+@pytest.mark.parametrize("count", [0, 1, 100, 5000])
+def test_packed_entries_round_trip(count):
+    entries = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (5, count))
+    assert (unpack(list(pack(entries, 2)), 5, 2) == entries).all()
+
+
+def test_word_names_tell_words_apart_in_any_batch():
+    texts = pa.array([None, "", " a\tb\n a ", "b", "ab" * 60_000 + " b a", "é\x85a b\x0bab"])
+    names, counts = word_names(texts)
+    words = [w for t in texts.to_pylist() for w in (t or "").encode().split()]
+    assert counts.tolist() == [0, 0, 3, 1, 3, 3]
+    for name in names.tolist():
+        assert len(set(zip(words, name, strict=True))) == len(set(words)) == len(set(name))
 
 
 def expected(rows, width):
