@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aeris.llm.arrow import small_batches, with_row_key
@@ -26,7 +26,9 @@ from aeris.llm.shards import probe
 WHITE = " \t\n\v\f\r"
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 SHARD_KEYS = 250_000
-PROBES_PER_COPY = 2_000_000
+LEAST_PROBES = 10_000
+"""A shard is copied so often that each copy gets about as many lines as it has keys, or this many if it has fewer."""
+
 LINE = np.dtype([("key", "<u8"), ("check", "<u8"), ("line", "<i8")])
 
 
@@ -41,8 +43,11 @@ def line_hashes(text: str, least_chars: int) -> np.ndarray:
     return np.array(found, LINE)
 
 
-def repeated_lines(rows: DataFrame, least_chars: int, least_docs: int) -> DataFrame:
-    """Line keys found in at least `least_docs` documents: `key`, `check`, `docs` and the largest `doc_id` as `keeper`."""
+def repeated_lines(rows: DataFrame, least_chars: int, least_docs: int) -> tuple[DataFrame, int]:
+    """Line keys found in at least `least_docs` documents, and how many lines all documents have.
+
+    The table has `key`, `check`, `docs` and the largest `doc_id` as `keeper`.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,10 +58,13 @@ def repeated_lines(rows: DataFrame, least_chars: int, least_docs: int) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(every["key"].view(np.int64)), pa.array(every["check"].view(np.int64)), ids], names=["key", "check", "doc_id"])
 
     found = rows.select("doc_id", "text").mapInArrow(hashed, "key long, check long, doc_id long")
-    return found.groupBy("key", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= least_docs)
+    every = Observation("lines")
+    found = found.groupBy("key", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
+    found = found.observe(every, F.sum("docs").alias("lines")).where((F.col("docs") >= least_docs) & F.col("keeper").isNotNull()).checkpoint()
+    return found, every.get["lines"] or 0
 
 
-def line_shards(repeated: DataFrame, count: int) -> DataFrame:
+def line_shards(repeated: DataFrame, count: int, lines: int) -> DataFrame:
     """The arrays of each shard of repeated lines, as `probe` reads them."""
 
     def build(group: pa.Table) -> pa.Table:
@@ -65,7 +73,7 @@ def line_shards(repeated: DataFrame, count: int) -> DataFrame:
         perfect = PerfectHash.build(keys, checks)
         order = np.argsort(perfect.find(keys, checks))
         content = pickle.dumps((perfect, checks[order], keepers[order], docs[order]))
-        copies = 1 + int(docs.sum()) // PROBES_PER_COPY
+        copies = 1 + lines // count // max(len(keys), LEAST_PROBES)
         return pa.table({"shard": group["shard"][:1], "copies": pa.array([copies], pa.int64()), "content": pa.array([content], pa.binary())})
 
     sharded = repeated.withColumn("shard", F.pmod("key", F.lit(count)).cast("int"))
@@ -114,7 +122,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, least_docs: int
     `doc_id`. Returns `doc_id`, `n_lines` before, `n_dropped` and `text`. A
     null text counts as empty, which is one line. Rows that share a `doc_id`
     count as several documents, and all of them keep what it keeps. A row
-    without `doc_id` keeps a repeated line only if no row has one.
+    without `doc_id` keeps a repeated line only if no row has one. Other
+    columns are ignored; an empty table gives no rows.
     """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +140,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, least_docs: int
 
     small_batches(docs.sparkSession)
     rows = with_row_key(docs, "row").select("row", "doc_id", "text")
-    repeated = repeated_lines(rows, least_chars, least_docs).where("keeper is not null").checkpoint()
+    repeated, lines = repeated_lines(rows, least_chars, least_docs)
     count = -(-repeated.count() // SHARD_KEYS)
     if count:
-        found = probe(line_shards(repeated, count), line_probes(rows, least_chars, count), lines_to_drop, "row long, places binary")
+        found = probe(line_shards(repeated, count, lines), line_probes(rows, least_chars, count), lines_to_drop, "row long, places binary")
         rows = rows.join(found.groupBy("row").agg(F.collect_list("places").alias("places")), "row", "left")
     else:
         rows = rows.withColumn("places", F.lit(None).cast("array<binary>"))

@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from aeris.llm import exact_dedup, neighbours, simhash
+from aeris.llm import exact_dedup, line_dedup, neighbours, simhash
 from aeris.llm.components import components
 from aeris.llm.line_dedup import drop_repeated_lines
 from aeris.llm.perfect_hash import PerfectHash
@@ -184,3 +184,13 @@ def test_recall_in_a_full_shard():
     want = np.argsort(-scores, axis=1)[:, :20]
     hits = [len({*w} & {*ids}) for w, (ids, _) in zip(want.tolist(), neighbours.search(graph, vectors[asked], asked, 20), strict=True)]
     assert np.mean(hits) > 0.9 * 20
+
+
+def test_one_repeated_line_spreads_its_probes(make_docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LEAST_PROBES", 50)
+    own = [f"a line of its own that only document {i} has\n" * 2 + f"and another one of document {i}" for i in range(200)]
+    docs = make_docs([f"one line that all documents share\n{text}" for text in own])
+    repeated, lines = line_dedup.repeated_lines(docs, 20, 3)
+    shard = line_dedup.line_shards(repeated, 1, lines).first()
+    assert repeated.count() == 1 and lines == 600 and shard["copies"] == 13
+    assert {r["n_dropped"] for r in drop_repeated_lines(docs).collect()} == {0, 1}
