@@ -41,12 +41,13 @@ def latest_write(df: DataFrame, keys: Sequence[str], order: Sequence[Column], co
     return out.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in columns])
 
 
-def hourly_upsert(log: DataFrame) -> DataFrame:
+def hourly_upsert(log: DataFrame, tie_break: str | None = None) -> DataFrame:
     """Current hourly table: latest ``ingested_at`` per location, hour and source.
 
     A NULL ``ingested_at`` counts earliest. The winner supplies every column,
     so a later NULL measure replaces an earlier value. Writes of a key with equal
-    ``ingested_at`` are copies of each other. The result is
+    ``ingested_at`` are copies of each other, or the one with the greatest
+    ``tie_break``, a column left out of the result, wins. The result is
     partitioned by (location, hour), the key the hourly-risk join uses.
     Writes of one key come from different polls and so rarely share an input
     split; a map-side partial aggregate would save little, while clustering
@@ -54,8 +55,10 @@ def hourly_upsert(log: DataFrame) -> DataFrame:
     """
     # one aggregate per column, so that readers of a few columns scan only those
     when = F.coalesce(F.col("ingested_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-    newest = [F.max_by(c, when).alias(c) for c in log.columns if c not in HOURLY_KEY]
-    return log.repartition(*LOCATION_HOUR).groupBy(*HOURLY_KEY).agg(*newest).select(*log.columns)
+    order = F.struct(when, F.col(tie_break)) if tie_break else when
+    columns = [c for c in log.columns if c != tie_break]
+    newest = [F.max_by(c, order).alias(c) for c in columns if c not in HOURLY_KEY]
+    return log.repartition(*LOCATION_HOUR).groupBy(*HOURLY_KEY).agg(*newest).select(*columns)
 
 
 def alerts_upsert(log: DataFrame, cities: DataFrame, position: Column | None = None, keep_position: bool = False) -> DataFrame:

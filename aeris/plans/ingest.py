@@ -71,10 +71,20 @@ def append_request_log(wh: Warehouse, rows: DataFrame, previous: Warehouse | Non
     return wh.append(fresh.select(*schemas.API_REQUESTS.fieldNames()), REQUEST_LOG)
 
 
+def with_landed(log: DataFrame, flat: DataFrame, table_schema) -> DataFrame:
+    """Rows of the write log and newly flattened ones, with ``_rank``, which breaks ties on ``ingested_at``.
+
+    The log's row stays; of two landed ones, the later request, then the later entry of its time array wins.
+    """
+    names = table_schema.fieldNames()
+    old = F.struct(F.lit(2**63 - 1).cast("bigint").alias("request_id"), F.lit(0).alias("position"))
+    return log.select(*names, old.alias("_rank")).unionByName(
+        flat.select(*names, F.struct("request_id", "position").alias("_rank")))
+
+
 def merge_hourly(log: DataFrame, flat: DataFrame, table_schema) -> DataFrame:
     """Current hourly table from the write log and newly flattened rows."""
-    names = table_schema.fieldNames()
-    return upsert.hourly_upsert(log.select(*names).unionByName(flat.select(*names)))
+    return upsert.hourly_upsert(with_landed(log, flat, table_schema), "_rank")
 
 
 def merge_alerts(log: DataFrame, flat: DataFrame, cities: DataFrame) -> DataFrame:

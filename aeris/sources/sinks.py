@@ -3,15 +3,20 @@
 A ``Warehouse`` is a folder of Parquet tables. Marts are replaced whole
 (``overwrite``); logs are appended. Jobs write a table and read the written
 files back, which cuts the lineage and lets several readers share one copy.
+Large hourly tables can be stored by date, so that a run replaces only the
+dates that it changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeris.session import run_folder
+from aeris.session import materialize, run_folder
+
+DATE = "stored_date"
+"""The column that tables stored by date are partitioned on; not part of the table."""
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,3 +66,29 @@ class Warehouse:
         if path_exists(self.spark, self.path(name)):
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
+
+    # ------------------------------------------------------------------ tables stored by date
+    def replace_dates(self, df: DataFrame, name: str, dates: list | None = None, by: Column | None = None) -> None:
+        """Replace all rows of the given ``dates`` (None: the whole table) by those of ``df``, which has no others.
+
+        A date left without rows keeps one empty row, which ``read_dates``
+        leaves out: only partitions that get rows are replaced. ``df`` may
+        read the dates that it replaces, as files are exchanged at the end.
+        """
+        rows = df.withColumn(DATE, F.to_date("observation_time") if by is None else by)
+        if dates is not None:
+            rows = materialize(rows)
+            kept = {r[0] for r in rows.select(DATE).distinct().collect()}
+            if empty := [(d,) for d in dates if d not in kept]:
+                rows = rows.unionByName(self.spark.createDataFrame(empty, f"{DATE} date"), allowMissingColumns=True)
+        order = [c for c in ("city_id", "observation_time") if c in df.columns]
+        (rows.hint("rebalance", DATE).sortWithinPartitions(DATE, *order).write.partitionBy(DATE).mode("overwrite")
+         .option("partitionOverwriteMode", "static" if dates is None else "dynamic").parquet(self.path(name)))
+
+    def read_dates(self, name: str, dates: list | None = None, keep_date: bool = False) -> DataFrame:
+        """A table stored by date, or only some of its ``dates``; with ``keep_date`` their column too."""
+        rows = self.spark.read.parquet(self.path(name))
+        rows = rows.where(F.coalesce(*[F.col(c).cast("string") for c in rows.columns if c in ("city_id", "table_name")]).isNotNull())
+        if dates is not None:
+            rows = rows.where(F.col(DATE).isin(dates))
+        return rows if keep_date or "observation_time" not in rows.columns else rows.drop(DATE)
