@@ -52,7 +52,7 @@ def test_repeated_lines_stay_in_one_document(make_docs, texts, monkeypatch):
     assert sum(r[2] for r in want) > 3
     assert sorted(map(tuple, drop_repeated_lines(make_docs(rows)).collect())) == want
     monkeypatch.setattr("aeris.llm.line_dedup.SHARD_KEYS", 2)  # many shards, each copied
-    monkeypatch.setattr("aeris.llm.line_dedup.PROBES_PER_COPY", 3)
+    monkeypatch.setattr("aeris.llm.line_dedup.LEAST_PROBES", 3)
     assert sorted(map(tuple, drop_repeated_lines(make_docs(rows)).collect())) == want
     assert drop_repeated_lines(make_docs([])).count() == 0
 
