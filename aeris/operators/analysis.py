@@ -7,6 +7,8 @@ partition, not one task holding its history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -297,6 +299,91 @@ def stale_forecast_hours(air_quality: DataFrame, as_of) -> DataFrame:
     ).withColumn("stale_share", F.col("stale_hours").cast("double") / F.col("past_hours").cast("double"))
 
 
+def alerts_in_force(alerts: DataFrame, log: DataFrame, cities: DataFrame, as_of, model: AlertModel = ALERTS) -> DataFrame:
+    """Actual alerts of known locations with the time they hold: from ``_start`` up to ``_end``, whose last moment is ``_last``."""
+    actual = alerts.filter(F.col("status").isNull() | (F.col("status") == model.active_status))
+    first = log.groupBy("alert_id").agg(F.min("ingested_at").alias("_first"))
+    known = actual.join(cities.select("city_id"), "city_id", "left_semi").join(first, "alert_id", "left")
+    return known.withColumns({
+        "_start": F.coalesce("effective_at", "_first"), "_end": F.least("expires_at", wall_clock(as_of)),
+    }).filter("_start < _end").withColumn("_last", F.expr("_end - INTERVAL '0.000001' SECOND"))
+
+
+def alert_conditions(held: DataFrame, risk: DataFrame) -> DataFrame:
+    """For each alert of ``alerts_in_force`` the air quality and risk at its location while it held.
+
+    Alerts and readings meet on location and day, then exact times decide; a
+    long alert at a location with many readings is thus spread over its days.
+    """
+    days = held.select("alert_id", "city_id", "_start", "_end", F.explode(F.sequence(F.to_date("_start"), F.to_date("_last"))).alias("_day"))
+    hours = risk.groupBy("city_id", "observation_time").agg(
+        F.max("us_aqi").alias("aqi"), F.max("environmental_risk_score").alias("score"), F.max(F.col("risk_label") == "Severe").alias("severe"),
+    ).withColumn("_day", F.to_date("observation_time"))
+    met = days.join(hours, ["city_id", "_day"]).where("observation_time >= _start AND observation_time < _end")
+    found = met.groupBy("alert_id").agg(
+        F.count(F.lit(1)).alias("hours_observed"), F.count_if("severe").alias("severe_hours"), F.max("aqi").alias("peak_aqi"), F.max("score").alias("peak_risk_score"))
+    return held.join(found, "alert_id", "left").select(
+        "alert_id", "city_id", "event", F.col("_start").alias("starts_at"), F.col("_end").alias("ends_at"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hours_observed", "severe_hours")], "peak_aqi", "peak_risk_score")
+
+
+def unhealthy_episodes(risk: DataFrame, healthy_upto: int = 150) -> DataFrame:
+    """Unbroken runs of readings above ``healthy_upto`` per location; only a healthy reading ends one, a gap doesn't.
+
+    Two unhealthy readings belong to one episode if equally many healthy ones
+    lie before them. These are counted within each day and then over a
+    location's days, so no task gets a whole location's readings.
+    """
+    day = F.to_date("observation_time").alias("_day")
+    hours = risk.where("us_aqi IS NOT NULL").groupBy("city_id", "observation_time").agg(F.max("us_aqi").alias("aqi")).select("*", day)
+    healthy = (F.col("aqi") <= healthy_upto).cast("bigint")
+    counted = hours.withColumn("_here", F.sum(healthy).over(Window.partitionBy("city_id", "_day").orderBy("observation_time")))
+    location = Window.partitionBy("city_id")
+    days = counted.groupBy("city_id", "_day").agg(F.max("_here").alias("_n"), F.max("observation_time").alias("_last")).select(
+        "city_id", "_day", F.max("_last").over(location).alias("_last"),
+        F.coalesce(F.sum("_n").over(location.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    episode = counted.where(F.col("aqi") > healthy_upto).join(days, ["city_id", "_day"]).groupBy("city_id", (F.col("_before") + F.col("_here")).alias("_episode"))
+    return episode.agg(
+        F.min("observation_time").alias("started_at"), F.max("observation_time").alias("ended_at"), F.count(F.lit(1)).alias("readings"),
+        F.max("aqi").alias("peak_aqi"), F.min(F.struct(-F.col("aqi"), "observation_time"))["observation_time"].alias("peak_at"),
+        (F.max("observation_time") == F.max("_last")).alias("is_open"),
+    ).drop("_episode")
+
+
+def aqi_weather_correlation(risk: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per location and weather measure the number of hours with both values and the correlation of AQI with it.
+
+    The correlation comes from co-moments that partial aggregates merge. It is
+    null if there are fewer than two pairs or one side never varies.
+    """
+    def pairs(measure):
+        x, y = (F.when(F.col("us_aqi").isNotNull() & F.col(measure).isNotNull(), F.col(c)) for c in ("us_aqi", measure))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        a, b = x.cast("double"), y.cast("double")
+        found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))))
+        return F.struct(F.lit(measure).alias("measure"), F.count(x).alias("pairs"), F.when(varies, found).alias("correlation"))
+
+    found = risk.groupBy("city_id").agg(*[pairs(m).alias(m) for m in measures])
+    return found.select("city_id", F.inline(F.array(*measures))).where("pairs > 0")
+
+
+def feed_forecast_accuracy(log: DataFrame) -> DataFrame:
+    """Error of the AQI values written before their hour against the value that stands now, by whole hours ahead.
+
+    Writes of one location-hour share a partition; copies are dropped there.
+    """
+    key = Window.partitionBy("city_id", "observation_time", "source")
+    when = F.coalesce("ingested_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+    writes = log.select("city_id", "observation_time", "source", when.alias("_at"), "us_aqi").repartition("city_id", "observation_time").distinct()
+    judged = writes.withColumns({"_actual": F.max_by("us_aqi", "_at").over(key), "_last": F.max("_at").over(key)})
+    early = judged.where("_at < _last AND _at < observation_time AND us_aqi IS NOT NULL AND _actual IS NOT NULL AND _at > '0001-01-01'")
+    error = F.col("us_aqi") - F.col("_actual")
+    lead = F.floor(hours_between(F.col("observation_time"), F.col("_at"))).cast("int")
+    return early.groupBy(lead.alias("lead_hours")).agg(
+        F.count(F.lit(1)).alias("forecasts"), (F.sum(F.abs(error)).cast("double") / F.count(F.lit(1))).alias("mean_absolute_error"),
+        (F.sum(error).cast("double") / F.count(F.lit(1))).alias("mean_error"))
+
+
 def daily_alert_exposure(alerts: DataFrame, log: DataFrame, cities: DataFrame, as_of,
                          model: AlertModel = ALERTS) -> DataFrame:
     """Per location and day: clock hours touched by an active alert, and the highest severity in force.
@@ -306,13 +393,7 @@ def daily_alert_exposure(alerts: DataFrame, log: DataFrame, cities: DataFrame, a
     per day, whose hours are the bits of a number. Overlapping alerts are
     joined by OR in a partial aggregate, so no row per hour is ever made.
     """
-    actual = alerts.filter(F.col("status").isNull() | (F.col("status") == model.active_status))
-    first = log.groupBy("alert_id").agg(F.min("ingested_at").alias("_first"))
-    held = actual.join(cities.select("city_id"), "city_id", "left_semi").join(first, "alert_id", "left").select(
-        "city_id", bands.severity_rank(F.col("severity"), model).alias("_rank"),
-        F.coalesce("effective_at", "_first").alias("_start"),
-        F.least("expires_at", wall_clock(as_of)).alias("_end"),
-    ).filter("_start < _end").withColumn("_last", F.expr("_end - INTERVAL '0.000001' SECOND"))
+    held = alerts_in_force(alerts, log, cities, as_of, model).withColumn("_rank", bands.severity_rank(F.col("severity"), model))
     days = held.withColumn("alert_date", F.explode(F.sequence(F.to_date("_start"), F.to_date("_last"))))
     opens = F.when(F.col("alert_date") == F.to_date("_start"), F.hour("_start")).otherwise(0)
     closes = F.when(F.col("alert_date") == F.to_date("_last"), F.hour("_last")).otherwise(23)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeris.operators import analysis
+from aeris.operators import analysis, forecasting
 from aeris.plans import current, marts
-from aeris.session import ensure_session_settings
+from aeris.session import ensure_session_settings, materialize
+from aeris.sources.schemas import INTEGER_MEASURES, WEATHER_MEASURES
 from aeris.sources.tables import Tables
 
 # Default reporting clock of the freshness job; callers pass the run's clock.
@@ -18,6 +19,9 @@ FRESHNESS_AS_OF = "2026-06-30 12:00:00"
 # Default reporting clock of the exposure job: the end of the last whole month.
 EXPOSURE_AS_OF = "2026-07-01 00:00:00"
 
+# Default end of the readings that the trained forecast learns from.
+TRAINED_UPTO = "2026-06-01 00:00:00"
+
 
 def daily_city_risk(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Daily rollup of hourly risk per location."""
@@ -116,3 +120,34 @@ def daily_alert_exposure(spark: SparkSession, tables_dir: str, as_of=EXPOSURE_AS
     ensure_session_settings(spark)
     t = Tables(spark, tables_dir)
     return analysis.daily_alert_exposure(current.alerts_upsert(spark, tables_dir), t.weather_alerts, t.cities, as_of)
+
+
+def alert_conditions(spark: SparkSession, tables_dir: str, as_of=EXPOSURE_AS_OF, marts_dir: str | None = None) -> DataFrame:
+    """Air quality and risk at each alert's location while it was in force."""
+    ensure_session_settings(spark)
+    t = Tables(spark, tables_dir)
+    held = analysis.alerts_in_force(current.alerts_upsert(spark, tables_dir), t.weather_alerts, t.cities, as_of)
+    return analysis.alert_conditions(materialize(held), marts.mart(marts.hourly_risk, spark, tables_dir, marts_dir))
+
+
+def unhealthy_episodes(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Spells of unhealthy air per location."""
+    return analysis.unhealthy_episodes(marts.mart(marts.hourly_risk, spark, tables_dir, marts_dir))
+
+
+def aqi_weather_correlation(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Correlation of AQI with every weather quantity, per location."""
+    measures = [m for m in WEATHER_MEASURES if m not in INTEGER_MEASURES]
+    return analysis.aqi_weather_correlation(marts.mart(marts.hourly_risk, spark, tables_dir, marts_dir), measures)
+
+
+def feed_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the feed's own AQI forecasts by hours ahead."""
+    ensure_session_settings(spark)
+    return analysis.feed_forecast_accuracy(Tables(spark, tables_dir).air_quality_hourly)
+
+
+def trained_aqi_forecast(spark: SparkSession, tables_dir: str, split=TRAINED_UPTO, marts_dir: str | None = None) -> DataFrame:
+    """A forecast learned from readings before ``split``, next to the baseline forecast, for those after it."""
+    series = marts.mart(marts.aqi_forecast, spark, tables_dir, marts_dir)
+    return forecasting.trained_aqi_forecast(series if marts_dir else materialize(series), split)

@@ -204,15 +204,18 @@ def ingest_alert_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _feed_job(spark, tables_dir, FEEDS.alerts_source, out_dir, "ingest_alert_feed", on_error)
 
 
-def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse,
-                          previous: Warehouse | None = None) -> dict[str, DataFrame]:
+def ingest_all_feeds_into(spark: SparkSession, tables_dir: str, wh: Warehouse, previous: Warehouse | None = None,
+                          landed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Weather, then air quality, then alerts over the same landed responses.
 
     Each feed's failures stay in the quarantine; no feed undoes another's
     writes. With ``previous`` (an earlier run's warehouse) new rows are merged
-    into its current tables. Returns the written tables by published name.
+    into its current tables. ``landed`` responses, by default the
+    ``api_requests`` table, are ingested. Returns the written tables by
+    published name.
     """
-    checked = checked_requests(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_requests(spark, tables_dir) if landed is None else payloads.with_reason(payloads.distinct_requests(landed))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {
             FEEDS.weather_table: run_feed(spark, tables_dir, FEEDS.weather_source, wh, checked, previous=previous),
@@ -267,3 +270,16 @@ def seed_locations(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out
     t = Tables(spark, tables_dir)
     wh = Warehouse.for_job(spark, "seed_locations", out_dir)
     return wh.replace(seed.seed_locations(t.cities, t.city_seed, as_of), "cities")
+
+
+def response_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hour in the landed history the response that supplies its current values, and how many contain it."""
+    ensure_session_settings(spark)
+    landed = Tables(spark, tables_dir).landed_history.filter(F.col("source").isin(*HOURLY_SOURCES))
+    good = payloads.accepted(payloads.with_reason(payloads.distinct_requests(landed.drop("landed_at"))))
+    hours = payloads.hourly_flatten(good, HOURLY_SOURCES[0], ()).unionByName(payloads.hourly_flatten(good, HOURLY_SOURCES[1], ()))
+    newest = F.max(F.struct("ingested_at", "request_id")).alias("newest")
+    return hours.groupBy("source", "city_id", "observation_time").agg(
+        newest, F.min("ingested_at").alias("first_requested_at"), F.size(F.collect_set("request_id")).cast("bigint").alias("responses"),
+    ).select("source", "city_id", "observation_time", "newest.request_id", F.col("newest.ingested_at").alias("requested_at"),
+             "first_requested_at", "responses")

@@ -48,19 +48,29 @@ def _is_json_object(body: Column) -> Column:
 ALL_MEASURES = tuple(dict.fromkeys(m for ms in MEASURES_BY_SOURCE.values() for m in ms))
 
 
-def _alert_problem(body: Column) -> Column:
-    features = F.from_json(body, schemas.ALERT_PAYLOAD)["features"]
+def _alert_properties(body: Column) -> Column:
+    """The properties of each feature of an alert body, in order; NULL for one whose id is not a non-empty text.
+
+    Features keep their JSON types until then: a number is no id, and a
+    feature that is no object doesn't hide the others.
+    """
+    def properties(feature):
+        id_ = F.try_variant_get(feature, "$.properties.id", "variant")
+        named = F.schema_of_variant(id_) == F.lit("STRING")
+        return F.when(named & (F.try_variant_get(id_, "$", "string") != F.lit("")),
+                      F.from_json(F.to_json(feature), schemas.ALERT_FEATURE)["properties"])
+
+    return F.transform(F.from_json(body, "features array<variant>")["features"], properties)
 
-    def bad(feature):
-        props = feature["properties"]
-        has_id = props["id"].isNotNull() & (props["id"] != F.lit(""))
 
+def _alert_problem(body: Column) -> Column:
+    def bad(props):
         def wrong(text):
             return text.isNotNull() & (text != F.lit("")) & ~wall_clock_shape(text)
 
-        return has_id & (wrong(props["effective"]) | wrong(props["expires"]))
+        return wrong(props["effective"]) | wrong(props["expires"])
 
-    return F.when(F.coalesce(F.exists(features, bad), F.lit(False)), F.lit("bad_time"))
+    return F.when(F.coalesce(F.exists(_alert_properties(body), bad), F.lit(False)), F.lit("bad_time"))
 
 
 def with_reason(requests: DataFrame) -> DataFrame:
@@ -167,18 +177,14 @@ def air_quality_flatten(responses: DataFrame) -> DataFrame:
     return hourly_flatten(responses, FEEDS.air_quality_source, schemas.AIR_QUALITY_MEASURES)
 
 
-def _has_id(props: Column) -> Column:
-    return props.isNotNull() & props["id"].isNotNull() & (props["id"] != F.lit(""))
-
-
 def alerts_flatten(responses: DataFrame) -> DataFrame:
     """One row per alert feature with a non-empty id, properties renamed to table columns."""
     rows = responses.filter(F.col("source") == F.lit(FEEDS.alerts_source))
     parsed = rows.select("request_id", "city_id", "requested_at",
-                         F.from_json("response_json", schemas.ALERT_PAYLOAD)["features"].alias("_f"))
-    exploded = parsed.select("*", F.posexplode("_f").alias("position", "_feature"))
-    props = F.col("_feature.properties")
-    kept = exploded.filter(_has_id(props))
+                         _alert_properties(F.col("response_json")).alias("_f"))
+    exploded = parsed.select("*", F.posexplode("_f").alias("position", "_properties"))
+    props = F.col("_properties")
+    kept = exploded.filter(props.isNotNull())
     renamed = {column: props[prop] for prop, column in schemas.ALERT_PROPERTIES}
     return kept.select(
         "request_id",
@@ -200,7 +206,6 @@ def rows_submitted() -> Column:
     body = F.col("response_json")
     time_text = F.get_json_object(F.get_json_object(body, "$.hourly"), "$.time")
     hourly_rows = F.coalesce(F.size(F.from_json(time_text, T.ArrayType(T.StringType()))), F.lit(0))
-    features = F.from_json(body, schemas.ALERT_PAYLOAD)["features"]
-    alert_rows = F.coalesce(F.size(F.filter(features, lambda f: _has_id(f["properties"]))), F.lit(0))
+    alert_rows = F.coalesce(F.size(F.filter(_alert_properties(body), lambda p: p.isNotNull())), F.lit(0))
     is_alert = F.col("source") == F.lit(FEEDS.alerts_source)
     return F.when(is_alert, alert_rows).otherwise(hourly_rows)

@@ -131,6 +131,8 @@ API_REQUESTS = T.StructType(
     ]
 )
 
+LANDED_HISTORY = T.StructType([*API_REQUESTS.fields, _f("landed_at", NTZ)])
+
 TABLES = {
     "cities": CITIES,
     "city_seed": CITY_SEED,
@@ -138,32 +140,8 @@ TABLES = {
     "air_quality_hourly": AIR_QUALITY_HOURLY,
     "weather_alerts": WEATHER_ALERTS,
     "api_requests": API_REQUESTS,
+    "landed_history": LANDED_HISTORY,
 }
 
-# Payload bodies. Every leaf is read as text first so that one ill-typed
-# element is detected per element instead of nulling a whole array.
-def hourly_payload_schema(measures) -> T.StructType:
-    hourly = T.StructType(
-        [_f("time", T.ArrayType(T.StringType()))]
-        + [_f(m, T.ArrayType(T.StringType())) for m in measures]
-    )
-    return T.StructType([_f("hourly", hourly)])
-
-
-ALERT_PAYLOAD = T.StructType(
-    [
-        _f(
-            "features",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        _f(
-                            "properties",
-                            T.StructType([_f(p, T.StringType()) for p, _ in ALERT_PROPERTIES]),
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
-)
+# One feature of an alert body; its properties are texts.
+ALERT_FEATURE = T.StructType([_f("properties", T.StructType([_f(p, T.StringType()) for p, _ in ALERT_PROPERTIES]))])
