@@ -10,10 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aeris.functions.scoring import latest_ingest
 from aeris.operators import marts
+from aeris.operators.joins import attach_location, attach_weather
 from aeris.plans import current
 from aeris.session import ensure_session_settings, materialize
+from aeris.sources.sinks import DATE, Warehouse
 
 # Default reporting clocks of the alert and freshness jobs; callers pass the
 # run's clock.
@@ -25,7 +29,9 @@ def mart(job: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, ma
     if marts_dir is None:
         return job(spark, tables_dir, *args)
     ensure_session_settings(spark)
-    return spark.read.parquet(f"{marts_dir.rstrip('/')}/{STORED_AS[job]}")
+    stored = Warehouse(spark, marts_dir)
+    rows = spark.read.parquet(stored.path(STORED_AS[job]))
+    return stored.read_dates(STORED_AS[job]) if DATE in rows.columns else rows
 
 
 def hourly_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,16 +87,50 @@ def bi_hourly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three monitoring rows: current weather, current air quality, hourly risk.
 
-    The current tables feed both their own profile and the hub, so they are
-    materialised once instead of being rebuilt from the logs twice.
+    The keys and ingest times of the current tables feed both their own
+    profile and the hub's, so they are stored once instead of being rebuilt
+    from the logs twice. No measure is read.
     """
-    weather = materialize(current.weather_upsert(spark, tables_dir))
-    air_quality = materialize(current.air_quality_upsert(spark, tables_dir))
-    risk = marts.hourly_risk(marts.stage_air_quality(air_quality), marts.stage_weather(weather),
-                             current.stage_cities(spark, tables_dir))
+    needed = ("city_id", "observation_time", "ingested_at")
+    weather = materialize(current.weather_upsert(spark, tables_dir).select(*needed))
+    air_quality = materialize(current.air_quality_upsert(spark, tables_dir).select(*needed))
+    hours = air_quality.where("observation_time IS NOT NULL").select("city_id", "observation_time", F.col("ingested_at").alias("_a"))
+    met = attach_location(attach_weather(hours, weather), current.stage_cities(spark, tables_dir).select("city_id"))
+    risk = met.select("observation_time", latest_ingest(F.col("_a"), F.col("ingested_at")).alias("latest_ingested_at"))
     return marts.data_quality_summary(weather, air_quality, risk)
 
 
+def written(job: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, out_dir: str | None, *args) -> DataFrame:
+    """Compute the mart of ``job``, replace its stored table whole, and return that table."""
+    name = STORED_AS[job]
+    return Warehouse.for_job(spark, name, out_dir).replace(job(spark, tables_dir, *args), name)
+
+
+def write_hourly_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hourly-risk mart, once for all its readers."""
+    return written(hourly_risk, spark, tables_dir, out_dir)
+
+
+def write_alert_summary(spark: SparkSession, tables_dir: str, as_of=ALERTS_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the mart of active alerts per location at ``as_of``."""
+    return written(alert_summary, spark, tables_dir, out_dir, as_of)
+
+
+def write_bi_risk_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the BI table of each location's latest reading."""
+    return written(bi_risk_summary, spark, tables_dir, out_dir)
+
+
+def write_bi_hourly_trends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the BI table of hourly trends."""
+    return written(bi_hourly_trends, spark, tables_dir, out_dir)
+
+
+def write_data_quality_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monitoring profile of the hourly tables."""
+    return written(data_quality_summary, spark, tables_dir, out_dir)
+
+
 STORED_AS = {
     hourly_risk: "mart_city_hourly_risk",
     latest_risk: "mart_latest_city_risk",

@@ -3,7 +3,8 @@
 Each constant is one self-contained query over the base tables registered as
 views under their own names (``cities``, ``weather_hourly``,
 ``air_quality_hourly``, ``weather_alerts``, ``api_requests``,
-``city_seed``). The test suite runs them and compares the results with the
+``city_seed``). Queries over the hourly-risk mart read it as a further view,
+``hourly_risk``. The test suite runs them and compares the results with the
 Spark jobs. They are written independently of the Spark code, with total
 tie-breaks wherever a query leaves the winner of a tie open.
 """
@@ -50,37 +51,6 @@ current_alerts AS (
                      {", ".join("l." + x.strip() + " DESC NULLS LAST" for x in _ALERT_REST.split(","))}) AS rn
         FROM weather_alerts l LEFT JOIN cities c ON c.city_id = l.city_id) WHERE rn = 1)"""
 
-# Upper bounds (inclusive) of the AQI categories and the risk labels; the last has none.
-_AQI_BANDS = {50: "Good", 100: "Moderate", 150: "Unhealthy for Sensitive Groups", 200: "Unhealthy", 300: "Very Unhealthy", None: "Hazardous"}
-_RISK_BANDS = {25: "Low", 50: "Moderate", 75: "High", None: "Severe"}
-
-
-def _band(bands: dict, value: str) -> str:
-    """The name of the first band whose bound is not below ``value``; NULL for NULL."""
-    tests = " ".join(f"WHEN {value} {'IS NOT NULL' if bound is None else f'<= {bound}'} THEN '{name}'" for bound, name in bands.items())
-    return f"CASE {tests} END"
-
-
-# Points of the risk score: a share of two measures, and a bonus for each condition that holds.
-_BONUSES = {"apparent_temperature >= 95": 10, "wind_speed_10m <= 3 AND us_aqi >= 100": 5, "uv_index >= 8": 5}
-_RISK_POINTS = " + ".join(["coalesce(0.70 * us_aqi, 0)", "coalesce(0.20 * pm2_5, 0)",
-                           *(f"if({test}, {points}, 0)" for test, points in _BONUSES.items())])
-
-HOURLY_RISK_CTE = f"""
-{CURRENT_WEATHER_CTE},
-{CURRENT_AIR_QUALITY_CTE},
-hourly_risk AS (SELECT * EXCLUDE (points) FROM (
-    SELECT city_id, city_name, state_region, country, latitude, longitude, timezone, observation_time, {_A}, {_W},
-           greatest(air.ingested_at, weather.ingested_at) AS latest_ingested_at,
-           {_band(_AQI_BANDS, "us_aqi")} AS aqi_category,
-           greatest(0, least(100, {_RISK_POINTS})) AS points,
-           points::DOUBLE AS environmental_risk_score,
-           apparent_temperature AS apparent_temperature_c,
-           round(apparent_temperature * 1.8 + 32, 1)::DOUBLE AS apparent_temperature_f,
-           {_band(_RISK_BANDS, "points")} AS risk_label
-    FROM cities JOIN current_air_quality air USING (city_id) LEFT JOIN current_weather weather USING (city_id, observation_time)
-    WHERE observation_time IS NOT NULL))"""
-
 WEATHER_UPSERT_SQL = f"WITH {CURRENT_WEATHER_CTE} SELECT * FROM current_weather"
 AIR_QUALITY_UPSERT_SQL = f"WITH {CURRENT_AIR_QUALITY_CTE} SELECT * FROM current_air_quality"
 ALERTS_UPSERT_SQL = f"WITH {CURRENT_ALERTS_CTE} SELECT * FROM current_alerts"
@@ -89,7 +59,6 @@ STAGE_CITIES_SQL = ("SELECT city_id, city_name, state_region, country, latitude,
 STAGE_WEATHER_SQL = f"WITH {CURRENT_WEATHER_CTE} SELECT * FROM current_weather WHERE observation_time IS NOT NULL"
 STAGE_AIR_QUALITY_SQL = (f"WITH {CURRENT_AIR_QUALITY_CTE} SELECT * FROM current_air_quality "
                          "WHERE observation_time IS NOT NULL")
-HOURLY_RISK_SQL = f"WITH {HOURLY_RISK_CTE} SELECT * FROM hourly_risk"
 
 _LATEST_TIE = _desc(_A + ", " + _W + ", latest_ingested_at")
 LATEST_RISK_CTE = f"""
@@ -98,7 +67,7 @@ latest_risk AS (
         SELECT *, CAST(row_number() OVER (PARTITION BY city_id
                   ORDER BY observation_time DESC, {_LATEST_TIE}) AS INTEGER) AS rn
         FROM hourly_risk WHERE us_aqi IS NOT NULL) WHERE rn = 1)"""
-LATEST_RISK_SQL = f"WITH {HOURLY_RISK_CTE}, {LATEST_RISK_CTE} SELECT * FROM latest_risk"
+LATEST_RISK_SQL = f"WITH {LATEST_RISK_CTE} SELECT * FROM latest_risk"
 
 _SERIES = ("PARTITION BY city_id ORDER BY observation_time, us_aqi NULLS FIRST, pm2_5 NULLS FIRST, "
            "pm10 NULLS FIRST, ozone NULLS FIRST, environmental_risk_score NULLS FIRST")
@@ -157,8 +126,8 @@ aqi_forecast AS (
         {_BANDS.format(x="coalesce(rolling_avg_aqi_6h, rolling_avg_aqi_12h, CAST(previous_aqi AS DOUBLE))")}
             AS forecast_aqi_category
     FROM series_stats)"""
-AQI_ANOMALIES_SQL = f"WITH {HOURLY_RISK_CTE}, {SERIES_STATS_CTE}, {AQI_ANOMALIES_CTE} SELECT * FROM aqi_anomalies"
-AQI_FORECAST_SQL = f"WITH {HOURLY_RISK_CTE}, {SERIES_STATS_CTE}, {AQI_FORECAST_CTE} SELECT * FROM aqi_forecast"
+AQI_ANOMALIES_SQL = f"WITH {SERIES_STATS_CTE}, {AQI_ANOMALIES_CTE} SELECT * FROM aqi_anomalies"
+AQI_FORECAST_SQL = f"WITH {SERIES_STATS_CTE}, {AQI_FORECAST_CTE} SELECT * FROM aqi_forecast"
 
 ALERTS_AS_OF = "TIMESTAMP '2026-06-20 00:00:00'"
 ACTIVE_ALERTS_CTE = f"""
@@ -193,7 +162,7 @@ alert_summary AS (
 ACTIVE_ALERTS_SQL = f"WITH {ACTIVE_ALERTS_CTE} SELECT * FROM active_alerts"
 ALERT_SUMMARY_SQL = f"WITH {ALERT_SUMMARY_CTE} SELECT * FROM alert_summary"
 
-BI_RISK_SUMMARY_SQL = f"""WITH {HOURLY_RISK_CTE}, {LATEST_RISK_CTE}
+BI_RISK_SUMMARY_SQL = f"""WITH {LATEST_RISK_CTE}
 SELECT city_id, city_name, state_region, country, latitude, longitude, timezone,
        observation_time AS latest_observation_time, us_aqi, aqi_category, pm2_5, pm10, ozone,
        apparent_temperature_c, apparent_temperature_f, wind_speed_10m, uv_index, environmental_risk_score,
@@ -208,7 +177,7 @@ bi_hourly_trends AS (
            apparent_temperature_c, apparent_temperature_f, relative_humidity_2m, precipitation, wind_speed_10m,
            wind_gusts_10m, uv_index, environmental_risk_score, risk_label
     FROM hourly_risk WHERE observation_time IS NOT NULL)"""
-BI_HOURLY_TRENDS_SQL = f"WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE} SELECT * FROM bi_hourly_trends"
+BI_HOURLY_TRENDS_SQL = f"WITH {BI_HOURLY_TRENDS_CTE} SELECT * FROM bi_hourly_trends"
 
 
 def _profile(table: str, name: str, ingest: str) -> str:
@@ -224,11 +193,10 @@ data_quality_summary AS (
     {_profile('current_weather', 'raw.open_meteo_weather_hourly', 'ingested_at')}
     UNION ALL {_profile('current_air_quality', 'raw.open_meteo_air_quality_hourly', 'ingested_at')}
     UNION ALL {_profile('hourly_risk', 'analytics.mart_city_hourly_risk', 'latest_ingested_at')})"""
-DATA_QUALITY_SUMMARY_SQL = f"WITH {HOURLY_RISK_CTE}, {DATA_QUALITY_CTE} SELECT * FROM data_quality_summary"
+DATA_QUALITY_SUMMARY_SQL = f"WITH {CURRENT_WEATHER_CTE}, {CURRENT_AIR_QUALITY_CTE}, {DATA_QUALITY_CTE} SELECT * FROM data_quality_summary"
 
-_HR = f"WITH {HOURLY_RISK_CTE}"
-_HR_LATEST = f"WITH {HOURLY_RISK_CTE}, {LATEST_RISK_CTE}"
-_HR_SERIES = f"WITH {HOURLY_RISK_CTE}, {SERIES_STATS_CTE}"
+_HR_LATEST = f"WITH {LATEST_RISK_CTE}"
+_HR_SERIES = f"WITH {SERIES_STATS_CTE}"
 _HISTORY = ("city_name, state_region, country, observation_time, us_aqi, pm2_5, pm10, ozone, apparent_temperature_c, "
             "apparent_temperature_f, wind_speed_10m, uv_index, environmental_risk_score, risk_label, aqi_category")
 _FORECAST = ("city_name, state_region, country, observation_time, us_aqi, forecast_aqi_baseline, "
@@ -253,8 +221,8 @@ SELECT city_id, city_name, environmental_risk_score, risk_label,
        CAST(row_number() OVER (ORDER BY environmental_risk_score DESC NULLS LAST, city_id) AS INTEGER) AS position
 FROM latest_risk"""
 
-HOURLY_HISTORY_SQL = f"{_HR} SELECT {_HISTORY} FROM hourly_risk WHERE observation_time IS NOT NULL"
-LOCATION_HISTORY_SQL = (f"{_HR} SELECT {_HISTORY} FROM hourly_risk "
+HOURLY_HISTORY_SQL = f"SELECT {_HISTORY} FROM hourly_risk WHERE observation_time IS NOT NULL"
+LOCATION_HISTORY_SQL = (f"SELECT {_HISTORY} FROM hourly_risk "
                         "WHERE observation_time IS NOT NULL AND city_name = 'Harrowmere'")
 FORECAST_HISTORY_SQL = (f"{_HR_SERIES}, {AQI_FORECAST_CTE} SELECT {_FORECAST} FROM aqi_forecast "
                         "WHERE forecast_aqi_baseline IS NOT NULL")
@@ -292,7 +260,7 @@ FROM names"""
 
 _TITLE = ("array_to_string(list_transform(string_split(replace(replace({x}, '_', ' '), '.', ' / '), ' '), "
           "lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
-QUALITY_REPORT_SQL = f"""WITH {HOURLY_RISK_CTE}, {DATA_QUALITY_CTE}
+QUALITY_REPORT_SQL = f"""WITH {CURRENT_WEATHER_CTE}, {CURRENT_AIR_QUALITY_CTE}, {DATA_QUALITY_CTE}
 SELECT CAST(row_number() OVER (ORDER BY table_name) AS INTEGER) AS position,
        {_TITLE.format(x='table_name')} AS table_name,
        row_count,
@@ -343,7 +311,7 @@ SELECT CAST(count(*) AS BIGINT) AS forecasted_rows,
            AS avg_absolute_error
 FROM aqi_forecast WHERE forecast_aqi_baseline IS NOT NULL HAVING count(*) > 0"""
 
-DAILY_CITY_RISK_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
+DAILY_CITY_RISK_SQL = f"""WITH {BI_HOURLY_TRENDS_CTE}
 SELECT city_id, observation_date, max(city_name) AS city_name, CAST(count(*) AS BIGINT) AS hours,
        CAST(count(us_aqi) AS BIGINT) AS aqi_hours, max(us_aqi) AS max_aqi,
        CAST(sum(CAST(environmental_risk_score AS DECIMAL(30,8))) AS DOUBLE) / count(environmental_risk_score)
@@ -410,7 +378,7 @@ spread AS (SELECT alert_id, count(DISTINCT city_id) AS locations, list_sort(list
 SELECT s.alert_id, CAST(s.locations AS BIGINT) AS locations, s.city_ids, a.city_id AS final_city_id
 FROM spread s JOIN current_alerts a ON a.alert_id = s.alert_id"""
 
-SOURCE_CONFLICTS_SQL = f"""{_HR},
+SOURCE_CONFLICTS_SQL = f"""WITH {CURRENT_WEATHER_CTE}, {CURRENT_AIR_QUALITY_CTE},
 r AS (SELECT city_id, observation_time, count(*) AS risk_rows FROM hourly_risk
       GROUP BY city_id, observation_time HAVING count(*) >= 2),
 a AS (SELECT city_id, observation_time, count(*) AS n FROM current_air_quality GROUP BY city_id, observation_time),
@@ -485,7 +453,7 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
     f"GROUP BY city_id"
     for t in ("weather_hourly", "air_quality_hourly", "weather_alerts", "api_requests"))
 
-RISK_BY_HOUR_OF_DAY_SQL = f"""WITH {HOURLY_RISK_CTE}, {BI_HOURLY_TRENDS_CTE}
+RISK_BY_HOUR_OF_DAY_SQL = f"""WITH {BI_HOURLY_TRENDS_CTE}
 SELECT city_id, max(city_name) AS city_name, observation_hour, CAST(count(*) AS BIGINT) AS hours,
        CAST(count(us_aqi) AS BIGINT) AS aqi_hours,
        CAST(sum(CAST(us_aqi AS DECIMAL(30,6))) AS DOUBLE) / count(us_aqi) AS mean_aqi,

@@ -12,7 +12,6 @@ JOBS = {
     "stage_cities": current.stage_cities,
     "stage_weather": current.stage_weather,
     "stage_air_quality": current.stage_air_quality,
-    "hourly_risk": marts.hourly_risk,
     "latest_risk": marts.latest_risk,
     "aqi_anomalies": marts.aqi_anomalies,
     "aqi_forecast": marts.aqi_forecast,
@@ -61,11 +60,25 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def hubs(spark, tmp_path_factory):
+    """The hourly-risk mart of a folder, written once; hand-worked rows test the mart itself."""
+    written = {}
+
+    def of(tables_dir):
+        if tables_dir not in written:
+            written[tables_dir] = str(tmp_path_factory.mktemp("hub") / "hourly_risk")
+            marts.hourly_risk(spark, tables_dir).write.parquet(written[tables_dir])
+        return written[tables_dir]
+
+    return of
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_small_scale(spark, small_dir, name):
-    assert_same(JOBS[name](spark, small_dir), small_dir, getattr(sql, f"{name.upper()}_SQL"))
+def test_small_scale(spark, small_dir, hubs, name):
+    assert_same(JOBS[name](spark, small_dir), small_dir, getattr(sql, f"{name.upper()}_SQL"), hourly_risk=hubs(small_dir))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_odd_rows(spark, odd_dir, name):
-    assert_same(JOBS[name](spark, odd_dir), odd_dir, getattr(sql, f"{name.upper()}_SQL"))
+def test_odd_rows(spark, odd_dir, hubs, name):
+    assert_same(JOBS[name](spark, odd_dir), odd_dir, getattr(sql, f"{name.upper()}_SQL"), hourly_risk=hubs(odd_dir))
