@@ -92,13 +92,14 @@ def city_freshness(cities: DataFrame, weather: DataFrame, air_quality: DataFrame
         w_age.alias("weather_age_hours"), a_age.alias("air_quality_age_hours"), stale.alias("is_stale"))
 
 
-def _distinct_writes(log: DataFrame) -> DataFrame:
-    """Exact repeated rows once, clustered by the hourly key.
+def _distinct_writes(log: DataFrame, *values: str) -> DataFrame:
+    """Repeated writes once, with only the given ``values``, clustered by the hourly key.
 
-    Repartitioning on the key first lets the de-duplication and any later
-    per-key aggregate or window reuse one shuffle.
+    Writes of a key with equal ``ingested_at`` are copies, so the other
+    columns needn't be read. Repartitioning on the key first lets the
+    de-duplication and any later per-key aggregate or window reuse one shuffle.
     """
-    return log.repartition(*HOURLY_KEY).dropDuplicates()
+    return log.select(*HOURLY_KEY, "ingested_at", *values).repartition(*HOURLY_KEY).dropDuplicates()
 
 
 def revision_counts(log: DataFrame, table_name: str, value_col: str) -> DataFrame:
@@ -107,7 +108,7 @@ def revision_counts(log: DataFrame, table_name: str, value_col: str) -> DataFram
     A key has at most one write per poll, so the set of its values is small;
     ``size(collect_set)`` counts them in the same pass as the other aggregates.
     """
-    return _distinct_writes(log).groupBy(*HOURLY_KEY).agg(
+    return _distinct_writes(log, value_col).groupBy(*HOURLY_KEY).agg(
         F.count(F.lit(1)).alias("writes"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),

@@ -51,9 +51,8 @@ def with_series_index(df: DataFrame, key: str, time_col: str, order: Sequence[Co
     day = F.to_date(F.col(time_col))
     local = Window.partitionBy(key, "_day").orderBy(*order)
     ranked = df.withColumn("_day", day).withColumn("_local", F.row_number().over(local) - F.lit(1))
-    # Counting from the ranked rows (not from the input) keeps both branches
-    # on the same (key, day) exchange, which Spark then runs once.
-    days = ranked.groupBy(key, "_day").agg((F.max("_local") + F.lit(1)).alias("_n"))
+    # counted before the shuffle, which then carries one row per input partition and day
+    days = df.groupBy(key, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(key, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per location-day: adaptive execution broadcasts it when its

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions.scoring import latest_ingest
-from aeris.operators import marts
+from aeris.operators import marts, upsert
 from aeris.operators.joins import attach_location, attach_weather
 from aeris.plans import current
 from aeris.session import ensure_session_settings, materialize
 from aeris.sources.sinks import DATE, Warehouse
+from aeris.sources.tables import Tables
 
 # Default reporting clocks of the alert and freshness jobs; callers pass the
 # run's clock.
@@ -44,8 +45,18 @@ def hourly_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest hour with an AQI per location."""
-    return marts.latest_risk(hourly_risk(spark, tables_dir))
+    """Newest hour with an AQI per location.
+
+    These hours are found first, a few rows per location; of the weather log,
+    only their writes are shuffled.
+    """
+    cities = current.stage_cities(spark, tables_dir)
+    readings = current.stage_air_quality(spark, tables_dir).where("us_aqi IS NOT NULL").join(cities.select("city_id"), "city_id", "left_semi")
+    newest = F.rank().over(Window.partitionBy("city_id").orderBy(F.desc("observation_time")))
+    readings = materialize(readings.withColumn("_rank", newest).where("_rank = 1").drop("_rank"))
+    hours = readings.select("city_id", "observation_time").distinct()
+    weather = upsert.hourly_upsert(Tables(spark, tables_dir).weather_hourly.join(hours, ["city_id", "observation_time"], "left_semi"))
+    return marts.latest_risk(marts.hourly_risk(readings, marts.stage_weather(weather), cities))
 
 
 def aqi_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ clock of that refresh. Without it the marts are computed from the base tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeris.operators import marts as mart_ops
 from aeris.operators import reports
 from aeris.plans import marts
 from aeris.plans.marts import ALERTS_AS_OF, mart
+from aeris.session import materialize
 
 # Location shown by default in the explorer, forecast and alert views.
 DEFAULT_LOCATION = "Harrowmere"
@@ -58,17 +60,22 @@ def metric_series(spark: SparkSession, tables_dir: str, marts_dir: str | None =
     risk = mart(marts.hourly_risk, spark, tables_dir, marts_dir)
     if marts_dir:
         forecast = mart(marts.aqi_forecast, spark, tables_dir, marts_dir)
-    else:
-        forecast = mart_ops.aqi_forecast(mart_ops.aqi_series_stats(risk, materialize=True))
+    else:  # both series come from the hub, which is computed once
+        risk = materialize(risk.select(*dict.fromkeys([*mart_ops.SERIES_BASE, *reports.HISTORY_COLUMNS])))
+        forecast = mart_ops.aqi_forecast(mart_ops.aqi_series_stats(risk))
     return reports.metric_series(reports.hourly_history(risk, ordered=False),
                                  reports.forecast_history(forecast, ordered=False))
 
 
 def location_options(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
-    """Sorted distinct location names for the explorer and forecast views."""
-    history = reports.hourly_history(mart(marts.hourly_risk, spark, tables_dir, marts_dir), ordered=False)
-    forecasts = reports.forecast_history(mart(marts.aqi_forecast, spark, tables_dir, marts_dir), ordered=False)
-    return reports.location_options(history, forecasts)
+    """Sorted distinct location names for the explorer and forecast views.
+
+    A location has a forecast from its second reading on, so counting is
+    enough: no forecast is computed.
+    """
+    risk = mart(marts.hourly_risk, spark, tables_dir, marts_dir).where("observation_time IS NOT NULL")
+    locations = materialize(risk.groupBy("city_id", "city_name").agg(F.count("us_aqi").alias("readings")))
+    return reports.location_options(locations, locations.where("readings > 1"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:

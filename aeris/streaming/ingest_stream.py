@@ -2,8 +2,8 @@
 
 Landed responses are read as a file stream with a fixed schema. Each
 micro-batch is validated (rejected responses go to the quarantine with their
-reason), accepted hourly responses are appended to the request log once per
-request id, and the flattened rows are merged into the three current tables'
+reason), accepted hourly responses are added to the request log, which is
+merged by request id when it is read, and the flattened rows are merged into the three current tables'
 ``DeltaStore``s. The current tables are the merge of the existing write logs
 and everything the stream has merged, so after all files are processed they
 equal one batch ingestion over the same responses, whatever the split into
@@ -52,21 +52,12 @@ class IngestStream:
                                       upsert.hourly_upsert, compact_every)
         self.alerts = DeltaStore(spark, f"{self.root}/weather_alerts", ALERT_STATE, merge_alerts, compact_every)
 
-    def _logged_before(self, epoch: int) -> DataFrame:
-        schema = T.StructType(schemas.API_REQUESTS.fields + [T.StructField("epoch", T.LongType())])
-        path = f"{self.root}/request_log"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], "request_id long")
-        log = self.spark.read.schema(schema).parquet(path)
-        return log.filter(F.col("epoch") < epoch).select("request_id")
-
     def on_batch(self, batch: DataFrame, epoch: int) -> None:
         checked = payloads.with_reason(payloads.distinct_requests(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             payloads.quarantine(checked).write.mode("overwrite").parquet(f"{self.root}/quarantine/epoch={epoch}")
             good = payloads.accepted(checked)
-            fresh = request_log_rows(good).join(self._logged_before(epoch), "request_id", "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{self.root}/request_log/epoch={epoch}")
+            request_log_rows(good).write.mode("overwrite").parquet(f"{self.root}/request_log/epoch={epoch}")
             names = schemas.WEATHER_HOURLY.fieldNames()
             self.weather.write_batch(payloads.weather_flatten(good).select(*names), epoch)
             names = schemas.AIR_QUALITY_HOURLY.fieldNames()
@@ -93,10 +84,11 @@ class IngestStream:
         return self.alerts.current(base=log).drop("_position")
 
     def request_log(self) -> DataFrame:
+        """Accepted hourly responses, once per request id, in whatever batches they landed."""
         path = f"{self.root}/request_log"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schemas.API_REQUESTS)
-        return self.spark.read.schema(schemas.API_REQUESTS).parquet(path)
+        return payloads.distinct_requests(self.spark.read.schema(schemas.API_REQUESTS).parquet(path))
 
     def quarantine(self) -> DataFrame:
         path = f"{self.root}/quarantine"

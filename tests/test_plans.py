@@ -72,3 +72,8 @@ def test_upsert_reads_only_the_columns_its_reader_needs(spark, small_dir):
     text = plan_text(current.air_quality_upsert(spark, small_dir).select("city_id", "us_aqi"))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"city_id", "observation_time", "source", "ingested_at", "us_aqi"}
+
+
+def test_log_diagnostics_read_no_other_measures(spark, small_dir):
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan_text(analysis.revision_counts(spark, small_dir))).group(1)
+    assert len(re.findall(r"(\w+):", schema)) == 5
