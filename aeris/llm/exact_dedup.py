@@ -87,7 +87,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     `doc_id` among the rows with the same text, `group_size` their number.
     `kept` marks one row of each group: the one with `keep_id`, and of several
     such rows the last. A null text is equal to an empty one. A null `doc_id`
-    counts as smallest.
+    counts as smallest. An empty table gives no rows.
     """
     small_batches(docs.sparkSession)
     blocks = name_blocks(block_places(with_row_key(docs, "row"))).checkpoint()

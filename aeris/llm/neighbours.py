@@ -1,17 +1,17 @@
 """Approximate nearest neighbours by inner product, over sharded proximity graphs.
 
 Equal vectors become one node, so a vector that many rows share stays one
-point. Nodes are dealt to shards of bounded size. A shard's graph is built in
-batches: greedy searches from the middle propose neighbours for each new
-node, and robust pruning keeps those that no closer neighbour covers. Queries
-run a beam search in every shard, and their best results are merged.
-
-Inner products are turned into distances by one more coordinate that gives all
-vectors of a shard the same length.
+point. Nodes are dealt to shards of similar length and bounded size: among
+vectors of one length, the largest inner product has the smallest angle, so a
+shard's graph links directions. It is built in batches: greedy searches
+propose neighbours for each new node, and robust pruning keeps those that no
+closer neighbour covers. Queries run a beam search in every shard, by inner
+product, and their best results are merged.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from dataclasses import dataclass
 
@@ -24,10 +24,19 @@ from pyspark.sql.window import Window
 from aeris.llm.arrow import small_batches
 from aeris.llm.shards import probe
 
-SHARD_NODES = 8_192
+SHARD_NODES, MOST_NODES = 8_192, 32_768
+"""Nodes of a shard. It grows from the first number to the second with the table, since each query visits every shard."""
+
+SHARDS = 64
+"""Shards grow rather than become more than this, while they may."""
+
+BAND = 1.25
+"""The longest vector of a shard is at most so many times as long as the shortest."""
+
 DEGREE = 32
 BEAM = 64
-SEARCH_BEAM = 96
+SEARCH_BEAM = 128
+STARTS = 8
 RELAXATION = 1.2
 """A neighbour is dropped if a kept one is closer to it than the node is, by this factor."""
 
@@ -35,9 +44,12 @@ BATCH = 512
 QUERIES_PER_COPY = 2_000
 
 
+SHARD = ("size", "band", "part")
+
+
 @dataclass
 class Graph:
-    """Each node's vector, the same made equally long, its neighbours (-1: none) and rows. Searches start at node 0."""
+    """Each node's vector, the same on a scale where the longest is 1, its neighbours (-1: none) and rows. Searches start at the first nodes."""
 
     points: np.ndarray
     near: np.ndarray
@@ -45,23 +57,26 @@ class Graph:
     vectors: np.ndarray
 
 
-def level(vectors: np.ndarray) -> np.ndarray:
-    """`vectors` with one more coordinate that makes all equally long."""
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    return np.column_stack([vectors, np.sqrt(squares.max() - squares)]).astype(np.float32)
+def scaled(vectors: np.ndarray, each: bool) -> np.ndarray:
+    """`vectors` divided by the greatest length, or `each` by its own."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+    lengths = largest * np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+    return (vectors / (lengths if each else lengths.max())).astype(np.float32)
 
 
 def beam_search(points: np.ndarray, near: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The `beam` nodes closest to each query that a greedy search finds, with their inner products; -1 fills up."""
     n = len(queries)
     rows = np.arange(n)
+    starts = min(STARTS, len(points), beam)
     nodes = np.full((n, beam), -1)
-    nodes[:, 0] = 0
     scores = np.full((n, beam), -np.inf, np.float32)
-    scores[:, 0] = queries @ points[0]
+    first = queries @ points[:starts].T
+    nodes[:, :starts] = np.argsort(-first, axis=1, kind="stable")
+    scores[:, :starts] = np.take_along_axis(first, nodes[:, :starts], axis=1)
     done = np.zeros((n, beam), bool)
     seen = np.zeros((n, len(points) + 1), bool)
-    seen[:, [0, -1]] = True  # the last place is no node: empty places (-1) point there
+    seen[:, :starts] = seen[:, -1] = True  # the last place is no node: empty places (-1) point there
     while len(rows):
         open_ = ~done[rows] & (nodes[rows] >= 0)
         rows = rows[open_.any(axis=1)]
@@ -108,7 +123,7 @@ def prune(points: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.ndar
 
 def build_graph(vectors: np.ndarray, members: list[np.ndarray]) -> Graph:
     """The graph of a shard's distinct vectors; `members` are the rows that have each of them."""
-    points = level(vectors)
+    points = scaled(vectors, each=True)
     middle = int((points @ points.mean(axis=0)).argmax())
     order = np.random.default_rng(len(points)).permutation(len(points))
     order = np.concatenate([[middle], order[order != middle]])
@@ -121,32 +136,31 @@ def build_graph(vectors: np.ndarray, members: list[np.ndarray]) -> Graph:
         near[of] = prune(points, of, found)
         _link_back(points, near, of)
         at = int(of[-1]) + 1
-    return Graph(points, near, members, vectors)
+    return Graph(scaled(vectors, each=False), near, members, vectors)
 
 
 def _link_back(points: np.ndarray, near: np.ndarray, of: np.ndarray) -> None:
-    """Add the new nodes `of` to their neighbours' lists, pruning those that overflow."""
+    """Add the new nodes `of` to their neighbours' lists, pruning those that overflow, a few links of each node at a time."""
     target, source = near[of].ravel(), np.repeat(of, DEGREE)
     order = np.argsort(target[target >= 0], kind="stable")
     target, source = target[target >= 0][order], source[target >= 0][order]
-    nodes, first, counts = np.unique(target, return_index=True, return_counts=True)
-    width = min(int(counts.max()), 4 * DEGREE)
-    place = np.arange(len(target)) - np.repeat(first, counts)
-    fresh = np.full((len(nodes), width), -1)
-    fits = place < width
-    fresh[np.repeat(np.arange(len(nodes)), counts)[fits], place[fits]] = source[fits]
-    lists = np.concatenate([near[nodes], fresh], axis=1)
-    full = (lists >= 0).sum(axis=1) > DEGREE
-    roomy = np.argsort(lists[~full] < 0, axis=1, kind="stable")[:, :DEGREE]
-    near[nodes[~full]] = np.take_along_axis(lists[~full], roomy, axis=1)
-    if full.any():
-        near[nodes[full]] = prune(points, nodes[full], lists[full])
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    for turn in range(1 + int(place.max(initial=-1)) // (4 * DEGREE)):
+        now = place // (4 * DEGREE) == turn
+        nodes, row = np.unique(target[now], return_inverse=True)
+        fresh = np.full((len(nodes), 4 * DEGREE), -1)
+        fresh[row, place[now] % (4 * DEGREE)] = source[now]
+        lists = np.concatenate([near[nodes], fresh[:, : 1 + int((place[now] % (4 * DEGREE)).max())]], axis=1)
+        full = (lists >= 0).sum(axis=1) > DEGREE
+        roomy = np.argsort(lists[~full] < 0, axis=1, kind="stable")[:, :DEGREE]
+        near[nodes[~full]] = np.take_along_axis(lists[~full], roomy, axis=1)
+        if full.any():
+            near[nodes[full]] = prune(points, nodes[full], lists[full])
 
 
 def search(graph: Graph, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the ids and exact inner products of the `k` best ids found, without its `own` id."""
-    padded = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
-    nodes, _ = beam_search(graph.points, graph.near, padded, max(SEARCH_BEAM, 2 * k))
+    nodes, _ = beam_search(graph.points, graph.near, scaled(queries, each=True), max(SEARCH_BEAM, 2 * k))
     found = []
     for query, query_id, row in zip(queries.astype(np.float64), own, nodes, strict=True):
         row = row[row >= 0]
@@ -181,14 +195,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     # of equal vectors no more than k + 1 ids can be in a result
     alike = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = rows.withColumn("n", alike).where(F.col("n") <= k + 1).groupBy("vector").agg(F.collect_set("id").alias("members")).checkpoint()
-    parts = max(1, -(-nodes.count() // SHARD_NODES))
+    large = F.array_max(F.transform("vector", F.abs)).cast("double")
+    length = F.log(large) + F.log(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x / large, F.lit(2.0)))) / 2
+    nodes = nodes.withColumns({"size": F.size("vector"), "band": F.round(length / math.log(BAND)).cast("int")})
+    filled = nodes.groupBy("size", "band").agg(F.count("*").alias("n"))  # few rows: lengths of a number's whole range make 6,400 bands
+    wanted = F.greatest(F.lit(SHARD_NODES), F.least(F.lit(MOST_NODES), F.sum("n").over(Window.partitionBy("size")) / SHARDS))
+    bands = filled.select("size", "band", F.ceil(F.col("n") / wanted).cast("int").alias("parts")).checkpoint()
     copies = 1 + queries.count() // QUERIES_PER_COPY
 
     def build(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         points = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
         graph = build_graph(points, [np.array(m) for m in group["members"].to_pylist()])
-        return pa.table({"size": group["size"][:1], "part": group["part"][:1], "content": pa.array([pickle.dumps(graph)], pa.binary())})
+        return pa.table({**{c: group[c][:1] for c in SHARD}, "content": pa.array([pickle.dumps(graph)], pa.binary())})
 
     def answer(graph: Graph, probes: pa.RecordBatch) -> pa.RecordBatch:
         points, ids = probes["vector"].flatten().to_numpy().reshape(len(probes), -1), probes["query_id"].to_numpy()
@@ -198,11 +217,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             names=["query_id", "id", "score"],
         )
 
-    placed = nodes.select(F.size("vector").alias("size"), F.pmod(F.xxhash64("vector"), F.lit(parts)).cast("int").alias("part"), "vector", "members")
-    graphs = placed.groupBy("size", "part").applyInArrow(build, "size int, part int, content binary")
-    shards = graphs.select(F.struct("size", "part").alias("shard"), F.lit(copies).alias("copies"), "content")
-    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
-    asked = queries.select("id", "vector", F.size("vector").alias("size"), every).select(F.struct("size", "part").alias("shard"), F.col("id").alias("query_id"), "vector")
+    placed = nodes.join(bands, ["size", "band"]).withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int"))
+    graphs = placed.select(*SHARD, "vector", "members").groupBy(*SHARD).applyInArrow(build, "size int, band int, part int, content binary")
+    shards = graphs.select(F.struct(*SHARD).alias("shard"), F.lit(copies).alias("copies"), "content")
+    every = bands.select("size", "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    asked = queries.withColumn("size", F.size("vector")).join(every, "size").select(F.struct(*SHARD).alias("shard"), F.col("id").alias("query_id"), "vector")
     found = probe(shards, asked, answer, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

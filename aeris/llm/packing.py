@@ -1,7 +1,7 @@
 """Packing tokenised documents into fixed-size training sequences by multiway number partitioning.
 
-A document's ids are cut into pieces of at most a quarter window. Blocks of
-pieces are then spread over windows by Karmarkar-Karp differencing: partial
+A document's full windows stand alone; the rest of its ids is cut into pieces
+of at most a quarter window. Blocks of pieces are then spread over windows by Karmarkar-Karp differencing: partial
 partitions with the widest spread are merged first, the fullest window of one
 with the emptiest of the other, until one partition with nearly equal windows
 is left. If its fullest window is over capacity, the block gets one window

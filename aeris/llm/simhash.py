@@ -176,7 +176,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     one row of each component: the first with that `doc_id`. `row` is the key
     that `with_row_key` gives. Texts without words, null ones too, have
     fingerprint 0 and are linked like any other. A null `doc_id` counts as
-    largest.
+    largest. An empty table gives no rows.
     """
     small_batches(docs.sparkSession)
     found = fingerprints(shingle)(F.col("text"))["print"]

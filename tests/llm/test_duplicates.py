@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -194,3 +195,20 @@ def test_one_repeated_line_spreads_its_probes(make_docs, monkeypatch):
     shard = line_dedup.line_shards(repeated, 1, lines).first()
     assert repeated.count() == 1 and lines == 600 and shard["copies"] == 13
     assert {r["n_dropped"] for r in drop_repeated_lines(docs).collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("lengths", ["even", "spread", "one long", "one huge"])
+def test_vectors_of_any_length_are_found(spark, lengths):
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((1200, 16)).astype(np.float32)
+    vectors *= {"even": 1 / np.linalg.norm(vectors, axis=1, keepdims=True), "spread": rng.lognormal(0, 1, (1200, 1)), "one long": 1, "one huge": 1}[lengths]
+    vectors[3] *= {"one long": 1e4, "one huge": 1e25}.get(lengths, 1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(rows, rows.where("id % 20 = 0"), 20).collect():
+        found[r.query_id].append(r.id)
+    scores = vectors[::20].astype(float) @ vectors.astype(float).T
+    scores[np.arange(60), np.arange(0, 1200, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert {len(ids) for ids in found.values()} == {20} and len(found) == 60
+    assert np.mean([len(set(found[20 * i]) & set(b.tolist())) / 20 for i, b in enumerate(best)]) >= 0.95

@@ -108,3 +108,20 @@ def test_every_id_lies_in_one_piece(make_docs, texts, spec, reference):
         assert at <= 2048
     assert sum(r["length"] for r in rows) > 0.95 * 2048 * (len(by_sequence) - 4)
     assert pack_documents(make_docs([]), spec, end_id=1).count() == 0
+
+
+def test_very_long_white_space_packs_as_the_library_encodes_it(make_docs, vocabularies):
+    spec = Path(vocabularies, "byte_bpe_50k.json").read_bytes()
+    library = Tokenizer.from_str(spec.decode())
+    texts = [" " * 1_200_000 + "end", "a" + "\n" * 1_200_000, "x  " + "\t " * 600_000 + "<|endoftext|> y", "\x85" * 5000 + " b"]
+    for text in texts:
+        assert codec(spec).merge(text) == library.encode(text, add_special_tokens=False).ids
+    found = pack_documents(make_docs(texts), spec, 1).groupBy("doc_id").max("doc_tokens").orderBy("doc_id").collect()
+    assert [r[1] for r in found] == [len(library.encode(t, add_special_tokens=False).ids) + 1 for t in texts]
+
+
+def test_long_texts_with_the_space_sign_are_counted_whole(vocabularies):
+    model = Path(vocabularies, "piece_bpe_32k.model").read_bytes()
+    texts = ["▁ " * 60_000, "a▁ b ▁c " * 20_000, "é ü1 , x " * 20_000]
+    library = SentencePieceProcessor(model_proto=model)
+    assert count_tokens(texts, model) == [len(library.encode(t)) for t in texts]
