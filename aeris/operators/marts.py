@@ -21,12 +21,6 @@ from aeris.sources.schemas import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
 LOC = ["city_id", "city_name", "state_region", "country"]
 CITY_COLUMNS = LOC + ["latitude", "longitude", "timezone"]
-HOURLY_RISK_COLUMNS = (
-    CITY_COLUMNS
-    + ["observation_time", *AIR_QUALITY_MEASURES, *WEATHER_MEASURES]
-    + ["latest_ingested_at", "aqi_category", "environmental_risk_score", "apparent_temperature_c",
-       "apparent_temperature_f", "risk_label"]
-)
 # Columns that order rows of one location and hour when several share the
 # newest time (a second source, or several weather rows).
 LATEST_TIE_BREAK = [*AIR_QUALITY_MEASURES, *WEATHER_MEASURES, "latest_ingested_at"]

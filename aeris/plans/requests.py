@@ -60,8 +60,3 @@ def fetch_payloads(spark: SparkSession, tables_dir: str, transport=fetch.http_tr
     wh = Warehouse.for_job(spark, "fetch_payloads", out_dir)
     fetched = fetch.fetch_payloads(planned_requests(spark, tables_dir), transport=transport, **options)
     return wh.append(fetched, "landed")
-
-
-def landed_requests(fetched: DataFrame) -> DataFrame:
-    """Landed responses in the ``api_requests`` layout, ready for validation and ingestion."""
-    return fetch.to_landed(fetched)

@@ -69,10 +69,15 @@ def fetch_one(url: str, headers: dict, transport: Transport, attempts: int, back
     return status, body, attempts, error
 
 
+def utc_now() -> dt.datetime:
+    """The same clock on every executor: request times decide which write wins."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 def fetch_payloads(planned: DataFrame, transport: Transport = http_transport, retries: int = 3,
                    backoff: float = 10.0, timeout: float = 60.0, alert_retries: int = 1,
                    partitions: int = 8, sleep: Callable[[float], None] = time.sleep,
-                   clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
+                   clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
     """Fetch every planned request; one output row per request with status and body.
 
     ``planned`` has ``city_id, source, endpoint, request_url`` and optionally
@@ -85,8 +90,7 @@ def fetch_payloads(planned: DataFrame, transport: Transport = http_transport, re
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
+            for row in batch.itertuples(index=False):  # one body at a time is held
                 hdr = {}
                 if isinstance(row.user_agent, str):
                     hdr["User-Agent"] = row.user_agent
@@ -95,11 +99,11 @@ def fetch_payloads(planned: DataFrame, transport: Transport = http_transport, re
                 tries = alert_retries if row.source == FEEDS.alerts_source else retries
                 started = clock()
                 status, body, used, error = fetch_one(row.request_url, hdr, transport, tries, backoff, timeout, sleep)
-                out.append((row.city_id, row.source, row.endpoint, row.request_url, status, body, started, used, error))
-            frame = pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
-            frame["status_code"] = frame["status_code"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("Int32")
-            yield frame
+                answer = (row.city_id, row.source, row.endpoint, row.request_url, status, body, started, used, error)
+                frame = pd.DataFrame([answer], columns=FETCH_SCHEMA.fieldNames())
+                frame["status_code"] = frame["status_code"].astype("Int32")
+                frame["attempts"] = frame["attempts"].astype("Int32")
+                yield frame
 
     return work.mapInPandas(run, FETCH_SCHEMA)
 
