@@ -54,6 +54,28 @@ def daily_city_risk(trends: DataFrame) -> DataFrame:
              "max_risk_score", "severe_hours")
 
 
+def bi_region_risk(trends: DataFrame) -> DataFrame:
+    """Monthly risk segments and pollutant means per region, with subtotals per country and over all.
+
+    Hours are first added up per location and month; the three levels are then
+    rolled up from these few rows. Sums stay exact decimals until the end, so a
+    subtotal is the mean of its hours and not of other means.
+    """
+    means = {"mean_risk_score": ("environmental_risk_score", SCORE_SCALE),
+             **{f"mean_{c.removeprefix('us_')}": (c, 6) for c in ("us_aqi", "pm2_5", "pm10", "ozone")}}
+    labels = {f"{label.lower()}_hours": F.count_if(F.col("risk_label") == label) for label in ("Low", "Moderate", "High", "Severe")}
+    group = ("month", "country", "state_region")
+    locations = trends.groupBy("city_id", F.trunc("observation_date", "month").alias("month"), *group[1:]).agg(
+        F.count(F.lit(1)).alias("hours"), *[n.alias(c) for c, n in labels.items()],
+        *[F.sum(F.col(c).cast(f"decimal(30,{scale})")).alias(m) for m, (c, scale) in means.items()],
+        *[F.count(c).alias(f"_{m}") for m, (c, _) in means.items()])
+    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("state_region") == 1, "country").otherwise("region")
+    return locations.groupingSets([group, group[:2], group[:1]], *group).agg(
+        level.alias("level"), F.count_distinct("city_id").alias("locations"), *[F.sum(c).alias(c) for c in ("hours", *labels)],
+        *[F.try_divide(F.sum(m).cast("double"), F.sum(f"_{m}")).alias(m) for m in means],
+    ).select("month", "level", "country", "state_region", "locations", "hours", *labels, *means)
+
+
 def forecast_error_by_city(forecast: DataFrame) -> DataFrame:
     """Per location id: forecast rows, mean and largest absolute error."""
     rows = forecast.filter(F.col("forecast_aqi_baseline").isNotNull())

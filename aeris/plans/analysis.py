@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeris.operators import analysis, forecasting
 from aeris.plans import current, marts
 from aeris.session import ensure_session_settings, materialize
+from aeris.sources.sinks import Warehouse
 from aeris.sources.schemas import INTEGER_MEASURES, WEATHER_MEASURES
 from aeris.sources.tables import Tables
 
@@ -28,6 +29,12 @@ def daily_city_risk(spark: SparkSession, tables_dir: str, marts_dir: str | None
     return analysis.daily_city_risk(marts.mart(marts.bi_hourly_trends, spark, tables_dir, marts_dir))
 
 
+def bi_region_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None, marts_dir: str | None = None) -> DataFrame:
+    """Write the BI table of monthly risk per region, country and over all."""
+    found = analysis.bi_region_risk(marts.mart(marts.bi_hourly_trends, spark, tables_dir, marts_dir))
+    return Warehouse.for_job(spark, "bi_region_risk", out_dir).replace(found, "mart_bi_region_risk")
+
+
 def forecast_error_by_city(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Baseline-forecast accuracy per location."""
     return analysis.forecast_error_by_city(marts.mart(marts.aqi_forecast, spark, tables_dir, marts_dir))
