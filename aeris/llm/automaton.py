@@ -15,6 +15,9 @@ import numpy as np
 LANE_BYTES = 512
 """Texts are scanned in lanes of about this length, side by side."""
 
+FEW_LANES = 32
+"""So few lanes, which text without any reset byte makes long, are faster to scan one after the other."""
+
 
 @dataclass(frozen=True)
 class Part:
@@ -158,9 +161,16 @@ class Automaton:
         classes = self.byte_class.astype(np.uint8)[raw]
         state = np.full(len(sizes), self.start * self.width, np.int32)
         running = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), side="right")
-        for step, n in enumerate(running.tolist()):
+        together = int(np.count_nonzero(running > FEW_LANES))
+        for step, n in enumerate(running[:together].tolist()):
             live = state[:n]
             live += classes[begins[:n] + step]
             np.take(self.next, live, out=live)
+        follow = self.next.tolist()
+        for lane in range(running[together] if together < len(running) else 0):
+            at = int(state[lane])
+            for c in classes[begins[lane] + together : begins[lane] + sizes[lane]].tobytes():
+                at = follow[at + c]
+            state[lane] = at
         hit = np.sort(order[state >= self.first_accepting * self.width])
         return [(int(cuts[i]), int(cuts[i + 1])) for i in hit]
