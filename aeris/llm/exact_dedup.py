@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeris.llm.arrow import small_batches, with_row_key
+from aeris.llm.shards import with_group
 
 BLOCK_BYTES = 16_384
 PLACE = np.dtype([("row", "<i8"), ("doc_id", "<i8"), ("has_id", "<i8"), ("block", "<i8"), ("blocks", "<i8"), ("sha", "V32")])
@@ -93,8 +94,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     blocks = name_blocks(block_places(with_row_key(docs, "row"))).checkpoint()
     single = F.struct(F.col("name").alias("x"), F.lit(-2).cast("long").alias("y"))
     texts = blocks.where("block = 0").withColumn("name", single)
-    longest = blocks.agg(F.max("blocks")).first()[0] or 1
-    if longest > 1:
+    longest, total = blocks.agg(F.max("blocks"), F.count_if(F.col("block") == 0)).first()
+    if (longest or 1) > 1:
         names = blocks.where("blocks > 1").select("row", "block", single.alias("name"))
         for _ in range((longest - 1).bit_length()):
             names = name_pairs(names)
@@ -102,7 +103,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
             texts.where("blocks > 1").drop("name").join(names.select("row", "name"), "row").select(texts.columns)
         )
     last = F.max(F.struct("doc_id", "row"))
-    groups = texts.groupBy("name").agg(last.alias("last"), F.count("*").alias("group_size"))
-    return texts.join(groups, "name").select(
+    groups = texts.groupBy("name").agg(last.alias("last"), F.count("*").alias("group_size")).checkpoint()
+    return with_group(texts, groups, "name", "group_size", total).select(
         "row", "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256"
     )

@@ -1,4 +1,4 @@
-"""Probing large sharded structures: tasks read a shard, then stream the probes that belong to it."""
+"""Joins that hot keys don't slow down: probes of sharded structures, and rows with what is known of their group."""
 
 from __future__ import annotations
 
@@ -39,3 +39,18 @@ def probe(shards: DataFrame, probes: DataFrame, answer: Callable[[Any, pa.Record
                     yield answer(shard, batch.slice(low + 1, high - low - 1).select(names))
 
     return both.repartition("shard", "copy").sortWithinPartitions("shard", "copy", "order").mapInArrow(answered, schema)
+
+
+HOT_GROUPS = 1_000
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """`rows` joined with `groups` on `key`; each group's `size` is its number of rows, `total` the number of all rows.
+
+    Groups with over a thousandth of all rows are fewer than `HOT_GROUPS`. They
+    are broadcast, so their rows stay where they are; only the others are
+    shuffled. Both inputs are read more than once and should be checkpoints.
+    """
+    hot = F.col(size) * HOT_GROUPS > total
+    few = F.broadcast(groups.where(hot))
+    return rows.join(few, key).unionByName(rows.join(few, key, "left_anti").join(groups.where(~hot), key))

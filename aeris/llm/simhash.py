@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aeris.llm.arrow import small_batches, text_function, with_row_key
 from aeris.llm.components import components
+from aeris.llm.shards import with_group
 
 SEED = 42
 SHINGLES_AT_ONCE = 50_000
@@ -182,11 +183,12 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     found = fingerprints(shingle)(F.col("text"))["print"]
     texts = with_row_key(docs, "row").select("row", "doc_id", found.alias("print")).checkpoint()
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
-    prints = texts.groupBy("print").agg(F.min(first).alias("first")).checkpoint()
-    links = components(near_links(prints, prints.count(), max_bits)).select(F.col("a").alias("print"), F.col("b").alias("label"))
+    prints = texts.groupBy("print").agg(F.min(first).alias("first"), F.count("*").alias("copies")).checkpoint()
+    different, total = prints.agg(F.count("*"), F.sum("copies")).first()
+    links = components(near_links(prints, different, max_bits)).select(F.col("a").alias("print"), F.col("b").alias("label"))
     labelled = prints.join(links, "print", "left").withColumn("label", F.coalesce("label", "print"))
     least = labelled.groupBy("label").agg(F.min("first").alias("least"))
-    found = labelled.join(least, "label").select("print", "least")
-    return texts.join(found, "print").select(
+    found = labelled.join(least, "label").select("print", "copies", "least").checkpoint()
+    return with_group(texts, found, "print", "copies", total or 0).select(
         "row", "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("least.doc_id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("kept")
     )

@@ -13,6 +13,7 @@ from aeris.llm import exact_dedup, line_dedup, neighbours, simhash
 from aeris.llm.components import components
 from aeris.llm.line_dedup import drop_repeated_lines
 from aeris.llm.perfect_hash import PerfectHash
+from aeris.llm.shards import with_group
 
 
 def lower(text):
@@ -74,6 +75,15 @@ def test_exact_groups(make_docs, texts, monkeypatch):
     assert exact_dedup.exact_groups(make_docs([])).count() == 0
 
 
+def test_hot_groups_join_like_others(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else str(i % 7)) for i in range(60)], "id long, name string")
+    groups = rows.groupBy("name").agg(F.count("*").alias("n"))
+    want = sorted(map(str, rows.join(groups, "name").collect()))
+    for most in (1, 4, 1000):
+        monkeypatch.setattr("aeris.llm.shards.HOT_GROUPS", most)
+        assert sorted(map(str, with_group(rows, groups, "name", "n", 60).collect())) == want
+
+
 def expected_print(text, size=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text or ""))
     runs = [" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
