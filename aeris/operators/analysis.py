@@ -143,16 +143,15 @@ def late_rows(log: DataFrame, table_name: str, max_delay_hours: int = 48) -> Dat
     """Writes more than ``max_delay_hours`` after their hour, and whether each is the current value.
 
     The current write of a key is its greatest non-NULL ingest time (the
-    last-write-wins rule); a late write always has one.
+    last-write-wins rule). Whatever follows a late write is later still, so
+    that time is found among the late writes alone, and only they are shuffled.
     """
-    key = Window.partitionBy(*HOURLY_KEY)
-    rows = _distinct_writes(log).withColumn("_last", F.max("ingested_at").over(key))
     delay = _hours_between(F.col("ingested_at"), F.col("observation_time"))
-    late = rows.filter(F.col("ingested_at").isNotNull() & (delay > F.lit(float(max_delay_hours))))
+    late = _distinct_writes(log.filter(delay > F.lit(float(max_delay_hours))))
+    newest = F.max("ingested_at").over(Window.partitionBy(*HOURLY_KEY))
     return late.select(
         F.lit(table_name).alias("table_name"), "city_id", "observation_time", "source", "ingested_at",
-        delay.alias("delay_hours"), (F.col("ingested_at") == F.col("_last")).alias("is_current"),
-    ).dropDuplicates(["city_id", "observation_time", "source", "ingested_at"])
+        delay.alias("delay_hours"), (F.col("ingested_at") == newest).alias("is_current"))
 
 
 def namesake_locations(cities: DataFrame) -> DataFrame:

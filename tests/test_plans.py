@@ -62,6 +62,11 @@ def test_log_diagnostics_shuffle_each_log_once(spark, small_dir, no_auto_broadca
     assert shuffles(plan_text(analysis.late_rows(spark, small_dir))) == 2
 
 
+def test_late_rows_shuffle_late_writes_only(spark, small_dir, no_auto_broadcast):
+    steps = re.findall(r"(?<!Broadcast)(Exchange|Filter|Window) \(", tree(plan_text(analysis.late_rows(spark, small_dir))))
+    assert steps == ["Window", "Exchange", "Filter"] * 2
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan_text(analysis.namesake_locations(spark, small_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
