@@ -13,6 +13,10 @@ old rows, so a run that stopped halfway can be repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,12 @@ PROFILED = {FEEDS.weather_table: ("weather_hourly", "ingested_at"), FEEDS.air_qu
 CHANGES = "changed_hours"
 
 
+def together(*steps: Callable) -> list:
+    """Results of steps that don't need each other, run at once: one's last tasks don't keep the next waiting."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]
+
+
 def merged_hours(current: DataFrame, flat: DataFrame, schema) -> DataFrame:
     """The current table after new rows, with what each key held ``_before`` and whether that ``_changed``."""
     names = schema.fieldNames()
@@ -50,22 +60,32 @@ def ingest_changes(spark: SparkSession, tables_dir: str, wh: Warehouse) -> DataF
     The changed hours are stored before the tables they concern are replaced.
     """
     checked = materialize(checked_requests(spark, tables_dir))
-    wh.append(payloads.quarantine(checked), QUARANTINE)
     good = payloads.accepted(checked)
-    append_request_log(wh, request_log_rows(good))
-    merged, changed = {}, []
-    for source, (name, schema, flatten) in FEED_TABLES.items():
+
+    def merge(source: str) -> DataFrame:
+        name, schema, flatten = FEED_TABLES[source]
         flat = flatten(good)
         dates = dates_of(flat.select(F.to_date("observation_time").alias(DATE)))
-        merged[name] = materialize(merged_hours(wh.read_dates(name, dates), flat, schema))
-        changed.append(merged[name].where("_changed").select(
-            F.lit(PUBLISHED[source]).alias("table_name"), "city_id", "observation_time", F.col("_added").alias("added")))
-    changes = wh.replace(changed[0].unionByName(changed[1]), CHANGES)
-    for name, rows in merged.items():
+        return materialize(merged_hours(wh.read_dates(name, dates), flat, schema))
+
+    def store(source: str, rows: DataFrame) -> None:
+        name = FEED_TABLES[source][0]
         dates = dates_of(rows.where("_changed").select(F.to_date("observation_time").alias(DATE)))
         wh.replace_dates(rows.where(F.to_date("observation_time").isin(dates)).drop("_added", "_changed"), name, dates)
-    alerts = wh.read("weather_alerts", schemas.WEATHER_ALERTS)
-    wh.replace(materialize(merge_alerts(alerts, payloads.alerts_flatten(good), Tables(spark, tables_dir).cities)), "weather_alerts")
+
+    def store_alerts() -> None:
+        alerts = wh.read("weather_alerts", schemas.WEATHER_ALERTS)
+        wh.replace(materialize(merge_alerts(alerts, payloads.alerts_flatten(good), Tables(spark, tables_dir).cities)), "weather_alerts")
+
+    *merged, _, _ = together(*[partial(merge, source) for source in FEED_TABLES],
+                             lambda: wh.append(payloads.quarantine(checked), QUARANTINE),
+                             lambda: append_request_log(wh, request_log_rows(good)))
+    merged = dict(zip(FEED_TABLES, merged, strict=True))
+    changed = [rows.where("_changed").select(
+        F.lit(PUBLISHED[source]).alias("table_name"), "city_id", "observation_time", F.col("_added").alias("added"))
+        for source, rows in merged.items()]
+    changes = wh.replace(changed[0].unionByName(changed[1]), CHANGES)
+    together(*[partial(store, source, rows) for source, rows in merged.items()], store_alerts)
     return changes
 
 
@@ -106,9 +126,18 @@ def refresh_series(wh: Warehouse, changed: DataFrame | None) -> None:
     stats = marts.aqi_series_stats(risk, materialize=changed is not None)
     if dates is not None:
         stats = stats.where(F.to_date("observation_time").isin(dates))
-    stats = materialize(stats)
-    wh.replace_dates(marts.aqi_anomalies(stats), "mart_aqi_anomalies", dates)
-    wh.replace_dates(marts.aqi_forecast(stats), "mart_aqi_forecast_baseline", dates)
+    wh.replace_dates(stats, "series_stats", dates)
+    stats = wh.read_dates("series_stats", dates)
+    together(lambda: wh.replace_dates(marts.aqi_anomalies(stats), "mart_aqi_anomalies", dates, laid_out=True),
+             lambda: wh.replace_dates(marts.aqi_forecast(stats), "mart_aqi_forecast_baseline", dates, laid_out=True))
+
+
+def refresh_latest(wh: Warehouse) -> None:
+    """Bring the marts with the newest reading of each location up to date; it lies on its last day with one."""
+    last = wh.read_dates("series_days").where("readings > 0").groupBy("city_id").agg(F.max(DATE).alias(DATE))
+    newest = wh.read_dates("mart_city_hourly_risk", keep_date=True).join(last, ["city_id", DATE], "left_semi").drop(DATE)
+    latest = wh.replace(marts.latest_risk(newest), "mart_latest_city_risk")
+    wh.replace(marts.bi_risk_summary(latest), "mart_bi_city_risk_summary")
 
 
 def day_profiles(wh: Warehouse, dates: list | None) -> DataFrame:
@@ -123,6 +152,17 @@ def day_profiles(wh: Warehouse, dates: list | None) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def refresh_profiles(wh: Warehouse, dates: list | None) -> None:
+    """Bring the data-quality mart up to date after the stored hours of ``dates`` changed."""
+    wh.replace_dates(day_profiles(wh, dates), "day_profiles", dates, by=F.col(DATE))
+    names = wh.spark.createDataFrame([(n,) for n in PROFILED], "table_name string")
+    wh.replace(names.join(wh.read_dates("day_profiles"), "table_name", "left").groupBy("table_name").agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), F.min("earliest").alias("earliest_observation_time"),
+        F.max("latest").alias("latest_observation_time"), F.max("ingested").alias("latest_ingested_at"),
+        F.coalesce(F.sum("missing"), F.lit(0)).alias("missing_observation_time_count"),
+    ), "mart_data_quality_summary")
+
+
 def refresh_dates(wh: Warehouse, cities: DataFrame, as_of, changes: DataFrame | None = None) -> None:
     """Bring all eight marts up to date from the stored current tables, after ``changes`` (None: build them whole)."""
     changed = None if changes is None else changes.select("city_id", F.to_date("observation_time").alias(DATE)).distinct()
@@ -131,21 +171,11 @@ def refresh_dates(wh: Warehouse, cities: DataFrame, as_of, changes: DataFrame |
         staged = marts.stage_air_quality(wh.read_dates("air_quality_hourly", dates)), marts.stage_weather(wh.read_dates("weather_hourly", dates))
         wh.replace_dates(marts.hourly_risk(*staged, marts.stage_cities(cities)), "mart_city_hourly_risk", dates)
         risk = wh.read_dates("mart_city_hourly_risk", dates, keep_date=True)
-        wh.replace_dates(marts.bi_hourly_trends(risk), "mart_bi_hourly_city_trends", dates)
         wh.replace_dates(risk.groupBy("city_id", DATE).agg(F.count("us_aqi").alias("readings")), "series_days", dates, by=F.col(DATE))
-        wh.replace_dates(day_profiles(wh, dates), "day_profiles", dates, by=F.col(DATE))
-        refresh_series(wh, changed)
-        # the newest reading of a location lies on its last day with one
-        last = wh.read_dates("series_days").where("readings > 0").groupBy("city_id").agg(F.max(DATE).alias(DATE))
-        newest = wh.read_dates("mart_city_hourly_risk", keep_date=True).join(last, ["city_id", DATE], "left_semi").drop(DATE)
-        latest = wh.replace(marts.latest_risk(newest), "mart_latest_city_risk")
-        wh.replace(marts.bi_risk_summary(latest), "mart_bi_city_risk_summary")
-        names = cities.sparkSession.createDataFrame([(n,) for n in PROFILED], "table_name string")
-        wh.replace(names.join(wh.read_dates("day_profiles"), "table_name", "left").groupBy("table_name").agg(
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), F.min("earliest").alias("earliest_observation_time"),
-            F.max("latest").alias("latest_observation_time"), F.max("ingested").alias("latest_ingested_at"),
-            F.coalesce(F.sum("missing"), F.lit(0)).alias("missing_observation_time_count"),
-        ), "mart_data_quality_summary")
+        together(lambda: refresh_series(wh, changed),
+                 lambda: wh.replace_dates(marts.bi_hourly_trends(risk), "mart_bi_hourly_city_trends", dates, laid_out=True),
+                 lambda: refresh_profiles(wh, dates),
+                 lambda: refresh_latest(wh))
     alerts = marts.active_alerts(wh.read("weather_alerts", schemas.WEATHER_ALERTS), as_of)
     wh.replace(marts.alert_summary(marts.stage_cities(cities), alerts, as_of), "mart_city_weather_alerts")
 
@@ -153,9 +183,9 @@ def refresh_dates(wh: Warehouse, cities: DataFrame, as_of, changes: DataFrame |
 def build_dated(spark: SparkSession, tables_dir: str, wh: Warehouse, as_of) -> None:
     """Store the current tables of the write logs by date, and all marts built from them."""
     tables = Tables(spark, tables_dir)
-    wh.replace_dates(upsert.hourly_upsert(tables.weather_hourly), "weather_hourly")
-    wh.replace_dates(upsert.hourly_upsert(tables.air_quality_hourly), "air_quality_hourly")
-    wh.replace(upsert.alerts_upsert(tables.weather_alerts, tables.cities), "weather_alerts")
+    together(lambda: wh.replace_dates(upsert.hourly_upsert(tables.air_quality_hourly), "air_quality_hourly"),
+             lambda: wh.replace_dates(upsert.hourly_upsert(tables.weather_hourly), "weather_hourly"),
+             lambda: wh.replace(upsert.alerts_upsert(tables.weather_alerts, tables.cities), "weather_alerts"))
     refresh_dates(wh, tables.cities, as_of)
 
 

@@ -67,6 +67,11 @@ def test_late_rows_shuffle_late_writes_only(spark, small_dir, no_auto_broadcast)
     assert steps == ["Window", "Exchange", "Filter"] * 2
 
 
+def test_trailing_sums_do_not_visit_their_whole_frame(spark, small_dir):
+    frames = re.findall(r"RowFrame, (-\d+), (-\d+)\)", plan_text(marts.aqi_anomalies(spark, small_dir)))
+    assert frames and all(first == last for first, last in frames)  # single earlier rows
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan_text(analysis.namesake_locations(spark, small_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
